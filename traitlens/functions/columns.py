@@ -16,18 +16,64 @@ def share_or_zero(part: Column, other: Column) -> Column:
     return F.coalesce(safe_ratio(part, part + other), F.lit(0.0))
 
 
+def double_literal(x: float) -> str:
+    """A Spark SQL DOUBLE literal that round-trips ``x`` exactly."""
+    if x != x:
+        return "CAST('NaN' AS DOUBLE)"
+    if x in (float("inf"), float("-inf")):
+        return f"CAST('{'-' if x < 0 else ''}Infinity' AS DOUBLE)"
+    return f"{float(x)!r}D"
+
+
+def linear_sql(intercept: float, coefficients: dict[str, float]) -> str:
+    """SQL text of ``intercept + sum(coefficient * column)`` with exact double literals."""
+    terms = [double_literal(intercept)]
+    terms += [f"{double_literal(b)} * `{c}`" for c, b in coefficients.items()]
+    return " + ".join(terms)
+
+
 def nan_to_null(c: Column) -> Column:
     """Turn a floating NaN into SQL null, leaving other values as they are."""
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+# Size proofs already made in this process: (application, plan hash, files, bound) -> result.
+_PROVEN: dict[tuple, bool] = {}
+
+
+def has_at_most(df: DataFrame, max_rows: int, remember: bool = False) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows, by a ``limit(max_rows + 1).count()``.
+
+    The count stops reading as soon as the bound is exceeded. With
+    ``remember`` the answer is kept for this session, the plan's semantic hash
+    and its input files, so a fixed-size lexicon joined by many jobs is counted
+    once.
+    """
+    if not remember:
+        return df.limit(max_rows + 1).count() <= max_rows
+    key = (
+        df.sparkSession.sparkContext.applicationId,
+        df.semanticHash(),
+        tuple(sorted(df.inputFiles())),
+        max_rows,
+    )
+    if key not in _PROVEN:
+        _PROVEN[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _PROVEN[key]
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000, remember: bool = False) -> DataFrame:
     """Hint a broadcast only after proving ``df`` has at most ``max_rows`` rows.
 
-    The proof is a ``limit(max_rows + 1).count()``, which stops reading as soon as
-    the bound is exceeded. Above the bound the DataFrame is returned unchanged
-    and the planner (with adaptive execution) chooses a shuffle join.
+    Above the bound the DataFrame is returned unchanged and the planner (with
+    adaptive execution) chooses a shuffle join. ``remember`` suits inputs that
+    are fixed tables (lexicons), not data derived from growing tables.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if has_at_most(df, max_rows, remember):
         return F.broadcast(df)
     return df
+
+
+def lexicon_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Broadcast a fixed-size word table after a (remembered) size proof."""
+    return bounded_broadcast(df, max_rows, remember=True)

@@ -32,12 +32,11 @@ def feature_table(entities: DataFrame, lexical: DataFrame, sentiment: DataFrame)
 def filled_features(features: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Feature columns with null (and NaN) replaced by 0, as the models use them."""
     columns = columns or FEATURES
-    out = [
-        F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)).alias(c)
-        for c in columns
-    ]
-    keep = [c for c in features.columns if c not in columns]
-    return features.select(*keep, *out)
+    keep = [f"`{c}`" for c in features.columns if c not in columns]
+    filled = [f"coalesce(nanvl(CAST(`{c}` AS DOUBLE), 0D), 0D) AS `{c}`" for c in columns]
+    return features.sparkSession.sql(
+        f"SELECT {', '.join(keep + filled)} FROM {{features}}", features=features
+    )
 
 
 def training_rows(features: DataFrame, label: str = "Extr") -> DataFrame:
@@ -48,53 +47,37 @@ def training_rows(features: DataFrame, label: str = "Extr") -> DataFrame:
 def feature_profile(features: DataFrame) -> DataFrame:
     """``column, n, n_null, mean, stddev, min, max`` for every column except ``vlog_id``.
 
-    One aggregate pass computes all statistics; the wide result is unpivoted to
-    one row per column.
+    One aggregate pass computes all statistics; ``stack`` turns the wide result
+    into one row per column.
     """
     cols = [c for c in features.columns if c != "vlog_id"]
     aggs = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"{c}__n"),
-            F.count_if(x.isNull()).alias(f"{c}__nnull"),
-            F.avg(x).alias(f"{c}__mean"),
-            F.stddev_samp(x).alias(f"{c}__sd"),
-            F.min(x).alias(f"{c}__min"),
-            F.max(x).alias(f"{c}__max"),
-        ]
-    wide = features.agg(*aggs)
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column"),
-                    F.col(f"{c}__n").cast("long").alias("n"),
-                    F.col(f"{c}__nnull").cast("long").alias("n_null"),
-                    F.col(f"{c}__mean").alias("mean"),
-                    F.when(F.col(f"{c}__n") >= 2, F.col(f"{c}__sd")).alias("stddev"),
-                    F.col(f"{c}__min").alias("min"),
-                    F.col(f"{c}__max").alias("max"),
-                )
-                for c in cols
-            ]
+    stacked = []
+    for k, c in enumerate(cols):
+        x = f"CAST(`{c}` AS DOUBLE)"
+        aggs.append(
+            f"count({x}) AS n{k}, count_if({x} IS NULL) AS z{k}, avg({x}) AS m{k}, "
+            f"stddev_samp({x}) AS s{k}, min({x}) AS lo{k}, max({x}) AS hi{k}"
+        )
+        stacked.append(
+            f"'{c}', CAST(n{k} AS BIGINT), CAST(z{k} AS BIGINT), m{k}, "
+            f"CASE WHEN n{k} >= 2 THEN s{k} END, lo{k}, hi{k}"
         )
-    ).alias("s")
-    return wide.select(stacked).select("s.*")
+    sql = (
+        f"SELECT stack({len(cols)}, {', '.join(stacked)}) "
+        "AS (column, n, n_null, mean, stddev, min, max) "
+        f"FROM (SELECT {', '.join(aggs)} FROM {{features}})"
+    )
+    return features.sparkSession.sql(sql, features=features)
 
 
 def group_means(
     df: DataFrame, group: str, columns: list[str], name_col: str = "feature"
 ) -> DataFrame:
     """``<group>, <name_col>, n, mean`` for every column, groups with a non-null value only."""
-    long = df.select(
-        group,
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias(name_col), F.col(c).cast("double").alias("v")) for c in columns])
-        ).alias("s"),
-    ).select(group, f"s.{name_col}", "s.v")
-    return (
-        long.groupBy(group, name_col)
-        .agg(F.count("v").alias("n"), F.avg("v").alias("mean"))
-        .filter(F.col("n") > 0)
-    )
+    pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in columns)
+    sql = f"""
+SELECT `{group}`, {name_col}, count(v) AS n, avg(v) AS mean
+FROM (SELECT `{group}`, stack({len(columns)}, {pairs}) AS ({name_col}, v) FROM {{df}})
+GROUP BY `{group}`, {name_col} HAVING count(v) > 0"""
+    return df.sparkSession.sql(sql, df=df)

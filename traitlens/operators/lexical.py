@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traitlens.functions.columns import bounded_broadcast, safe_ratio, share_or_zero
+from traitlens.functions.columns import lexicon_broadcast, safe_ratio, share_or_zero
 from traitlens.sources.lexicons import stop_word_set
 
 # Marker words whose use is counted: the first-person and second-person pronouns.
@@ -55,7 +55,7 @@ def marker_word_ratio(counts: DataFrame, first: str = "i", second: str = "you")
 def with_stop_flag(counts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``counts`` plus ``stop_n``: the row's count when the word is a stop word, else null."""
     flags = stop_word_set(stop_words).withColumn("_stop", F.lit(True))
-    return counts.join(bounded_broadcast(flags), "word", "left").withColumn(
+    return counts.join(lexicon_broadcast(flags), "word", "left").withColumn(
         "stop_n", F.when(F.col("_stop"), F.col("n"))
     )
 

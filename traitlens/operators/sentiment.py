@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traitlens.functions.columns import bounded_broadcast, safe_ratio
+from traitlens.functions.columns import lexicon_broadcast, safe_ratio
 from traitlens.sources.lexicons import (
     EMOTIONS,
     flag_stop_words,
@@ -31,53 +31,47 @@ def lexicon_hits(
     counts: DataFrame, stop_words: DataFrame, emotion: DataFrame, polarity: DataFrame
 ) -> DataFrame:
     """``vlog_id, word, sentiment, polarity, n``: hits of non-stop words, ``n`` per pairing."""
-    merged = bounded_broadcast(merge_lexicons(emotion, polarity))
+    merged = lexicon_broadcast(merge_lexicons(emotion, polarity))
     return without_stop_words(counts, stop_words).join(merged, "word")
 
 
-def _hit_totals(hits: DataFrame) -> DataFrame:
-    pos = F.sum(F.when(F.col("polarity") == "positive", F.col("n")).otherwise(0))
-    neg = F.sum(F.when(F.col("polarity") == "negative", F.col("n")).otherwise(0))
-    emotion_sums = [
-        F.sum(F.when(F.col("sentiment") == e, F.col("n")).otherwise(0)).alias(f"_e_{e}")
-        for e in EMOTIONS
-    ]
-    return hits.groupBy("vlog_id").agg(
-        F.sum("n").alias("n_hits"),
-        pos.cast("long").alias("num_pos"),
-        neg.cast("long").alias("num_neg"),
-        *emotion_sums,
+def _hit_totals_sql() -> str:
+    emotions = ",\n  ".join(
+        f"sum(CASE WHEN sentiment = '{e}' THEN n ELSE 0 END) AS _e_{e}" for e in EMOTIONS
     )
+    return f"""
+SELECT vlog_id,
+  sum(n) AS n_hits,
+  CAST(sum(CASE WHEN polarity = 'positive' THEN n ELSE 0 END) AS BIGINT) AS num_pos,
+  CAST(sum(CASE WHEN polarity = 'negative' THEN n ELSE 0 END) AS BIGINT) AS num_neg,
+  {emotions}
+FROM {{hits}} GROUP BY vlog_id"""
 
 
-def _emotion_columns() -> list[F.Column]:
-    return [safe_ratio(F.col(f"_e_{e}"), F.col("n_hits")).alias(e) for e in EMOTIONS]
+def _emotion_sql() -> str:
+    return ", ".join(f"try_divide(CAST(_e_{e} AS DOUBLE), n_hits) AS {e}" for e in EMOTIONS)
 
 
-def _polarity_columns(null_when_no_polar: bool) -> list[F.Column]:
-    polar = F.col("num_pos") + F.col("num_neg")
-    has_polar = polar > 0
+_POLAR = "num_pos + num_neg"
+_POLARITY_SQL = f"""
+  try_divide(CAST(num_pos AS DOUBLE), {_POLAR}) AS nPos_to_nPsNg,
+  try_divide(CAST(num_pos AS DOUBLE), {_POLAR}) AS prop_positive,
+  try_divide(CAST(num_neg AS DOUBLE), {_POLAR}) AS prop_negative"""
 
-    def guard(c: F.Column) -> F.Column:
-        return F.when(has_polar, c) if null_when_no_polar else c
 
-    return [
-        guard(F.col("num_pos")).alias("num_pos"),
-        guard(F.col("num_neg")).alias("num_neg"),
-        safe_ratio(F.col("num_pos"), polar).alias("nPos_to_nPsNg"),
-        safe_ratio(F.col("num_pos"), polar).alias("prop_positive"),
-        safe_ratio(F.col("num_neg"), polar).alias("prop_negative"),
-    ]
+def _query(hits: DataFrame, select: str, where: str = "") -> DataFrame:
+    """Run ``SELECT <select> FROM (<per-vlog hit totals>) <where>`` as one SQL statement."""
+    sql = f"SELECT {select} FROM ({_hit_totals_sql()}) t {where}"
+    return hits.sparkSession.sql(sql, hits=hits)
 
 
 def polarity_shares(hits: DataFrame) -> DataFrame:
     """``vlog_id, prop_positive, prop_negative`` for vlogs with at least one polar hit."""
-    polar = _hit_totals(hits).filter((F.col("num_pos") + F.col("num_neg")) > 0)
-    total = F.col("num_pos") + F.col("num_neg")
-    return polar.select(
-        "vlog_id",
-        safe_ratio(F.col("num_pos"), total).alias("prop_positive"),
-        safe_ratio(F.col("num_neg"), total).alias("prop_negative"),
+    return _query(
+        hits,
+        f"vlog_id, try_divide(CAST(num_pos AS DOUBLE), {_POLAR}) AS prop_positive, "
+        f"try_divide(CAST(num_neg AS DOUBLE), {_POLAR}) AS prop_negative",
+        f"WHERE {_POLAR} > 0",
     )
 
 
@@ -86,8 +80,7 @@ def polarity_counts(hits: DataFrame) -> DataFrame:
 
     One row per vlog with at least one polar hit.
     """
-    polar = _hit_totals(hits).filter((F.col("num_pos") + F.col("num_neg")) > 0)
-    return polar.select("vlog_id", *_polarity_columns(null_when_no_polar=False))
+    return _query(hits, f"vlog_id, num_pos, num_neg, {_POLARITY_SQL}", f"WHERE {_POLAR} > 0")
 
 
 def emotion_shares(hits: DataFrame) -> DataFrame:
@@ -96,7 +89,7 @@ def emotion_shares(hits: DataFrame) -> DataFrame:
     Polarity-only hits (category '0') are in the denominator, so shares can sum
     below 1.
     """
-    return _hit_totals(hits).select("vlog_id", *_emotion_columns())
+    return _query(hits, f"vlog_id, {_emotion_sql()}")
 
 
 def sentiment_features(hits: DataFrame) -> DataFrame:
@@ -104,8 +97,11 @@ def sentiment_features(hits: DataFrame) -> DataFrame:
 
     Polarity columns are null when the vlog has hits but none is polar.
     """
-    return _hit_totals(hits).select(
-        "vlog_id", *_emotion_columns(), *_polarity_columns(null_when_no_polar=True)
+    return _query(
+        hits,
+        f"vlog_id, {_emotion_sql()}, "
+        f"CASE WHEN {_POLAR} > 0 THEN num_pos END AS num_pos, "
+        f"CASE WHEN {_POLAR} > 0 THEN num_neg END AS num_neg, {_POLARITY_SQL}",
     )
 
 
@@ -121,7 +117,7 @@ def token_polarity_counts(
         F.max(F.col("sentiment") == "positive").alias("is_pos"),
         F.max(F.col("sentiment") == "negative").alias("is_neg"),
     )
-    hits = without_stop_words(counts, stop_words).join(bounded_broadcast(flags), "word")
+    hits = without_stop_words(counts, stop_words).join(lexicon_broadcast(flags), "word")
     agg = hits.groupBy("vlog_id").agg(
         F.sum(F.when(F.col("is_pos"), F.col("n")).otherwise(0)).cast("long").alias("num_pos"),
         F.sum(F.when(F.col("is_neg"), F.col("n")).otherwise(0)).cast("long").alias("num_neg"),
@@ -138,7 +134,7 @@ def vlog_valence(counts: DataFrame, stop_words: DataFrame, scores: DataFrame) ->
     Only non-stop tokens whose word is in the score lexicon are scored;
     ``valence_mean`` is null when none is.
     """
-    lex = bounded_broadcast(scores.select("word", F.col("value").cast("long").alias("value")))
+    lex = lexicon_broadcast(scores.select("word", F.col("value").cast("long").alias("value")))
     scored = without_stop_words(counts, stop_words).join(lex, "word", "left")
     agg = counts.select("vlog_id").distinct().join(
         scored.groupBy("vlog_id").agg(
@@ -175,7 +171,7 @@ def lexicon_coverage(
         .groupBy("word")
         .agg(F.max("in_emotion").alias("in_emotion"), F.max("in_polarity").alias("in_polarity"))
     )
-    flagged = flag_stop_words(counts, stop_words).join(bounded_broadcast(known), "word", "left")
+    flagged = flag_stop_words(counts, stop_words).join(lexicon_broadcast(known), "word", "left")
     content = F.when(~F.col("is_stop"), F.col("n")).otherwise(0)
 
     def hit(cond: F.Column) -> F.Column:
@@ -203,7 +199,7 @@ def lexicon_word_usage(
         .groupBy("word")
         .agg(F.sum("e").cast("long").alias("n_emotion_rows"), F.sum("p").cast("long").alias("n_polarity_rows"))
     )
-    lex = bounded_broadcast(rows)
+    lex = lexicon_broadcast(rows)
     usage = counts.join(lex.select("word"), "word", "left_semi").groupBy("word").agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_vlogs")
     )

@@ -263,3 +263,54 @@ def lexicon_word_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     return sentiment.lexicon_word_usage(
         src.word_counts(), t.stop_words, t.emotion_lexicon, t.polarity_lexicon
     )
+
+
+# ---------------------------------------------------------------- approximate statistics
+
+
+def approx_vocabulary_size(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Per vlog: exact token count and a HyperLogLog++ estimate of distinct words.
+
+    ``rsd`` is the sketch's relative standard deviation; at 0.01 estimates stay
+    well inside 10% of the exact count. Each task keeps one small sketch per
+    vlog, so a vlog with a huge transcript costs no more memory than any other.
+    """
+    tokens = TextSource.listed(Tables(spark, source_dir)).tokens()
+    return tokens.groupBy("vlog_id").agg(
+        F.count(F.lit(1)).alias("n_tokens"),
+        F.approx_count_distinct("word", rsd).cast("double").alias("n_distinct"),
+    )
+
+
+def approx_distinct_words(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+    """One row: estimated vocabulary size, overall and without stop words (HyperLogLog++)."""
+    src = TextSource.listed(Tables(spark, source_dir))
+    flagged = lexical.with_stop_flag(src.tokens().withColumn("n", F.lit(1)), src.tables.stop_words)
+    return flagged.agg(
+        F.approx_count_distinct("word", rsd).cast("double").alias("n_words"),
+        F.approx_count_distinct(F.when(F.col("stop_n").isNull(), F.col("word")), rsd)
+        .cast("double")
+        .alias("n_nonstop_words"),
+    )
+
+
+def approx_top_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 100 most frequent non-stop words with their counts, ranked."""
+    src = TextSource.listed(Tables(spark, source_dir))
+    return words.top_corpus_words(src.word_counts(), src.tables.stop_words, 100)
+
+
+# Quantile levels reported for transcript length.
+LENGTH_QUANTILES = [0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99]
+
+
+def approx_transcript_length_quantiles(
+    spark: SparkSession, source_dir: str, accuracy: int = 10_000
+) -> DataFrame:
+    """Approximate quantiles of tokens per vlog (Greenwald-Khanna, rank error 1/accuracy)."""
+    lex = lexical_features(TextSource.listed(Tables(spark, source_dir)))
+    qs = F.percentile_approx(F.col("n_tokens").cast("double"), LENGTH_QUANTILES, accuracy)
+    levels = F.array(*[F.lit(q) for q in LENGTH_QUANTILES])
+    return lex.agg(qs.alias("v")).select(
+        F.explode(F.arrays_zip(levels.alias("q"), F.col("v").alias("n_tokens"))).alias("z")
+    ).select(F.col("z.q").alias("q"), F.col("z.n_tokens").alias("n_tokens"))
