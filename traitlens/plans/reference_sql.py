@@ -340,3 +340,16 @@ SPLIT_BY_LABEL_SQL = (
 )
 
 FEATURE_TABLE_SQL = "WITH " + _FEATURES + "SELECT * FROM ft"
+
+HOURLY_DELIVERY_COUNTS_SQL = """
+WITH r AS (
+  SELECT date_trunc('hour', received_at) AS window_start, file_path, received_at,
+         CASE WHEN suffix(file_path, '.txt')
+              THEN left(string_split(file_path, '/')[-1], length(string_split(file_path, '/')[-1]) - 4) END AS vlog_id
+  FROM transcript_lines
+)
+SELECT window_start, count(*)::BIGINT AS n_rows,
+       count(DISTINCT (file_path, received_at))::BIGINT AS n_deliveries,
+       count(DISTINCT vlog_id)::BIGINT AS n_vlogs
+FROM r GROUP BY window_start
+"""
