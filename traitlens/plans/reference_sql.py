@@ -353,3 +353,325 @@ SELECT window_start, count(*)::BIGINT AS n_rows,
        count(DISTINCT vlog_id)::BIGINT AS n_vlogs
 FROM r GROUP BY window_start
 """
+
+# Model features in feature order, and the five traits.
+_FEATURE_NAMES = (
+    ["gender", "time_speaking", "voice_rate", "pitch_mean", "pitch_sd", "energy_mean"]
+    + ["turn_count", "gaze_share", "motion_level"]
+    + ["sum_i", "prop_i", "sum_you", "prop_you", "prop_you_i", "prop_sw"]
+    + _EMOTIONS
+    + ["num_pos", "num_neg", "nPos_to_nPsNg", "prop_positive", "prop_negative"]
+)
+_TRAITS = ["Extr", "Agr", "Cons", "Emot", "Open"]
+
+# Training rows with every feature as DOUBLE, null and NaN filled with 0, in long form.
+_FILLED_TRAINING = (
+    _FEATURES
+    + """,
+tr AS (
+  SELECT vlog_id, Extr, Agr, Cons, Emot, Open, """
+    + ", ".join(
+        f"coalesce(CASE WHEN isnan({c}::DOUBLE) THEN 0 ELSE {c}::DOUBLE END, 0) AS {c}"
+        for c in _FEATURE_NAMES
+    )
+    + """
+  FROM ft WHERE Extr IS NOT NULL
+),
+flong AS (UNPIVOT (SELECT vlog_id, """
+    + ", ".join(_FEATURE_NAMES)
+    + """ FROM tr) ON """
+    + ", ".join(_FEATURE_NAMES)
+    + """ INTO NAME feature VALUE v),
+tlong AS (UNPIVOT (SELECT vlog_id, Extr, Agr, Cons, Emot, Open FROM tr)
+          ON Extr, Agr, Cons, Emot, Open INTO NAME target VALUE y)
+"""
+)
+
+_DELIVERIES = """
+d AS (
+  SELECT file_path, received_at, line_no, count(*) AS copies, any_value(line) AS line
+  FROM transcript_lines GROUP BY file_path, received_at, line_no
+),
+dv AS (
+  SELECT file_path, received_at,
+         CASE WHEN suffix(file_path, '.txt')
+              THEN left(string_split(file_path, '/')[-1], length(string_split(file_path, '/')[-1]) - 4) END AS vlog_id,
+         count(*)::BIGINT AS n_lines, sum(copies)::BIGINT AS n_rows, sum(length(line))::BIGINT AS n_chars,
+         arg_min(line, line_no) AS first_line
+  FROM d GROUP BY file_path, received_at
+)
+"""
+
+TRANSCRIPT_QUARANTINE_SQL = (
+    "WITH "
+    + _DELIVERIES
+    + "SELECT file_path, received_at, n_lines, n_rows, first_line FROM dv WHERE vlog_id IS NULL"
+)
+
+DELIVERY_MANIFEST_SQL = (
+    "WITH "
+    + _CURRENT
+    + ","
+    + _DELIVERIES
+    + """
+SELECT dv.file_path, dv.received_at, dv.vlog_id, n_lines, n_rows, n_chars,
+       EXISTS (SELECT 1 FROM cur WHERE cur.vlog_id = dv.vlog_id AND cur.file_path = dv.file_path
+               AND cur.received_at = dv.received_at) AS is_current
+FROM dv
+"""
+)
+
+REDELIVERED_TRANSCRIPTS_SQL = (
+    "WITH "
+    + _CURRENT
+    + """,
+dt AS (
+  SELECT vlog_id, file_path, received_at,
+         string_agg(CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END,
+                    chr(10) ORDER BY line_no) AS text
+  FROM tx GROUP BY vlog_id, file_path, received_at
+)
+SELECT vlog_id, count(*)::BIGINT AS n_deliveries, count(DISTINCT file_path)::BIGINT AS n_paths,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+       count(DISTINCT text) > 1 AS text_changed
+FROM dt GROUP BY vlog_id HAVING count(*) >= 2
+"""
+)
+
+_CORPUS = (
+    _CURRENT
+    + """,
+corpus AS (
+  SELECT vlog_id, string_agg(line, chr(10) ORDER BY line_no) AS text, file_path, received_at,
+         count(*)::BIGINT AS n_lines
+  FROM cl GROUP BY vlog_id, file_path, received_at
+)
+"""
+)
+
+ORPHAN_TRANSCRIPTS_SQL = (
+    "WITH "
+    + _CORPUS
+    + """
+SELECT vlog_id, file_path, received_at, n_lines FROM corpus
+WHERE vlog_id NOT IN (SELECT vlog_id FROM vlog_gender)
+"""
+)
+
+VLOGS_WITHOUT_TRANSCRIPT_SQL = (
+    "WITH "
+    + _CORPUS
+    + """
+SELECT vlog_id, vlog_id IN (SELECT vlog_id FROM impression_scores WHERE Extr IS NOT NULL) AS labelled
+FROM listed WHERE vlog_id NOT IN (SELECT vlog_id FROM corpus)
+"""
+)
+
+DUPLICATE_TRANSCRIPTS_SQL = (
+    "WITH "
+    + _CORPUS
+    + """
+SELECT list(vlog_id ORDER BY vlog_id) AS vlog_ids, count(*)::BIGINT AS n_vlogs, length(text)::BIGINT AS n_chars
+FROM corpus GROUP BY text HAVING count(*) >= 2
+"""
+)
+
+ENTITY_VALIDATION_SQL = (
+    "WITH "
+    + _CORPUS
+    + ","
+    + _DELIVERIES
+    + """,
+g AS (SELECT DISTINCT vlog_id, gender FROM vlog_gender),
+s AS (SELECT DISTINCT * FROM impression_scores),
+a AS (SELECT DISTINCT * FROM av_features)
+SELECT * FROM (VALUES
+  ('gender_repeated_rows', (SELECT count(*) FROM vlog_gender) - (SELECT count(*) FROM (SELECT DISTINCT * FROM vlog_gender))),
+  ('scores_repeated_rows', (SELECT count(*) FROM impression_scores) - (SELECT count(*) FROM s)),
+  ('av_repeated_rows', (SELECT count(*) FROM av_features) - (SELECT count(*) FROM a)),
+  ('gender_null', (SELECT count(*) FROM g WHERE gender IS NULL)),
+  ('gender_not_male_female', (SELECT count(*) FROM g WHERE gender IS NOT NULL AND gender NOT IN ('Male', 'Female'))),
+  ('scores_unlisted', (SELECT count(DISTINCT vlog_id) FROM impression_scores WHERE vlog_id NOT IN (SELECT vlog_id FROM g))),
+  ('scores_null_value', (SELECT count(*) FROM s WHERE Extr IS NULL OR Agr IS NULL OR Cons IS NULL OR Emot IS NULL OR Open IS NULL)),
+  ('scores_out_of_range', (SELECT count(*) FROM s WHERE Extr NOT BETWEEN 1 AND 7 OR Agr NOT BETWEEN 1 AND 7
+                            OR Cons NOT BETWEEN 1 AND 7 OR Emot NOT BETWEEN 1 AND 7 OR Open NOT BETWEEN 1 AND 7)),
+  ('av_nan', (SELECT count(*) FROM a WHERE isnan(time_speaking) OR isnan(voice_rate) OR isnan(pitch_mean)
+              OR isnan(pitch_sd) OR isnan(energy_mean) OR isnan(turn_count) OR isnan(gaze_share) OR isnan(motion_level))),
+  ('transcripts_unlisted', (SELECT count(*) FROM corpus WHERE vlog_id NOT IN (SELECT vlog_id FROM g))),
+  ('listed_without_transcript', (SELECT count(*) FROM listed WHERE vlog_id NOT IN (SELECT vlog_id FROM corpus))),
+  ('repeated_deliveries', (SELECT count(*) FROM dv WHERE n_rows > n_lines))
+) t("check", n)
+"""
+)
+
+TRANSCRIPT_LENGTH_HISTOGRAM_SQL = (
+    "WITH "
+    + _LEXICAL
+    + """
+SELECT (100 * floor(n_tokens / 100))::BIGINT AS bucket, count(*)::BIGINT AS n_vlogs, sum(n_tokens)::BIGINT AS n_tokens
+FROM lexf GROUP BY 1
+"""
+)
+
+SPEECH_RATE_SQL = (
+    "WITH "
+    + _LEXICAL
+    + """,
+av AS (SELECT DISTINCT vlog_id, CASE WHEN isnan(time_speaking) THEN NULL ELSE time_speaking END AS time_speaking FROM av_features)
+SELECT vlog_id, n_tokens, time_speaking,
+       CASE WHEN time_speaking > 0 THEN n_tokens / (time_speaking / 60) END AS words_per_minute
+FROM lexf LEFT JOIN av USING (vlog_id)
+"""
+)
+
+PRONOUN_USAGE_BY_GENDER_SQL = (
+    "WITH "
+    + _FEATURES
+    + """
+SELECT gender, count(*)::BIGINT AS n_vlogs, avg(prop_i) AS mean_prop_i, avg(prop_you) AS mean_prop_you,
+       avg(prop_you_i) AS mean_prop_you_i, avg(prop_sw) AS mean_prop_sw
+FROM ft WHERE prop_i IS NOT NULL GROUP BY gender
+"""
+)
+
+SENTIMENT_BY_GENDER_SQL = (
+    "WITH "
+    + _FEATURES
+    + """
+SELECT gender, feature, count(v)::BIGINT AS n, avg(v) AS mean
+FROM (UNPIVOT (SELECT gender, """
+    + ", ".join(_EMOTIONS)
+    + """, prop_positive, prop_negative FROM ft)
+      ON """
+    + ", ".join(_EMOTIONS)
+    + """, prop_positive, prop_negative INTO NAME feature VALUE v)
+GROUP BY gender, feature
+"""
+)
+
+TRAIT_SUMMARY_BY_GENDER_SQL = (
+    "WITH "
+    + _ENTITIES
+    + """
+SELECT gender, trait, count(v)::BIGINT AS n, avg(v) AS mean,
+       CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS stddev
+FROM (UNPIVOT (SELECT gender, Extr, Agr, Cons, Emot, Open FROM ent) ON Extr, Agr, Cons, Emot, Open
+      INTO NAME trait VALUE v)
+GROUP BY gender, trait
+"""
+)
+
+TRAIT_CORRELATIONS_SQL = (
+    "WITH "
+    + _ENTITIES
+    + """,
+pairs AS (
+"""
+    + "\n  UNION ALL ".join(
+        f"SELECT '{a}' AS a, '{b}' AS b, {a} AS x, {b} AS y FROM ent WHERE {a} IS NOT NULL AND {b} IS NOT NULL"
+        for a in _TRAITS
+        for b in _TRAITS
+        if a != b
+    )
+    + """
+)
+SELECT a, b, count(*)::BIGINT AS n,
+       CASE WHEN count(*) < 2 OR stddev_samp(x) = 0 OR stddev_samp(y) = 0 THEN NULL ELSE corr(x, y) END AS r
+FROM pairs GROUP BY a, b
+"""
+)
+
+CORRELATION_MATRIX_SQL = (
+    "WITH "
+    + _FILLED_TRAINING
+    + """
+SELECT p.feature AS x, q.feature AS y,
+       CASE WHEN stddev_samp(p.v) = 0 OR stddev_samp(q.v) = 0 THEN NULL ELSE corr(p.v, q.v) END AS r,
+       count(*)::BIGINT AS n
+FROM flong p JOIN flong q ON p.vlog_id = q.vlog_id AND p.feature <> q.feature
+GROUP BY p.feature, q.feature
+"""
+)
+
+FEATURE_TARGET_CORRELATIONS_SQL = (
+    "WITH "
+    + _FILLED_TRAINING
+    + """
+SELECT t.target, f.feature,
+       CASE WHEN count(*) < 2 OR stddev_samp(f.v) = 0 OR stddev_samp(t.y) = 0 THEN NULL ELSE corr(f.v, t.y) END AS r,
+       count(*)::BIGINT AS n
+FROM tlong t JOIN flong f USING (vlog_id)
+GROUP BY t.target, f.feature
+"""
+)
+
+SINGLE_FEATURE_REGRESSIONS_SQL = (
+    "WITH "
+    + _FILLED_TRAINING
+    + """
+SELECT t.target, f.feature, count(*)::BIGINT AS n,
+       CASE WHEN count(*) < 2 OR stddev_samp(f.v) = 0 THEN NULL ELSE regr_slope(t.y, f.v) END AS slope,
+       CASE WHEN count(*) < 2 OR stddev_samp(f.v) = 0 THEN NULL ELSE regr_intercept(t.y, f.v) END AS intercept,
+       CASE WHEN count(*) < 2 OR stddev_samp(f.v) = 0 THEN NULL ELSE regr_r2(t.y, f.v) END AS r2
+FROM tlong t JOIN flong f USING (vlog_id)
+GROUP BY t.target, f.feature
+"""
+)
+
+GROUPED_TREND_SQL = (
+    "WITH "
+    + _FEATURES
+    + ",\npairs AS (\n"
+    + "\n  UNION ALL ".join(
+        f"SELECT '{x}' AS x, '{y}' AS y, gender, {x}::DOUBLE AS xv, {y}::DOUBLE AS yv FROM ft "
+        f"WHERE Extr IS NOT NULL AND {x} IS NOT NULL AND {y} IS NOT NULL"
+        for x, y in [("prop_sw", "Extr"), ("anger", "Open"), ("time_speaking", "Cons"), ("nPos_to_nPsNg", "Agr")]
+    )
+    + """
+)
+SELECT x, y, gender, count(*)::BIGINT AS n,
+       CASE WHEN count(*) < 2 OR var_pop(xv) = 0 THEN NULL ELSE regr_slope(yv, xv) END AS slope,
+       CASE WHEN count(*) < 2 OR var_pop(xv) = 0 THEN NULL ELSE regr_intercept(yv, xv) END AS intercept,
+       CASE WHEN count(*) < 2 OR var_pop(xv) = 0 THEN NULL ELSE regr_r2(yv, xv) END AS r2
+FROM pairs GROUP BY x, y, gender
+"""
+)
+
+WORD_TRAIT_CORRELATION_SQL = (
+    "WITH "
+    + _TOKENS
+    + ","
+    + _ENTITIES
+    + """,
+fw AS (
+  SELECT word FROM wc WHERE word NOT IN (SELECT word FROM stop) GROUP BY word HAVING sum(n) >= 370
+),
+tp AS (SELECT vlog_id, word, n / sum(n) OVER (PARTITION BY vlog_id) AS share FROM wc),
+tv AS (
+  UNPIVOT (SELECT vlog_id, Extr, Agr, Cons, Emot, Open FROM ent WHERE vlog_id IN (SELECT vlog_id FROM wc))
+  ON Extr, Agr, Cons, Emot, Open INTO NAME target VALUE y
+),
+grid AS (
+  SELECT fw.word, tv.target, tv.y, coalesce(tp.share, 0) AS share
+  FROM fw JOIN tv ON true LEFT JOIN tp ON tp.word = fw.word AND tp.vlog_id = tv.vlog_id
+)
+SELECT word, target, count(*)::BIGINT AS n,
+       CASE WHEN count(*) < 2 OR stddev_samp(share) = 0 OR stddev_samp(y) = 0 THEN NULL ELSE corr(share, y) END AS r
+FROM grid GROUP BY word, target
+"""
+)
+
+TOP_CORPUS_WORDS_SQL = (
+    "WITH "
+    + _TOKENS
+    + """
+SELECT word, n_est, (row_number() OVER (ORDER BY n_est DESC, word))::INTEGER AS rank FROM (
+  SELECT word, sum(n)::DOUBLE AS n_est FROM wc WHERE word NOT IN (SELECT word FROM stop)
+  GROUP BY word ORDER BY n_est DESC, word LIMIT 100
+)
+"""
+)
+
+CURRENT_WORD_TOTALS_SQL = (
+    "WITH " + _TOKENS + "SELECT word, sum(n)::BIGINT AS n, count(*)::BIGINT AS n_vlogs FROM wc GROUP BY word"
+)
