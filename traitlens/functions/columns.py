@@ -37,23 +37,23 @@ def nan_to_null(c: Column) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
-# Size proofs already made in this process: (application, plan hash, files, bound) -> result.
+# Size proofs already made in this process: (application, name, input files, bound) -> result.
 _PROVEN: dict[tuple, bool] = {}
 
 
-def has_at_most(df: DataFrame, max_rows: int, remember: bool = False) -> bool:
+def has_at_most(df: DataFrame, max_rows: int, name: str | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows, by a ``limit(max_rows + 1).count()``.
 
-    The count stops reading as soon as the bound is exceeded. With
-    ``remember`` the answer is kept for this session, the plan's semantic hash
-    and its input files, so a fixed-size lexicon joined by many jobs is counted
-    once.
+    The count stops reading as soon as the bound is exceeded. When ``name``
+    identifies a table derived only from fixed inputs (a lexicon), the answer
+    is kept for this session and the exact set of input files, so a lexicon
+    joined by many jobs is counted once.
     """
-    if not remember:
+    if name is None:
         return df.limit(max_rows + 1).count() <= max_rows
     key = (
         df.sparkSession.sparkContext.applicationId,
-        df.semanticHash(),
+        name,
         tuple(sorted(df.inputFiles())),
         max_rows,
     )
@@ -62,18 +62,18 @@ def has_at_most(df: DataFrame, max_rows: int, remember: bool = False) -> bool:
     return _PROVEN[key]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000, remember: bool = False) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000, name: str | None = None) -> DataFrame:
     """Hint a broadcast only after proving ``df`` has at most ``max_rows`` rows.
 
     Above the bound the DataFrame is returned unchanged and the planner (with
-    adaptive execution) chooses a shuffle join. ``remember`` suits inputs that
-    are fixed tables (lexicons), not data derived from growing tables.
+    adaptive execution) chooses a shuffle join. ``name`` lets a fixed table's
+    proof be reused (see :func:`has_at_most`).
     """
-    if has_at_most(df, max_rows, remember):
+    if has_at_most(df, max_rows, name):
         return F.broadcast(df)
     return df
 
 
-def lexicon_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast a fixed-size word table after a (remembered) size proof."""
-    return bounded_broadcast(df, max_rows, remember=True)
+def lexicon_broadcast(df: DataFrame, name: str, max_rows: int = 1_000_000) -> DataFrame:
+    """Broadcast a word table derived from fixed lexicons, after a remembered size proof."""
+    return bounded_broadcast(df, max_rows, name)

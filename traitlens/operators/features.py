@@ -15,17 +15,17 @@ POLARITY_COLUMNS = ["num_pos", "num_neg", "nPos_to_nPsNg", "prop_positive", "pro
 FEATURES = ["gender", *MEASUREMENTS, *LEXICAL_COLUMNS, *EMOTIONS, *POLARITY_COLUMNS]
 
 
-def feature_table(entities: DataFrame, lexical: DataFrame, sentiment: DataFrame) -> DataFrame:
+def feature_table(entities: DataFrame, text_features: DataFrame) -> DataFrame:
     """``vlog_id, gender, <traits>, <measurements>, <lexical>, <emotions>, <polarity>``.
 
-    Left joins on ``vlog_id`` from the entity table; a vlog absent from a source
-    keeps nulls in that source's columns. No null is filled here, so the stored
-    table says which vlogs had no transcript or no lexicon hit.
+    ``text_features`` holds the lexical and sentiment columns of vlogs with
+    tokens. A left join on ``vlog_id`` from the entity table keeps nulls for
+    vlogs without a transcript; no null is filled here, so the stored table
+    says which vlogs had no text or no lexicon hit.
     """
-    return (
-        entities.join(lexical.select("vlog_id", *LEXICAL_COLUMNS), "vlog_id", "left")
-        .join(sentiment.select("vlog_id", *EMOTIONS, *POLARITY_COLUMNS), "vlog_id", "left")
-        .select("vlog_id", "gender", *TRAITS, *FEATURES[1:])
+    cols = [*LEXICAL_COLUMNS, *EMOTIONS, *POLARITY_COLUMNS]
+    return entities.join(text_features.select("vlog_id", *cols), "vlog_id", "left").select(
+        "vlog_id", "gender", *TRAITS, *FEATURES[1:]
     )
 
 

@@ -55,7 +55,7 @@ def marker_word_ratio(counts: DataFrame, first: str = "i", second: str = "you")
 def with_stop_flag(counts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``counts`` plus ``stop_n``: the row's count when the word is a stop word, else null."""
     flags = stop_word_set(stop_words).withColumn("_stop", F.lit(True))
-    return counts.join(lexicon_broadcast(flags), "word", "left").withColumn(
+    return counts.join(lexicon_broadcast(flags, "stop_flags"), "word", "left").withColumn(
         "stop_n", F.when(F.col("_stop"), F.col("n"))
     )
 

@@ -1,14 +1,11 @@
-"""Lexicon-based sentiment features per vlog.
-
-A *hit* pairs a non-stop token with a row of the merged emotion/polarity
-lexicon, so a token of a word with ``e`` emotion rows and ``p`` polarity rows
-makes ``max(1, e) * max(1, p)`` hits. Counting hits (rather than tokens) weights
-a word's polarity by its number of emotion rows; that weighting defines the
-features the models were built on and is kept on purpose.
-:func:`token_polarity_counts` gives the per-token alternative.
-
-Every feature is a conditional sum in one grouped aggregate over
-``word_counts`` joined to a broadcast lexicon: one shuffle on ``vlog_id``.
+"""Lexicon reports per vlog and per word that count tokens, not merged-lexicon hits.
+
+The hit-weighted emotion and polarity features live in
+:mod:`traitlens.operators.usage`. Here each token counts once per polarity
+(:func:`token_polarity_counts`), valence scores are summed
+(:func:`vlog_valence`), and lexicon coverage is reported per vlog and per
+word. Each is one grouped aggregate over ``word_counts`` joined to a broadcast
+word table.
 """
 
 from __future__ import annotations
@@ -17,92 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traitlens.functions.columns import lexicon_broadcast, safe_ratio
-from traitlens.sources.lexicons import (
-    EMOTIONS,
-    flag_stop_words,
-    merge_lexicons,
-    without_stop_words,
-)
-
-POLARITY_COLUMNS = ["num_pos", "num_neg", "nPos_to_nPsNg", "prop_positive", "prop_negative"]
-
-
-def lexicon_hits(
-    counts: DataFrame, stop_words: DataFrame, emotion: DataFrame, polarity: DataFrame
-) -> DataFrame:
-    """``vlog_id, word, sentiment, polarity, n``: hits of non-stop words, ``n`` per pairing."""
-    merged = lexicon_broadcast(merge_lexicons(emotion, polarity))
-    return without_stop_words(counts, stop_words).join(merged, "word")
-
-
-def _hit_totals_sql() -> str:
-    emotions = ",\n  ".join(
-        f"sum(CASE WHEN sentiment = '{e}' THEN n ELSE 0 END) AS _e_{e}" for e in EMOTIONS
-    )
-    return f"""
-SELECT vlog_id,
-  sum(n) AS n_hits,
-  CAST(sum(CASE WHEN polarity = 'positive' THEN n ELSE 0 END) AS BIGINT) AS num_pos,
-  CAST(sum(CASE WHEN polarity = 'negative' THEN n ELSE 0 END) AS BIGINT) AS num_neg,
-  {emotions}
-FROM {{hits}} GROUP BY vlog_id"""
-
-
-def _emotion_sql() -> str:
-    return ", ".join(f"try_divide(CAST(_e_{e} AS DOUBLE), n_hits) AS {e}" for e in EMOTIONS)
-
-
-_POLAR = "num_pos + num_neg"
-_POLARITY_SQL = f"""
-  try_divide(CAST(num_pos AS DOUBLE), {_POLAR}) AS nPos_to_nPsNg,
-  try_divide(CAST(num_pos AS DOUBLE), {_POLAR}) AS prop_positive,
-  try_divide(CAST(num_neg AS DOUBLE), {_POLAR}) AS prop_negative"""
-
-
-def _query(hits: DataFrame, select: str, where: str = "") -> DataFrame:
-    """Run ``SELECT <select> FROM (<per-vlog hit totals>) <where>`` as one SQL statement."""
-    sql = f"SELECT {select} FROM ({_hit_totals_sql()}) t {where}"
-    return hits.sparkSession.sql(sql, hits=hits)
-
-
-def polarity_shares(hits: DataFrame) -> DataFrame:
-    """``vlog_id, prop_positive, prop_negative`` for vlogs with at least one polar hit."""
-    return _query(
-        hits,
-        f"vlog_id, try_divide(CAST(num_pos AS DOUBLE), {_POLAR}) AS prop_positive, "
-        f"try_divide(CAST(num_neg AS DOUBLE), {_POLAR}) AS prop_negative",
-        f"WHERE {_POLAR} > 0",
-    )
-
-
-def polarity_counts(hits: DataFrame) -> DataFrame:
-    """``vlog_id, num_pos, num_neg, nPos_to_nPsNg, prop_positive, prop_negative``.
-
-    One row per vlog with at least one polar hit.
-    """
-    return _query(hits, f"vlog_id, num_pos, num_neg, {_POLARITY_SQL}", f"WHERE {_POLAR} > 0")
-
-
-def emotion_shares(hits: DataFrame) -> DataFrame:
-    """``vlog_id`` and one share per emotion category, over all of the vlog's hits.
-
-    Polarity-only hits (category '0') are in the denominator, so shares can sum
-    below 1.
-    """
-    return _query(hits, f"vlog_id, {_emotion_sql()}")
-
-
-def sentiment_features(hits: DataFrame) -> DataFrame:
-    """Emotion shares and polarity columns for every vlog with any hit.
-
-    Polarity columns are null when the vlog has hits but none is polar.
-    """
-    return _query(
-        hits,
-        f"vlog_id, {_emotion_sql()}, "
-        f"CASE WHEN {_POLAR} > 0 THEN num_pos END AS num_pos, "
-        f"CASE WHEN {_POLAR} > 0 THEN num_neg END AS num_neg, {_POLARITY_SQL}",
-    )
+from traitlens.sources.lexicons import flag_stop_words, without_stop_words
 
 
 def token_polarity_counts(
@@ -117,7 +29,7 @@ def token_polarity_counts(
         F.max(F.col("sentiment") == "positive").alias("is_pos"),
         F.max(F.col("sentiment") == "negative").alias("is_neg"),
     )
-    hits = without_stop_words(counts, stop_words).join(lexicon_broadcast(flags), "word")
+    hits = without_stop_words(counts, stop_words).join(lexicon_broadcast(flags, "polarity_flags"), "word")
     agg = hits.groupBy("vlog_id").agg(
         F.sum(F.when(F.col("is_pos"), F.col("n")).otherwise(0)).cast("long").alias("num_pos"),
         F.sum(F.when(F.col("is_neg"), F.col("n")).otherwise(0)).cast("long").alias("num_neg"),
@@ -134,7 +46,9 @@ def vlog_valence(counts: DataFrame, stop_words: DataFrame, scores: DataFrame) ->
     Only non-stop tokens whose word is in the score lexicon are scored;
     ``valence_mean`` is null when none is.
     """
-    lex = lexicon_broadcast(scores.select("word", F.col("value").cast("long").alias("value")))
+    lex = lexicon_broadcast(
+        scores.select("word", F.col("value").cast("long").alias("value")), "score_lexicon"
+    )
     scored = without_stop_words(counts, stop_words).join(lex, "word", "left")
     agg = counts.select("vlog_id").distinct().join(
         scored.groupBy("vlog_id").agg(
@@ -171,7 +85,9 @@ def lexicon_coverage(
         .groupBy("word")
         .agg(F.max("in_emotion").alias("in_emotion"), F.max("in_polarity").alias("in_polarity"))
     )
-    flagged = flag_stop_words(counts, stop_words).join(lexicon_broadcast(known), "word", "left")
+    flagged = flag_stop_words(counts, stop_words).join(
+        lexicon_broadcast(known, "lexicon_membership"), "word", "left"
+    )
     content = F.when(~F.col("is_stop"), F.col("n")).otherwise(0)
 
     def hit(cond: F.Column) -> F.Column:
@@ -199,7 +115,7 @@ def lexicon_word_usage(
         .groupBy("word")
         .agg(F.sum("e").cast("long").alias("n_emotion_rows"), F.sum("p").cast("long").alias("n_polarity_rows"))
     )
-    lex = lexicon_broadcast(rows)
+    lex = lexicon_broadcast(rows, "lexicon_rows")
     usage = counts.join(lex.select("word"), "word", "left_semi").groupBy("word").agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_vlogs")
     )

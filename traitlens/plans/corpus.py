@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from traitlens.operators import lexical, sentiment, words
+from traitlens.operators import usage, words
 from traitlens.sources import entities as ent
 from traitlens.sources import transcripts as tr
 from traitlens.sources.tables import Tables
@@ -25,12 +25,18 @@ class TextSource:
     current: DataFrame
 
     @classmethod
-    def listed(cls, tables: Tables) -> "TextSource":
-        """Current deliveries restricted to vlogs of the entity list, pinned."""
-        current = tr.current_deliveries(tables.transcript_lines).join(
-            ent.listed_vlogs(tables.vlog_gender), "vlog_id", "left_semi"
-        )
-        return cls(tables, tr.pinned(current))
+    def listed(cls, tables: Tables, current: tr.PinnedTable | None = None) -> "TextSource":
+        """Current deliveries restricted to vlogs of the entity list, pinned.
+
+        ``current`` may pass an already pinned table of all current deliveries
+        (as written with the corpus), which is then restricted without
+        recomputing or recounting it.
+        """
+        listed = ent.listed_vlogs(tables.vlog_gender)
+        if current is not None:
+            return cls(tables, current.restricted(listed).joinable())
+        chosen = tr.current_deliveries(tables.transcript_lines).join(listed, "vlog_id", "left_semi")
+        return cls(tables, tr.pinned(chosen))
 
     @classmethod
     def all_vlogs(cls, tables: Tables) -> "TextSource":
@@ -49,16 +55,15 @@ class TextSource:
     def word_counts(self) -> DataFrame:
         return words.word_counts(self.tokens())
 
+    def totals(self) -> DataFrame:
+        """Per-vlog usage and sentiment totals (one aggregate over the tokens)."""
+        t = self.tables
+        weights = usage.word_weights(t.stop_words, t.emotion_lexicon, t.polarity_lexicon)
+        return usage.usage_totals(self.tokens(), weights)
 
-def lexical_features(src: TextSource, counts: DataFrame | None = None) -> DataFrame:
-    counts = counts if counts is not None else src.word_counts()
-    return lexical.lexical_features(counts, src.tables.stop_words)
 
-
-def hits(src: TextSource, counts: DataFrame | None = None) -> DataFrame:
-    counts = counts if counts is not None else src.word_counts()
-    t = src.tables
-    return sentiment.lexicon_hits(counts, t.stop_words, t.emotion_lexicon, t.polarity_lexicon)
+def lexical_features(src: TextSource) -> DataFrame:
+    return usage.lexical_features(src.totals())
 
 
 def entities(tables: Tables) -> DataFrame:

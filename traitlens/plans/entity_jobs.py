@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitlens.operators import features as feat
-from traitlens.operators import sentiment
-from traitlens.plans.corpus import TextSource, entities, hits, lexical_features
+from traitlens.operators import usage
+from traitlens.plans.corpus import TextSource, entities, lexical_features
 from traitlens.session import work_dir
 from traitlens.sources import entities as ent
 from traitlens.sources import transcripts as tr
@@ -32,20 +32,19 @@ def split_by_label(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def build_feature_table(tables: Tables) -> DataFrame:
-    """The feature table as a lazy DataFrame (one word-count pass feeds both feature sets)."""
-    src = TextSource.listed(tables)
-    counts = src.word_counts()
-    return feat.feature_table(
-        entities(tables),
-        lexical_features(src, counts),
-        sentiment.sentiment_features(hits(src, counts)),
-    )
+def build_feature_table(tables: Tables, current: tr.PinnedTable | None = None) -> DataFrame:
+    """The feature table as a lazy DataFrame (one token aggregate feeds every text feature).
+
+    ``current`` optionally passes the pinned current-delivery table of all vlogs.
+    """
+    src = TextSource.listed(tables, current)
+    return feat.feature_table(entities(tables), usage.feature_columns(src.totals()))
 
 
-def write_feature_table(tables: Tables, path: str) -> DataFrame:
+def write_feature_table(tables: Tables, path: str, current: tr.PinnedTable | None = None) -> DataFrame:
     """Write the feature table (overwriting) sorted by ``vlog_id`` and return it read back."""
-    build_feature_table(tables).sortWithinPartitions("vlog_id").write.mode("overwrite").parquet(path)
+    table = build_feature_table(tables, current)
+    table.sortWithinPartitions("vlog_id").write.mode("overwrite").parquet(path)
     return tables.spark.read.parquet(path)
 
 
@@ -101,7 +100,7 @@ def sentiment_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     src = TextSource.listed(t)
     rows = entities(t).select("vlog_id", "gender").join(
-        sentiment.sentiment_features(hits(src)), "vlog_id", "left"
+        usage.sentiment_features(src.totals()), "vlog_id", "left"
     )
     return feat.group_means(rows, "gender", [*EMOTIONS, "prop_positive", "prop_negative"])
 

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traitlens.functions.columns import linear_sql
+from traitlens.functions.columns import bounded_broadcast, linear_sql
 from traitlens.functions.distributions import t_quantile
 from traitlens.operators import features as feat
 from traitlens.operators import models
@@ -332,6 +332,7 @@ SELECT x, y, gender, CAST(k AS INT) AS k, xv, a + b * xv AS fit,
        a + b * xv + tq * sd * sqrt(1D / n + (xv - mx) * (xv - mx) / sxx) AS upper
 FROM p""",
         stats=stats,
+        # At most one row per degrees-of-freedom value of the <= 12 trend groups.
         tq=F.broadcast(tq),
     )
 
@@ -378,7 +379,7 @@ def word_trait_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     src = TextSource.listed(t)
     counts = src.word_counts()
     frequent = words.frequent_words(counts, t.stop_words, 370).select("word")
-    props = words.term_proportions(counts).join(F.broadcast(frequent), "word", "left_semi")
+    props = words.term_proportions(counts).join(bounded_broadcast(frequent), "word", "left_semi")
     vlogs = counts.select("vlog_id").distinct()
     traits = (
         entities(t)
@@ -390,6 +391,7 @@ def word_trait_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     per_target = traits.groupBy("target").agg(
         F.count(F.lit(1)).alias("n"), F.avg("y").alias("my"), F.var_samp("y").alias("vy")
     )
+    # per_target has one row per trait (five at most), so broadcasting it is bounded.
     centered = traits.join(F.broadcast(per_target), "target").select(
         "vlog_id", "target", (F.col("y") - F.col("my")).alias("yc")
     )
@@ -428,8 +430,8 @@ def personality_prediction_end_to_end(
 
     base = out_dir or work_dir(spark, "pipeline")
     tables = Tables(spark, source_dir)
-    write_corpus(tables, f"{base}/corpus", f"{base}/quarantine")
-    features = write_feature_table(tables, f"{base}/features")
+    _, current = write_corpus(tables, f"{base}/corpus", f"{base}/quarantine")
+    features = write_feature_table(tables, f"{base}/features", current)
     run = TraitModelling(features)
     run.prune_table().write.mode("overwrite").parquet(f"{base}/pruned_features")
     run.coefficient_table().write.mode("overwrite").parquet(f"{base}/coefficients")

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traitlens.operators import lexical, sentiment, words
-from traitlens.plans.corpus import TextSource, hits, lexical_features
+from traitlens.operators import lexical, sentiment, usage, words
+from traitlens.plans.corpus import TextSource, lexical_features
 from traitlens.session import work_dir
 from traitlens.sources import entities as ent
+from traitlens.sources import lexicons
 from traitlens.sources import transcripts as tr
 from traitlens.sources.tables import Tables
 
@@ -24,25 +25,27 @@ from traitlens.sources.tables import Tables
 
 def write_corpus(
     tables: Tables, corpus_path: str, quarantine_path: str
-) -> DataFrame:
+) -> tuple[DataFrame, tr.PinnedTable]:
     """Write the corpus table (one current text per vlog) and the quarantined rows.
 
     Both writes overwrite, so a rerun replaces the tables instead of appending
     duplicates. The corpus is sorted within files by ``vlog_id`` so readers can
-    skip row groups by key.
+    skip row groups by key. Returns the corpus read back and the pinned
+    current-delivery table, which later steps reuse.
     """
     lines = tables.transcript_lines
-    current = tr.pinned(tr.current_deliveries(lines))
-    corpus = tr.corpus_table(lines, current)
+    current = tr.pin(tr.current_deliveries(lines))
+    corpus = tr.corpus_table(lines, current.joinable())
     corpus.sortWithinPartitions("vlog_id").write.mode("overwrite").parquet(corpus_path)
     tr.non_transcript_rows(lines).write.mode("overwrite").parquet(quarantine_path)
-    return lines.sparkSession.read.parquet(corpus_path)
+    return lines.sparkSession.read.parquet(corpus_path), current
 
 
 def ingest_transcripts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Corpus table: ``vlog_id, text, file_path, received_at, n_lines`` per transcript vlog."""
     base = work_dir(spark, "ingest")
-    return write_corpus(Tables(spark, source_dir), f"{base}/corpus", f"{base}/quarantine")
+    corpus, _ = write_corpus(Tables(spark, source_dir), f"{base}/corpus", f"{base}/quarantine")
+    return corpus
 
 
 def transcript_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -194,16 +197,18 @@ def corpus_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stop_word_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = TextSource.listed(Tables(spark, source_dir))
-    return lexical.stop_word_share(src.word_counts(), src.tables.stop_words)
+    """Share of each listed vlog's tokens that are stop words."""
+    return usage.stop_word_share(TextSource.listed(Tables(spark, source_dir)).totals())
 
 
 def marker_word_usage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lexical.marker_word_usage(word_counts(spark, source_dir), ("i", "you"))
+    """Count and share of the pronouns 'i' and 'you' per listed vlog."""
+    return usage.marker_word_usage(TextSource.listed(Tables(spark, source_dir)).totals())
 
 
 def marker_word_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lexical.marker_word_ratio(word_counts(spark, source_dir), "i", "you")
+    """Share of 'i' among 'i' and 'you' tokens per listed vlog."""
+    return usage.marker_word_ratio(TextSource.listed(Tables(spark, source_dir)).totals())
 
 
 def lexical_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -215,26 +220,25 @@ def lexical_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def merge_lexicons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Emotion and polarity lexicons paired per word, the missing side as '0'."""
     t = Tables(spark, source_dir)
-    from traitlens.sources.lexicons import merge_lexicons as merge
-
-    return merge(t.emotion_lexicon, t.polarity_lexicon)
+    return lexicons.merge_lexicons(t.emotion_lexicon, t.polarity_lexicon)
 
 
 def polarity_shares(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sentiment.polarity_shares(hits(TextSource.listed(Tables(spark, source_dir))))
+    return usage.polarity_shares(TextSource.listed(Tables(spark, source_dir)).totals())
 
 
 def polarity_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sentiment.polarity_counts(hits(TextSource.listed(Tables(spark, source_dir))))
+    return usage.polarity_counts(TextSource.listed(Tables(spark, source_dir)).totals())
 
 
 def emotion_shares(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sentiment.emotion_shares(hits(TextSource.listed(Tables(spark, source_dir))))
+    return usage.emotion_shares(TextSource.listed(Tables(spark, source_dir)).totals())
 
 
 def sentiment_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sentiment.sentiment_features(hits(TextSource.listed(Tables(spark, source_dir))))
+    return usage.sentiment_features(TextSource.listed(Tables(spark, source_dir)).totals())
 
 
 def polarity_token_weighted(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traitlens.functions.columns import nan_to_null
 from traitlens.sources.tables import MEASUREMENTS, TRAITS
 
 # Raw gender value recoded to 0; any other non-null value becomes 1.
@@ -29,22 +28,25 @@ def vlog_entities(
 
     Scores and measurements are attached by left joins on ``vlog_id``; rows of
     vlogs that are not listed drop out, missing rows give nulls, NaN
-    measurements become null. All three inputs are one row per vlog after
-    de-duplication, so the joins shuffle once on ``vlog_id`` and reuse that
-    partitioning.
+    measurements become null. Rows equal in ``vlog_id`` are copies, so each
+    input is reduced to one row per vlog first; the joins then shuffle once on
+    ``vlog_id`` and reuse that partitioning.
     """
-    genders = vlog_gender.dropDuplicates(["vlog_id"]).select(
-        "vlog_id", recode_gender(F.col("gender")).alias("gender")
-    )
-    scores = impression_scores.dropDuplicates(["vlog_id"]).select("vlog_id", *TRAITS)
-    av = av_features.dropDuplicates(["vlog_id"]).select(
-        "vlog_id", *[nan_to_null(F.col(m)).alias(m) for m in MEASUREMENTS]
-    )
-    return (
-        genders.join(scores, "vlog_id", "left")
-        .join(av, "vlog_id", "left")
-        .select("vlog_id", "gender", *TRAITS, *MEASUREMENTS)
+    traits = ", ".join(f"s.`{t}`" for t in TRAITS)
+    measures = ", ".join(
+        f"CASE WHEN isnan(a.`{m}`) THEN NULL ELSE a.`{m}` END AS `{m}`" for m in MEASUREMENTS
     )
+    sql = f"""
+SELECT g.vlog_id,
+  CAST(CASE WHEN g.gender IS NULL THEN NULL WHEN g.gender = '{GENDER_ZERO_VALUE}' THEN 0 ELSE 1 END AS INT) AS gender,
+  {traits}, {measures}
+FROM (SELECT vlog_id, first(gender) AS gender FROM {{g}} GROUP BY vlog_id) g
+LEFT JOIN (SELECT vlog_id, {", ".join(f"first(`{t}`) AS `{t}`" for t in TRAITS)}
+           FROM {{s}} GROUP BY vlog_id) s ON g.vlog_id = s.vlog_id
+LEFT JOIN (SELECT vlog_id, {", ".join(f"first(`{m}`) AS `{m}`" for m in MEASUREMENTS)}
+           FROM {{a}} GROUP BY vlog_id) a ON g.vlog_id = a.vlog_id"""
+    spark = vlog_gender.sparkSession
+    return spark.sql(sql, g=vlog_gender, s=impression_scores, a=av_features)
 
 
 def split_by_label(entities: DataFrame, label: str = "Extr") -> DataFrame:

@@ -43,13 +43,15 @@ def without_stop_words(
     df: DataFrame, stop_words: DataFrame, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Rows of ``df`` whose ``word`` is not a stop word (broadcast anti join)."""
-    return df.join(lexicon_broadcast(stop_word_set(stop_words, keep)), "word", "left_anti")
+    return df.join(
+        lexicon_broadcast(stop_word_set(stop_words, keep), f"stop_words-{sorted(keep)}"), "word", "left_anti"
+    )
 
 
 def flag_stop_words(df: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Add boolean ``is_stop`` to a table with a ``word`` column."""
     flags = stop_word_set(stop_words).withColumn("is_stop", F.lit(True))
-    return df.join(lexicon_broadcast(flags), "word", "left").withColumn(
+    return df.join(lexicon_broadcast(flags, "stop_flags"), "word", "left").withColumn(
         "is_stop", F.coalesce(F.col("is_stop"), F.lit(False))
     )
 

@@ -73,14 +73,18 @@ class Tables:
     """Lazy accessor for the tables of one source folder.
 
     ``Tables(spark, "/data/vlogs").transcript_lines`` reads that table with its
-    declared schema. Nothing is read until an attribute is used.
+    declared schema. Nothing is read until an attribute is used; each table's
+    DataFrame is created once per accessor.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.source_dir, name)
+            if name not in self._read:
+                self._read[name] = read_table(self.spark, self.source_dir, name)
+            return self._read[name]
         raise AttributeError(name)

@@ -18,11 +18,13 @@ texts; only the corpus table itself joins a vlog's lines into one value.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from traitlens.functions.columns import bounded_broadcast
+from traitlens.functions.columns import has_at_most
 from traitlens.functions.text import (
     is_transcript_path,
     strip_trailing_cr,
@@ -64,8 +66,27 @@ def current_deliveries(lines: DataFrame) -> DataFrame:
     )
 
 
-def pinned(df: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Persist a per-vlog table and broadcast it if it is proven small.
+MAX_BROADCAST_VLOGS = 1_000_000
+
+
+@dataclass
+class PinnedTable:
+    """A persisted per-vlog table and whether its size was proven small enough to broadcast."""
+
+    df: DataFrame
+    small: bool
+
+    def joinable(self) -> DataFrame:
+        """The table, hinted for broadcast only when proven small."""
+        return F.broadcast(self.df) if self.small else self.df
+
+    def restricted(self, vlogs: DataFrame) -> "PinnedTable":
+        """Rows for the given vlogs only; a subset of a small table is small, so no new count."""
+        return PinnedTable(self.df.join(vlogs, "vlog_id", "left_semi"), self.small)
+
+
+def pin(df: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_VLOGS) -> PinnedTable:
+    """Persist a per-vlog table and prove whether it has at most ``max_broadcast_rows`` rows.
 
     The table is computed once (memory and disk); the size check and every
     later join read the persisted rows. Its lineage is a column-pruned
@@ -73,7 +94,12 @@ def pinned(df: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     blocks of that aggregate.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return bounded_broadcast(kept, max_broadcast_rows)
+    return PinnedTable(kept, has_at_most(kept, max_broadcast_rows))
+
+
+def pinned(df: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_VLOGS) -> DataFrame:
+    """:func:`pin` and return the joinable table."""
+    return pin(df, max_broadcast_rows).joinable()
 
 
 def current_lines(
