@@ -109,9 +109,9 @@ def speech_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words per minute of speech per vlog with tokens."""
     t = Tables(spark, source_dir)
     lex = lexical_features(TextSource.listed(t)).select("vlog_id", "n_tokens")
-    av = t.av_features.dropDuplicates(["vlog_id"]).select(
+    av = t.av_features.select(
         "vlog_id", F.when(~F.isnan("time_speaking"), F.col("time_speaking")).alias("time_speaking")
-    )
+    ).distinct()
     rate = F.when(
         F.col("time_speaking") > 0, F.col("n_tokens") / (F.col("time_speaking") / 60.0)
     )
@@ -146,7 +146,7 @@ def entity_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     t = Tables(spark, source_dir)
     g, s, a = t.vlog_gender, t.impression_scores, t.av_features
-    listed_g = g.dropDuplicates(["vlog_id"])
+    listed_g = g.distinct()
     listed = ent.listed_vlogs(g)
     s_distinct = s.distinct()
     a_distinct = a.distinct()

@@ -51,7 +51,7 @@ def ingest_transcripts(spark: SparkSession, source_dir: str) -> DataFrame:
 def transcript_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deliveries of files that are not transcripts, for review."""
     lines = tr.non_transcript_rows(Tables(spark, source_dir).transcript_lines)
-    return tr.delivery_stats(lines).select(
+    return tr.delivery_stats(lines).join(tr.first_lines(lines), tr.DELIVERY).select(
         "file_path", "received_at", "n_lines", "n_rows", "first_line"
     )
 

@@ -28,9 +28,9 @@ def vlog_entities(
 
     Scores and measurements are attached by left joins on ``vlog_id``; rows of
     vlogs that are not listed drop out, missing rows give nulls, NaN
-    measurements become null. Rows equal in ``vlog_id`` are copies, so each
-    input is reduced to one row per vlog first; the joins then shuffle once on
-    ``vlog_id`` and reuse that partitioning.
+    measurements become null. Rows equal in ``vlog_id`` are whole copies, so a
+    keys-only ``DISTINCT`` (hash aggregation) reduces each input to one row per
+    vlog; the joins then shuffle once on ``vlog_id``.
     """
     traits = ", ".join(f"s.`{t}`" for t in TRAITS)
     measures = ", ".join(
@@ -40,11 +40,11 @@ def vlog_entities(
 SELECT g.vlog_id,
   CAST(CASE WHEN g.gender IS NULL THEN NULL WHEN g.gender = '{GENDER_ZERO_VALUE}' THEN 0 ELSE 1 END AS INT) AS gender,
   {traits}, {measures}
-FROM (SELECT vlog_id, first(gender) AS gender FROM {{g}} GROUP BY vlog_id) g
-LEFT JOIN (SELECT vlog_id, {", ".join(f"first(`{t}`) AS `{t}`" for t in TRAITS)}
-           FROM {{s}} GROUP BY vlog_id) s ON g.vlog_id = s.vlog_id
-LEFT JOIN (SELECT vlog_id, {", ".join(f"first(`{m}`) AS `{m}`" for m in MEASUREMENTS)}
-           FROM {{a}} GROUP BY vlog_id) a ON g.vlog_id = a.vlog_id"""
+FROM (SELECT DISTINCT vlog_id, gender FROM {{g}}) g
+LEFT JOIN (SELECT DISTINCT vlog_id, {", ".join(f"`{t}`" for t in TRAITS)} FROM {{s}}) s
+  ON g.vlog_id = s.vlog_id
+LEFT JOIN (SELECT DISTINCT vlog_id, {", ".join(f"`{m}`" for m in MEASUREMENTS)} FROM {{a}}) a
+  ON g.vlog_id = a.vlog_id"""
     spark = vlog_gender.sparkSession
     return spark.sql(sql, g=vlog_gender, s=impression_scores, a=av_features)
 

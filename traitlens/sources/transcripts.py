@@ -51,15 +51,24 @@ def non_transcript_rows(lines: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(file_path, received_at, line_no)``; repeated rows are copies."""
-    return lines.dropDuplicates(["file_path", "received_at", "line_no"])
+    """One row per ``(file_path, received_at, line_no)``.
+
+    Rows equal in those columns are whole copies, so a keys-only ``distinct``
+    (hash aggregation, partial on the map side) removes them without sorting.
+    """
+    return lines.distinct()
 
 
 def current_deliveries(lines: DataFrame) -> DataFrame:
-    """``(vlog_id, file_path, received_at)`` of each transcript vlog's current delivery."""
+    """``(vlog_id, file_path, received_at)`` of each transcript vlog's current delivery.
+
+    Lines first collapse to distinct deliveries (a keys-only hash aggregate
+    over two columns); only that small set is ranked per vlog.
+    """
     latest = F.max(F.struct("received_at", "file_path")).alias("cur")
     return (
         transcript_rows(lines.select(*DELIVERY))
+        .distinct()
         .groupBy("vlog_id")
         .agg(latest)
         .select("vlog_id", "cur.file_path", "cur.received_at")
@@ -113,10 +122,12 @@ def current_lines(
     """
     picked = transcript_rows(lines).join(current, ["vlog_id", *DELIVERY], "left_semi")
     cols = ["vlog_id", "line_no", "line"] + (DELIVERY if keep_delivery else [])
+    # Copies are whole-row duplicates: a keys-only distinct is hash-based and
+    # shuffles on all columns, which spreads a large vlog's lines evenly.
     return (
-        picked.dropDuplicates(["vlog_id", "line_no"])
+        picked.select(*cols)
+        .distinct()
         .withColumn("line", strip_trailing_cr(F.col("line")))
-        .select(*cols)
     )
 
 
@@ -142,26 +153,33 @@ def corpus_table(lines: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def delivery_stats(lines: DataFrame) -> DataFrame:
-    """Per delivery: ``file_path, received_at, vlog_id, n_lines, n_rows, n_chars, first_line``.
+    """Per delivery: ``file_path, received_at, vlog_id, n_lines, n_rows, n_chars``.
 
-    ``n_rows`` counts rows including repeats, ``n_lines`` distinct line numbers,
-    ``n_chars`` the code points of the distinct lines, ``first_line`` the line
-    with the smallest line number. Repeats are folded by a first aggregate on
-    ``(delivery, line_no)`` so a large file spreads over many tasks.
+    ``n_rows`` counts rows including repeats, ``n_lines`` distinct line numbers
+    and ``n_chars`` the code points of the distinct lines. Repeats are folded by
+    a first hash aggregate on whole rows, so a large file spreads over many
+    tasks and nothing is sorted.
     """
-    per_line = lines.groupBy(*DELIVERY, "line_no").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("line").alias("line")
-    )
+    per_line = lines.groupBy(*DELIVERY, "line_no", "line").agg(F.count(F.lit(1)).alias("copies"))
     return with_vlog_id(
         per_line.groupBy(*DELIVERY).agg(
-            F.count("line_no").alias("n_lines"),
+            F.count(F.lit(1)).alias("n_lines"),
             F.sum("copies").alias("n_rows"),
             F.sum(F.char_length("line")).alias("n_chars"),
-            F.min(F.struct("line_no", "line")).getField("line").alias("first_line"),
         )
     )
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """``file_path, received_at, first_line``: the line with the smallest line number."""
+    first = lines.groupBy(*DELIVERY).agg(F.min("line_no").alias("line_no"))
+    return (
+        lines.join(first, [*DELIVERY, "line_no"], "left_semi")
+        .select(*DELIVERY, F.col("line").alias("first_line"))
+        .distinct()
+    )
+
+
 def line_token_arrays(lines: DataFrame) -> DataFrame:
     """Add ``tokens``: the lower-case word tokens of each line."""
     return lines.withColumn("tokens", word_tokens(F.col("line")))
