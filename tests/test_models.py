@@ -135,3 +135,22 @@ def test_exact_quantiles_match_numpy(spark, max_collect):
     for g, vs in vals.items():
         for q in qs:
             assert math.isclose(got[g][q], float(np.quantile(vs, q)), rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_average_order_filter_leaves_no_pair_above_cutoff(spark):
+    rng = np.random.default_rng(4)
+    n = 70
+    base = rng.normal(size=(n, 2))
+    names = ["g1", "g2", "g3", "g4", "g5"]
+    data = np.column_stack(
+        [base[:, 0], base[:, 0] + 0.05 * rng.normal(size=n), base[:, 1], base[:, 1] * 0.9 + 0.1 * rng.normal(size=n), rng.normal(size=n)]
+    )
+    rows = [tuple(float(v) for v in row) for row in data]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in names))
+    mom = masked_moments(df, names, {"all": "true"})["all"]
+    steps = models.prune_in_average_order(mom, names, 0.75)
+    kept = [c for c in names if c not in {s.feature for s in steps}]
+    for i, a in enumerate(kept):
+        for b in kept[i + 1 :]:
+            assert abs(mom.correlation(a, b)) <= 0.75
+    assert len(steps) == 2 and "g5" in kept

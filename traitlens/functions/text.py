@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A word token: one or more letters, digits or underscores, optionally followed
 # by groups of an apostrophe (ASCII ' or right single quotation mark U+2019) and
@@ -37,3 +39,27 @@ def strip_trailing_cr(line: Column) -> Column:
 def word_tokens(text: Column) -> Column:
     """Array of lower-case word tokens of ``text``, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def unicode_word_tokens(text: pd.Series) -> pd.Series:
+    """Lower-case words of each text by Unicode default word boundaries (UAX #29).
+
+    Segments between word boundaries are kept when they contain a letter or a
+    digit, so "3.5", "1,000" and "u.s.a" stay whole and punctuation, spaces and
+    emoji are dropped. Runs on Arrow batches; only the per-line split is Python.
+    """
+    import regex
+
+    boundary = regex.compile(r"(?w)\b")
+    wordlike = regex.compile(r"[\p{L}\p{N}]")
+
+    def split(value):
+        if value is None:
+            return []
+        low = value.lower()
+        cuts = sorted({0, len(low), *(m.start() for m in boundary.finditer(low))})
+        parts = (low[a:b] for a, b in zip(cuts, cuts[1:]))
+        return [p for p in parts if wordlike.search(p)]
+
+    return text.map(split)

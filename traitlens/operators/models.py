@@ -226,3 +226,46 @@ def simple_regression(mom: Moments, x: str, y: str) -> tuple[float | None, float
     intercept = mom.mean[j] - slope * mom.mean[i]
     r2 = (sxy * sxy) / (sxx * syy) if syy > 0 else None
     return float(slope), float(intercept), (float(r2) if r2 is not None else None)
+
+
+def prune_in_average_order(
+    mom: Moments, features: list[str], cutoff: float = 0.75
+) -> list[PruneStep]:
+    """Correlation filter that scans pairs in order of mean absolute correlation.
+
+    This is the exact-search variant of the filter in common modelling
+    toolkits (Kuhn 2008): features are ordered by their mean ``|r|`` with all
+    others, highest first (stable for ties); pairs ``(i, j)`` with ``i`` before
+    ``j`` are visited in that order, and when neither member is dropped yet and
+    ``|r| > cutoff``, the member whose mean ``|r|`` over the features still kept
+    is larger is dropped (``j`` on ties). Null correlations count as 0.
+    """
+    p = len(features)
+    absr = np.zeros((p, p))
+    signed = np.zeros((p, p))
+    for a, fa in enumerate(features):
+        for b, fb in enumerate(features):
+            if a != b:
+                r = mom.correlation(fa, fb)
+                signed[a, b] = r if r is not None else 0.0
+                absr[a, b] = abs(r) if r is not None else 0.0
+    avg = absr.sum(axis=1) / max(p - 1, 1)
+    order = sorted(range(p), key=lambda k: -avg[k])
+    dropped: list[int] = []
+    steps: list[PruneStep] = []
+
+    def mean_kept(k: int) -> float:
+        others = [absr[k, m] for m in range(p) if m != k and m not in dropped]
+        return float(np.mean(others)) if others else 0.0
+
+    for a_pos in range(p - 1):
+        i = order[a_pos]
+        for b_pos in range(a_pos + 1, p):
+            j = order[b_pos]
+            if i in dropped or j in dropped or not absr[i, j] > cutoff:
+                continue
+            mi, mj = mean_kept(i), mean_kept(j)
+            drop, keep, m = (i, j, mi) if mi > mj else (j, i, mj)
+            dropped.append(drop)
+            steps.append(PruneStep(len(steps) + 1, features[drop], features[keep], signed[i, j], m))
+    return steps

@@ -93,6 +93,14 @@ class TraitModelling:
             rows, "step int, feature string, partner string, r double, mean_abs double"
         )
 
+    def library_order_prune_table(self) -> DataFrame:
+        """Drops chosen by scanning pairs in mean-correlation order (see ``prune_in_average_order``)."""
+        steps = models.prune_in_average_order(self.moments["train"], FEATURES, PRUNE_CUTOFF)
+        rows = [(s.step, s.feature, s.partner, s.r, s.mean_abs) for s in steps]
+        return self.spark.createDataFrame(
+            rows, "step int, feature string, partner string, r double, mean_abs double"
+        )
+
     def screen_table(self) -> DataFrame:
         rows = [(t, f, r) for t in TRAITS for f, r in self.screened[t]]
         return self.spark.createDataFrame(rows, "target string, feature string, r double")
@@ -224,6 +232,11 @@ def prune_correlated(spark: SparkSession, source_dir: str) -> DataFrame:
     return modelling(spark, source_dir).prune_table()
 
 
+def prune_correlated_library_parity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlated-feature drops in the modelling toolkit's scan order, for comparison."""
+    return modelling(spark, source_dir).library_order_prune_table()
+
+
 def screen_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return modelling(spark, source_dir).screen_table()
 

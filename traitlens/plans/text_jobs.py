@@ -160,6 +160,19 @@ def tokenize_transcripts(spark: SparkSession, source_dir: str) -> DataFrame:
     return TextSource.listed(Tables(spark, source_dir)).positioned_tokens()
 
 
+def tokenize_unicode_word_boundaries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``vlog_id, pos, word`` using Unicode default word boundaries instead of the token pattern.
+
+    Keeps numbers such as "3.5" and "1,000" and abbreviations such as "u.s.a"
+    whole, as word-boundary segmentation does; positions as in
+    :func:`tokenize_transcripts`.
+    """
+    from traitlens.functions.text import unicode_word_tokens
+
+    src = TextSource.listed(Tables(spark, source_dir))
+    return tr.positioned_tokens(src.lines(), tokenizer=unicode_word_tokens)
+
+
 def word_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """``vlog_id, word, n`` over listed vlogs, stop words included."""
     return TextSource.listed(Tables(spark, source_dir)).word_counts()

@@ -180,9 +180,9 @@ def first_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def line_token_arrays(lines: DataFrame) -> DataFrame:
+def line_token_arrays(lines: DataFrame, tokenizer=word_tokens) -> DataFrame:
     """Add ``tokens``: the lower-case word tokens of each line."""
-    return lines.withColumn("tokens", word_tokens(F.col("line")))
+    return lines.withColumn("tokens", tokenizer(F.col("line")))
 
 
 def token_rows(lines: DataFrame) -> DataFrame:
@@ -190,7 +190,7 @@ def token_rows(lines: DataFrame) -> DataFrame:
     return lines.select("vlog_id", F.explode(word_tokens(F.col("line"))).alias("word"))
 
 
-def positioned_tokens(lines: DataFrame, chunk_lines: int = 4096) -> DataFrame:
+def positioned_tokens(lines: DataFrame, chunk_lines: int = 4096, tokenizer=word_tokens) -> DataFrame:
     """``vlog_id, pos, word`` with ``pos`` the 1-based token position in the vlog's text.
 
     Tokens never span lines, so each line is tokenised on its own and its first
@@ -199,9 +199,10 @@ def positioned_tokens(lines: DataFrame, chunk_lines: int = 4096) -> DataFrame:
     numbers, chunk totals are summed in order per vlog, and line offsets are
     summed within each chunk. No window ever holds more than one chunk of
     lines, so a vlog with millions of lines still spreads over many tasks.
+    ``tokenizer`` maps a line column to an array of tokens.
     """
     toks = (
-        line_token_arrays(lines)
+        line_token_arrays(lines, tokenizer)
         .withColumn("n_tok", F.size("tokens"))
         .filter(F.col("n_tok") > 0)
         .withColumn("chunk", F.floor(F.col("line_no") / chunk_lines))
