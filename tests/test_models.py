@@ -154,3 +154,4 @@ def test_average_order_filter_leaves_no_pair_above_cutoff(spark):
         for b in kept[i + 1 :]:
             assert abs(mom.correlation(a, b)) <= 0.75
     assert len(steps) == 2 and "g5" in kept
+    assert all(isinstance(s.r, float) and isinstance(s.mean_abs, float) for s in steps)

@@ -267,5 +267,7 @@ def prune_in_average_order(
             mi, mj = mean_kept(i), mean_kept(j)
             drop, keep, m = (i, j, mi) if mi > mj else (j, i, mj)
             dropped.append(drop)
-            steps.append(PruneStep(len(steps) + 1, features[drop], features[keep], signed[i, j], m))
+            steps.append(
+                PruneStep(len(steps) + 1, features[drop], features[keep], float(signed[i, j]), float(m))
+            )
     return steps
