@@ -75,20 +75,24 @@ def delivery_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
 def redelivered_transcripts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Vlogs delivered more than once and whether any delivery changed the text.
 
-    Texts are compared by a SHA-256 digest of each delivery's assembled text,
-    so only digests travel to the per-vlog aggregate.
+    Deliveries are compared by text fingerprints (line count, character count
+    and two order-sensitive hash sums, see ``text_fingerprints``), so no
+    delivery's text is ever assembled in one task.
     """
     rows = tr.transcript_rows(Tables(spark, source_dir).transcript_lines)
-    lines = tr.distinct_lines(rows).withColumn("line", tr.strip_trailing_cr(F.col("line")))
-    texts = tr.assemble_texts(lines, ["vlog_id", *tr.DELIVERY]).select(
-        "vlog_id", *tr.DELIVERY, F.sha2(F.col("text"), 256).alias("digest")
+    lines = (
+        rows.select("vlog_id", *tr.DELIVERY, "line_no", "line")
+        .distinct()
+        .withColumn("line", tr.strip_trailing_cr(F.col("line")))
     )
-    per_vlog = texts.groupBy("vlog_id").agg(
+    prints = tr.text_fingerprints(lines, ["vlog_id", *tr.DELIVERY])
+    text_id = F.struct("n_lines", "n_chars", "fp1", "fp2")
+    per_vlog = prints.groupBy("vlog_id").agg(
         F.count(F.lit(1)).alias("n_deliveries"),
         F.count_distinct("file_path").alias("n_paths"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
-        (F.count_distinct("digest") > 1).alias("text_changed"),
+        (F.count_distinct(text_id) > 1).alias("text_changed"),
     )
     return per_vlog.filter(F.col("n_deliveries") >= 2).select(
         "vlog_id",
@@ -133,18 +137,14 @@ def vlogs_without_transcript(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_transcripts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of vlogs whose current texts are identical (copied or blank files).
 
-    Texts are grouped by (SHA-256 digest, length), so the shuffle carries digests,
-    not texts.
+    Current texts are compared by fingerprint (see ``text_fingerprints``)
+    computed from their lines, so no text is assembled; only vlog ids are
+    gathered per group of identical texts.
     """
-    t = Tables(spark, source_dir)
-    lines = t.transcript_lines
-    corpus = tr.corpus_table(lines, tr.pinned(tr.current_deliveries(lines)))
-    keyed = corpus.select(
-        "vlog_id",
-        F.sha2(F.col("text"), 256).alias("digest"),
-        F.char_length("text").cast("long").alias("n_chars"),
-    )
-    groups = keyed.groupBy("digest", "n_chars").agg(
+    lines = Tables(spark, source_dir).transcript_lines
+    current = tr.current_lines(lines, tr.pinned(tr.current_deliveries(lines)))
+    prints = tr.text_fingerprints(current, ["vlog_id"])
+    groups = prints.groupBy("n_lines", "n_chars", "fp1", "fp2").agg(
         F.sort_array(F.collect_list("vlog_id")).alias("vlog_ids")
     )
     return groups.select(

@@ -180,6 +180,63 @@ def first_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def running_offset(
+    df: DataFrame, key: list[str], order: str, weight: str, chunk: int = 4096
+) -> DataFrame:
+    """Add ``offset``: the sum of ``weight`` over rows of the same ``key`` earlier in ``order``.
+
+    ``order`` must be a non-negative integer column. The prefix sum has two
+    levels: rows are grouped into chunks of ``chunk`` consecutive ``order``
+    values, chunk totals are summed in order per key, and rows are summed
+    within their chunk. No window holds more than one chunk of rows, so a key
+    with a very large share of all rows still spreads over many tasks.
+    """
+    before = Window.unboundedPreceding
+    chunked = df.withColumn("_chunk", F.floor(F.col(order) / chunk))
+    chunk_offsets = (
+        chunked.groupBy(*key, "_chunk")
+        .agg(F.sum(weight).alias("_chunk_total"))
+        .withColumn(
+            "_chunk_offset",
+            F.coalesce(
+                F.sum("_chunk_total").over(
+                    Window.partitionBy(*key).orderBy("_chunk").rowsBetween(before, -1)
+                ),
+                F.lit(0),
+            ),
+        )
+        .drop("_chunk_total")
+    )
+    in_chunk = Window.partitionBy(*key, "_chunk").orderBy(order).rowsBetween(before, -1)
+    return (
+        chunked.withColumn("_in_chunk", F.coalesce(F.sum(weight).over(in_chunk), F.lit(0)))
+        .join(chunk_offsets, [*key, "_chunk"])
+        .withColumn("offset", (F.col("_chunk_offset") + F.col("_in_chunk")).cast("long"))
+        .drop("_chunk", "_chunk_offset", "_in_chunk")
+    )
+
+
+def text_fingerprints(lines: DataFrame, key: list[str]) -> DataFrame:
+    """Per group: ``n_lines``, ``n_chars`` and two order-sensitive fingerprints of its text.
+
+    ``lines`` holds distinct ``line_no``/``line`` rows per group (already
+    stripped). The text a group would assemble (lines in ``line_no`` order,
+    joined by line feeds) is identified without assembling it: each line's
+    rank comes from :func:`running_offset`, and the fingerprints are sums of
+    two independent 64-bit hashes of ``(rank, line)``. Equal texts always get
+    equal fingerprints; different texts collide with negligible probability.
+    """
+    ranked = running_offset(lines.withColumn("_one", F.lit(1)), key, "line_no", "_one")
+    h1 = F.xxhash64(F.col("offset"), F.col("line")).cast("decimal(38,0)")
+    h2 = F.xxhash64(F.col("line"), F.col("offset"), F.lit("second")).cast("decimal(38,0)")
+    return ranked.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        (F.sum(F.char_length("line")) + F.count(F.lit(1)) - 1).cast("long").alias("n_chars"),
+        F.sum(h1).alias("fp1"),
+        F.sum(h2).alias("fp2"),
+    )
+
+
 def line_token_arrays(lines: DataFrame, tokenizer=word_tokens) -> DataFrame:
     """Add ``tokens``: the lower-case word tokens of each line."""
     return lines.withColumn("tokens", tokenizer(F.col("line")))
@@ -194,45 +251,20 @@ def positioned_tokens(lines: DataFrame, chunk_lines: int = 4096, tokenizer=word_
     """``vlog_id, pos, word`` with ``pos`` the 1-based token position in the vlog's text.
 
     Tokens never span lines, so each line is tokenised on its own and its first
-    position is the number of tokens on earlier lines. That running count is a
-    two-level prefix sum: lines are grouped into chunks of ``chunk_lines`` line
-    numbers, chunk totals are summed in order per vlog, and line offsets are
-    summed within each chunk. No window ever holds more than one chunk of
-    lines, so a vlog with millions of lines still spreads over many tasks.
-    ``tokenizer`` maps a line column to an array of tokens.
+    position is the number of tokens on earlier lines, a bounded two-level
+    prefix sum (:func:`running_offset`). ``tokenizer`` maps a line column to an
+    array of tokens.
     """
     toks = (
         line_token_arrays(lines, tokenizer)
         .withColumn("n_tok", F.size("tokens"))
         .filter(F.col("n_tok") > 0)
-        .withColumn("chunk", F.floor(F.col("line_no") / chunk_lines))
     )
-    before = Window.unboundedPreceding
-    chunk_offsets = (
-        toks.groupBy("vlog_id", "chunk")
-        .agg(F.sum("n_tok").alias("chunk_tokens"))
-        .withColumn(
-            "chunk_offset",
-            F.coalesce(
-                F.sum("chunk_tokens").over(
-                    Window.partitionBy("vlog_id").orderBy("chunk").rowsBetween(before, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-        .drop("chunk_tokens")
-    )
-    in_chunk = Window.partitionBy("vlog_id", "chunk").orderBy("line_no").rowsBetween(before, -1)
-    with_offsets = toks.withColumn(
-        "line_offset", F.coalesce(F.sum("n_tok").over(in_chunk), F.lit(0))
-    ).join(chunk_offsets, ["vlog_id", "chunk"])
+    with_offsets = running_offset(toks, ["vlog_id"], "line_no", "n_tok", chunk_lines)
     return with_offsets.select(
-        "vlog_id",
-        "chunk_offset",
-        "line_offset",
-        F.posexplode("tokens").alias("idx", "word"),
+        "vlog_id", "offset", F.posexplode("tokens").alias("idx", "word")
     ).select(
         "vlog_id",
-        (F.col("chunk_offset") + F.col("line_offset") + F.col("idx") + 1).cast("long").alias("pos"),
+        (F.col("offset") + F.col("idx") + 1).cast("long").alias("pos"),
         "word",
     )
