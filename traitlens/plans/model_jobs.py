@@ -391,7 +391,8 @@ def word_trait_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     src = TextSource.listed(t)
     counts = src.word_counts()
-    frequent = words.frequent_words(counts, t.stop_words, 370).select("word")
+    # Persisted so the size proof and the join below share one computation.
+    frequent = words.frequent_words(counts, t.stop_words, 370).select("word").persist()
     props = words.term_proportions(counts).join(bounded_broadcast(frequent), "word", "left_semi")
     vlogs = counts.select("vlog_id").distinct()
     traits = (
