@@ -21,7 +21,7 @@ from traitlens.operators import models
 from traitlens.operators.moments import Moments, masked_moments
 from traitlens.operators.quantiles import exact_quantiles
 from traitlens.plans.entity_jobs import write_feature_table
-from traitlens.session import work_dir
+from traitlens.session import stored, work_dir
 from traitlens.sources.tables import TRAITS, Tables
 
 FEATURES = feat.FEATURES
@@ -326,7 +326,7 @@ def grouped_trend_band(spark: SparkSession, source_dir: str, points: int = 80) -
     stats = _trend_stats(_feature_rows(spark, source_dir)).filter(
         "n >= 3 AND sxx > 0 AND xmax > xmin"
     )
-    stats = stats.persist()
+    stats = stored(stats, "trend-stats")
     dfs = sorted({int(r["n"]) - 2 for r in stats.select("n").distinct().collect()})
     tq = spark.createDataFrame([(d + 2, t_quantile(0.975, d)) for d in dfs], "n bigint, tq double")
     return spark.sql(
@@ -391,8 +391,8 @@ def word_trait_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     src = TextSource.listed(t)
     counts = src.word_counts()
-    # Persisted so the size proof and the join below share one computation.
-    frequent = words.frequent_words(counts, t.stop_words, 370).select("word").persist()
+    # Stored so the size proof and the join below share one computation.
+    frequent = stored(words.frequent_words(counts, t.stop_words, 370).select("word"), "frequent-words")
     props = words.term_proportions(counts).join(bounded_broadcast(frequent), "word", "left_semi")
     vlogs = counts.select("vlog_id").distinct()
     traits = (

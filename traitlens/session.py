@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings applied by build_session unless the caller overrides them.
 DEFAULT_CONF = {
@@ -78,3 +78,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's written tables, under the checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/traitlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under a fresh work folder and return it read back.
+
+    Used for small intermediate tables that several steps read: the write cuts
+    the lineage (a lost executor never recomputes the inputs), and unlike a
+    cached DataFrame it leaves nothing behind in executor memory.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

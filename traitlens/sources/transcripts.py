@@ -9,7 +9,7 @@ the one with the latest ``received_at``, the greatest ``file_path`` on ties.
 Design for scale: the expensive input is the line table. Choosing the current
 delivery needs only ``(file_path, received_at)``, so it is a column-pruned
 aggregate with map-side partial aggregation; its result has one row per vlog and
-is persisted, size-checked and broadcast, which makes selecting the current
+is stored, size-checked and broadcast, which makes selecting the current
 lines a narrow filter. De-duplicating lines then shuffles on
 ``(vlog_id, line_no)``, which spreads even a live-stream vlog holding a large
 share of all rows. Word features are computed from lines, never from assembled
@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,7 +79,7 @@ MAX_BROADCAST_VLOGS = 1_000_000
 
 @dataclass
 class PinnedTable:
-    """A persisted per-vlog table and whether its size was proven small enough to broadcast."""
+    """A stored per-vlog table and whether its size was proven small enough to broadcast."""
 
     df: DataFrame
     small: bool
@@ -95,14 +94,15 @@ class PinnedTable:
 
 
 def pin(df: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_VLOGS) -> PinnedTable:
-    """Persist a per-vlog table and prove whether it has at most ``max_broadcast_rows`` rows.
+    """Store a per-vlog table and prove whether it has at most ``max_broadcast_rows`` rows.
 
-    The table is computed once (memory and disk); the size check and every
-    later join read the persisted rows. Its lineage is a column-pruned
-    aggregate of the line table, so a lost executor only recomputes the lost
-    blocks of that aggregate.
+    The table is computed once and written under the session's checkpoint
+    folder; the size check and every later join read the stored rows, and a
+    lost executor never recomputes the aggregate over the line table.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    from traitlens.session import stored
+
+    kept = stored(df, "per-vlog")
     return PinnedTable(kept, has_at_most(kept, max_broadcast_rows))
 
 
