@@ -5,6 +5,7 @@ from __future__ import annotations
 from traitlens.functions.text import unicode_word_tokens
 from traitlens.sources import transcripts as tr
 
+# Lines made up for the test.
 LINES = [
     ("V1", 1, "I'm here. It's 3.5 e-mail"),
     ("V1", 2, "Don’t stop, café 1,000 people!"),
