@@ -390,9 +390,11 @@ def word_trait_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
 
     t = Tables(spark, source_dir)
     src = TextSource.listed(t)
-    counts = src.word_counts()
-    # Stored so the size proof and the join below share one computation.
-    frequent = stored(words.frequent_words(counts, t.stop_words, 370).select("word"), "frequent-words")
+    # The (vlog, word, n) counts feed both the frequent-word list (whose size is
+    # proven before it is broadcast) and the usage shares, so they are stored
+    # once instead of tokenising the transcripts twice.
+    counts = stored(src.word_counts(), "word-counts")
+    frequent = words.frequent_words(counts, t.stop_words, 370).select("word")
     props = words.term_proportions(counts).join(bounded_broadcast(frequent), "word", "left_semi")
     vlogs = counts.select("vlog_id").distinct()
     traits = (
