@@ -204,15 +204,10 @@ def submission_table(predictions: DataFrame) -> DataFrame:
 
 
 def write_submission(submission: DataFrame, path: str) -> str:
-    """Write one CSV file with header ``Id,Expected`` (nulls as NA) and return its folder.
+    """Write the submission as one CSV file with header ``Id,Expected`` (nulls as NA)."""
+    from traitlens.sources.files import write_csv
 
-    ``coalesce(1)`` keeps the global sort order of the range-partitioned input
-    while a single writer produces the one file the format requires.
-    """
-    submission.coalesce(1).write.mode("overwrite").option("header", True).option(
-        "nullValue", "NA"
-    ).csv(path)
-    return path
+    return write_csv(submission, path, single_file=True)
 
 
 def modelling(spark: SparkSession, source_dir: str, name: str = "model") -> TraitModelling:
