@@ -49,8 +49,11 @@ class TextSource:
     def tokens(self) -> DataFrame:
         return tr.token_rows(self.lines())
 
+    def chunked_lines(self) -> DataFrame:
+        return tr.chunked_current_lines(self.tables.transcript_lines, self.current)
+
     def positioned_tokens(self) -> DataFrame:
-        return tr.positioned_tokens(self.lines())
+        return tr.positioned_tokens(self.chunked_lines())
 
     def word_counts(self) -> DataFrame:
         return words.word_counts(self.tokens())

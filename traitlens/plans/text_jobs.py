@@ -170,7 +170,7 @@ def tokenize_unicode_word_boundaries(spark: SparkSession, source_dir: str) -> Da
     from traitlens.functions.text import unicode_word_tokens
 
     src = TextSource.listed(Tables(spark, source_dir))
-    return tr.positioned_tokens(src.lines(), tokenizer=unicode_word_tokens)
+    return tr.positioned_tokens(src.chunked_lines(), tokenizer=unicode_word_tokens)
 
 
 def word_counts(spark: SparkSession, source_dir: str) -> DataFrame:

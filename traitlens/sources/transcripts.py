@@ -131,6 +131,24 @@ def current_lines(
     )
 
 
+def chunked_current_lines(lines: DataFrame, current: DataFrame, chunk: int = 4096) -> DataFrame:
+    """Current lines (as :func:`current_lines`) partitioned by ``(vlog_id, _chunk)``.
+
+    ``_chunk`` groups ``chunk`` consecutive line numbers. One shuffle on
+    ``(vlog_id, _chunk)`` then serves copy removal, per-chunk totals and the
+    in-chunk windows of :func:`running_offset`; a vlog with many lines spreads
+    over its chunks.
+    """
+    picked = transcript_rows(lines).join(current, ["vlog_id", *DELIVERY], "left_semi")
+    return (
+        picked.select("vlog_id", "line_no", "line")
+        .withColumn("_chunk", F.floor(F.col("line_no") / chunk))
+        .repartition("vlog_id", "_chunk")
+        .distinct()
+        .withColumn("line", strip_trailing_cr(F.col("line")))
+    )
+
+
 def assemble_texts(lines: DataFrame, key: list[str]) -> DataFrame:
     """Join each group's lines in ``line_no`` order with line feeds: ``key..., text, n_lines``."""
     parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))
@@ -189,10 +207,15 @@ def running_offset(
     levels: rows are grouped into chunks of ``chunk`` consecutive ``order``
     values, chunk totals are summed in order per key, and rows are summed
     within their chunk. No window holds more than one chunk of rows, so a key
-    with a very large share of all rows still spreads over many tasks.
+    with a very large share of all rows still spreads over many tasks. A
+    ``_chunk`` column already present (see :func:`chunked_current_lines`) is
+    used as is, so an input partitioned by it needs no further shuffle.
     """
     before = Window.unboundedPreceding
-    chunked = df.withColumn("_chunk", F.floor(F.col(order) / chunk))
+    if "_chunk" in df.columns:
+        chunked = df
+    else:
+        chunked = df.withColumn("_chunk", F.floor(F.col(order) / chunk))
     chunk_offsets = (
         chunked.groupBy(*key, "_chunk")
         .agg(F.sum(weight).alias("_chunk_total"))
