@@ -28,6 +28,7 @@ CASES = [
     (model_jobs.single_feature_regressions, sql.SINGLE_FEATURE_REGRESSIONS_SQL, ["target", "feature"], 1e-8),
     (model_jobs.grouped_trend, sql.GROUPED_TREND_SQL, ["x", "y", "gender"], 1e-8),
     (model_jobs.word_trait_correlation, sql.WORD_TRAIT_CORRELATION_SQL, ["word", "target"], 1e-8),
+    (entity_jobs.feature_profile, sql.FEATURE_PROFILE_SQL, ["column"], 1e-8),
 ]
 
 

@@ -675,3 +675,17 @@ SELECT word, n_est, (row_number() OVER (ORDER BY n_est DESC, word))::INTEGER AS
 CURRENT_WORD_TOTALS_SQL = (
     "WITH " + _TOKENS + "SELECT word, sum(n)::BIGINT AS n, count(*)::BIGINT AS n_vlogs FROM wc GROUP BY word"
 )
+
+_PROFILE_COLUMNS = ["gender", *_TRAITS, *_FEATURE_NAMES[1:]]
+
+FEATURE_PROFILE_SQL = (
+    "WITH "
+    + _FEATURES
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"""SELECT '{c}' AS "column", count({c})::BIGINT AS n, (count(*) - count({c}))::BIGINT AS n_null,
+       avg({c}::DOUBLE) AS mean, CASE WHEN count({c}) >= 2 THEN stddev_samp({c}::DOUBLE) END AS stddev,
+       min({c})::DOUBLE AS min, max({c})::DOUBLE AS max FROM ft"""
+        for c in _PROFILE_COLUMNS
+    )
+)
