@@ -1,6 +1,6 @@
 """Session defaults and the shared work folder used for written tables.
 
-Jobs that persist intermediate tables (corpus, feature table, coefficients) or
+Jobs that write intermediate tables (corpus, feature table, coefficients) or
 cut lineage put them under the folder the cluster names in
 ``spark.checkpoint.dir``. That folder must be shared storage on a cluster; only a
 local-mode session without the setting gets a private temporary folder.
