@@ -58,3 +58,31 @@ def test_scores_match_numpy_pipeline(spark, request, folder):
     for t in TRAITS:
         for vlog, value in expected[t].items():
             assert abs(got.loc[vlog, t] - value) <= 1e-8 * max(1.0, abs(value)), (t, vlog)
+
+
+def test_trend_band_matches_numpy(spark, odd):
+    from traitlens.functions.distributions import t_quantile
+
+    ft = duck(odd).sql(sql.FEATURE_TABLE_SQL).df()
+    got = to_pandas(model_jobs.grouped_trend_band(spark, odd))
+    checked = 0
+    for (x, y, g), part in got.groupby(["x", "y", "gender"], dropna=False):
+        rows = ft[ft["Extr"].notna() & ft[x].notna() & ft[y].notna()]
+        rows = rows[rows["gender"].isna()] if g is None or g != g else rows[rows["gender"] == g]
+        xv, yv = rows[x].to_numpy(float), rows[y].to_numpy(float)
+        n = len(xv)
+        slope, intercept = np.polyfit(xv, yv, 1)
+        s = np.sqrt(((yv - (intercept + slope * xv)) ** 2).sum() / (n - 2))
+        sxx = ((xv - xv.mean()) ** 2).sum()
+        tq = t_quantile(0.975, n - 2)
+        part = part.sort_values("k")
+        assert list(part["k"]) == list(range(1, 81))
+        grid = xv.min() + (np.arange(80)) * (xv.max() - xv.min()) / 79
+        fit = intercept + slope * grid
+        half = tq * s * np.sqrt(1 / n + (grid - xv.mean()) ** 2 / sxx)
+        assert np.allclose(part["xv"], grid, rtol=1e-9, atol=1e-12)
+        assert np.allclose(part["fit"], fit, rtol=1e-8, atol=1e-10)
+        assert np.allclose(part["upper"] - part["fit"], half, rtol=1e-7, atol=1e-10)
+        assert np.allclose(part["fit"] - part["lower"], half, rtol=1e-7, atol=1e-10)
+        checked += 1
+    assert checked > 0
