@@ -19,6 +19,58 @@ def _corr(a: np.ndarray, b: np.ndarray):
     return float(np.corrcoef(a, b)[0, 1])
 
 
+def _numpy_fits(ft):
+    """Per trait: (vlog ids, design matrix, target values, coefficients) of the brute-force chain."""
+    filled = ft[FEATURES].astype(float).fillna(0.0)
+    train = ft["Extr"].notna().to_numpy()
+    x_train = filled[train]
+    r = {(a, b): (_corr(x_train[a].to_numpy(), x_train[b].to_numpy()) or 0.0)
+         for a in FEATURES for b in FEATURES if a != b}
+    pruned = set(_brute_prune(r, FEATURES, 0.75))
+    kept = [f for f in FEATURES if f not in pruned]
+    fits = {}
+    for t in TRAITS:
+        rows = train & ft[t].notna().to_numpy()
+        x, y = filled[rows], ft[t][rows].to_numpy(dtype=float)
+        cands = [f for f in kept if (c := _corr(x[f].to_numpy(), y)) is not None and round(abs(c), 9) >= 0.1]
+        retained = []
+        for f in cands:
+            v = x[f].to_numpy()
+            tss = ((v - v.mean()) ** 2).sum()
+            design = np.column_stack([np.ones(len(v))] + [x[k].to_numpy() for k in retained])
+            resid = v - design @ np.linalg.lstsq(design, v, rcond=None)[0]
+            if tss > 0 and (resid @ resid) > 1e-10 * tss:
+                retained.append(f)
+        design = np.column_stack([np.ones(len(y))] + [x[k].to_numpy() for k in retained])
+        beta = np.linalg.lstsq(design, y, rcond=None)[0]
+        fits[t] = (ft["vlog_id"][rows].tolist(), design, y, beta)
+    return fits
+
+
+def test_model_summary_and_residuals_match_numpy(spark, sf001):
+    ft = duck(sf001).sql(sql.FEATURE_TABLE_SQL).df()
+    fits = _numpy_fits(ft)
+    summary = to_pandas(model_jobs.trait_model_summary(spark, sf001)).set_index("target")
+    resid = to_pandas(model_jobs.model_residuals(spark, sf001)).set_index(["vlog_id", "target"])
+    for t, (ids, design, y, beta) in fits.items():
+        e = y - design @ beta
+        n, p = design.shape[0], design.shape[1] - 1
+        sse, sst = e @ e, ((y - y.mean()) ** 2).sum()
+        r2 = 1 - sse / sst
+        row = summary.loc[t]
+        assert (row["n"], row["p"]) == (n, p)
+        assert np.isclose(row["r2"], r2, rtol=1e-9)
+        assert np.isclose(row["adj_r2"], 1 - (1 - r2) * (n - 1) / (n - p - 1), rtol=1e-9)
+        assert np.isclose(row["sigma"], np.sqrt(sse / (n - p - 1)), rtol=1e-9)
+        if p > 0:
+            assert np.isclose(row["f_stat"], (r2 / p) / ((1 - r2) / (n - p - 1)), rtol=1e-8)
+        qs = np.quantile(e, [0, 0.25, 0.5, 0.75, 1])
+        got_q = [row[c] for c in ["resid_min", "resid_q1", "resid_median", "resid_q3", "resid_max"]]
+        assert np.allclose(got_q, qs, rtol=1e-8, atol=1e-10)
+        for vlog, value in zip(ids, e):
+            assert abs(resid.loc[(vlog, t), "residual"] - value) <= 1e-8
+
+
 def _numpy_predictions(ft):
     filled = ft[FEATURES].astype(float).fillna(0.0)
     train = ft["Extr"].notna().to_numpy()
