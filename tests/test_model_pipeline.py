@@ -138,3 +138,37 @@ def test_trend_band_matches_numpy(spark, odd):
         assert np.allclose(part["fit"] - part["lower"], half, rtol=1e-7, atol=1e-10)
         checked += 1
     assert checked > 0
+
+
+def test_shared_feature_set_matches_numpy(spark, sf001):
+    ft = duck(sf001).sql(sql.FEATURE_TABLE_SQL).df()
+    filled = ft[FEATURES].astype(float).fillna(0.0)
+    train = ft["Extr"].notna().to_numpy()
+    x_train = filled[train]
+    r = {(a, b): (_corr(x_train[a].to_numpy(), x_train[b].to_numpy()) or 0.0)
+         for a in FEATURES for b in FEATURES if a != b}
+    pruned = set(_brute_prune(r, FEATURES, 0.75))
+    kept = [f for f in FEATURES if f not in pruned]
+    rows = train & ft[TRAITS].notna().all(axis=1).to_numpy()
+    x = filled[rows]
+    retained = []
+    for f in kept:
+        v = x[f].to_numpy()
+        tss = ((v - v.mean()) ** 2).sum()
+        design = np.column_stack([np.ones(len(v))] + [x[k].to_numpy() for k in retained])
+        res = v - design @ np.linalg.lstsq(design, v, rcond=None)[0]
+        if tss > 0 and (res @ res) > 1e-10 * tss:
+            retained.append(f)
+    design = np.column_stack([np.ones(rows.sum())] + [x[k].to_numpy() for k in retained])
+    inv = np.linalg.inv(design.T @ design)
+    got = to_pandas(model_jobs.fit_shared_feature_set(spark, sf001)).set_index(["target", "term"])
+    for t in TRAITS:
+        y = ft[t][rows].to_numpy(float)
+        beta = np.linalg.lstsq(design, y, rcond=None)[0]
+        e = y - design @ beta
+        se = np.sqrt(np.diag(inv) * (e @ e) / (len(y) - design.shape[1]))
+        for name, b, s in zip(["(Intercept)", *retained], beta, se):
+            assert np.isclose(got.loc[(t, name), "estimate"], b, rtol=1e-7, atol=1e-9)
+            assert np.isclose(got.loc[(t, name), "std_error"], s, rtol=1e-7, atol=1e-9)
+        for name in kept:
+            assert bool(got.loc[(t, name), "dropped"]) == (name not in retained)
