@@ -49,20 +49,22 @@ def test_feature_profile_counts(spark, odd):
         assert prof[col]["n_null"] == int(ft[col].isna().sum())
 
 
-def test_approximate_statistics_within_bounds(spark, odd):
-    con = duck(odd)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_approximate_statistics_within_bounds(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    con = duck(source)
     exact = con.sql(
         "WITH " + sql._TOKENS + "SELECT vlog_id, count(*) AS d FROM wc GROUP BY vlog_id"
     ).df().set_index("vlog_id")["d"]
-    for r in text_jobs.approx_vocabulary_size(spark, odd).collect():
+    for r in text_jobs.approx_vocabulary_size(spark, source).collect():
         assert abs(r["n_distinct"] - exact[r["vlog_id"]]) <= 0.1 * exact[r["vlog_id"]]
     words = con.sql("WITH " + sql._TOKENS + "SELECT count(DISTINCT word) AS a, "
                     "count(DISTINCT word) FILTER (WHERE word NOT IN (SELECT word FROM stop)) AS b FROM wc").fetchall()[0]
-    row = text_jobs.approx_distinct_words(spark, odd).collect()[0]
+    row = text_jobs.approx_distinct_words(spark, source).collect()[0]
     assert abs(row["n_words"] - words[0]) <= 0.05 * words[0]
     assert abs(row["n_nonstop_words"] - words[1]) <= 0.05 * words[1]
     lengths = sorted(con.sql("WITH " + sql._LEXICAL + "SELECT n_tokens FROM lexf").df()["n_tokens"])
     m = len(lengths)
-    for r in text_jobs.approx_transcript_length_quantiles(spark, odd).collect():
+    for r in text_jobs.approx_transcript_length_quantiles(spark, source).collect():
         ranks = [i + 1 for i, v in enumerate(lengths) if v == r["n_tokens"]]
         assert ranks and min(abs(k - r["q"] * m) for k in ranks) <= 0.01 * m + 1
