@@ -6,7 +6,7 @@ import glob
 import os
 import tempfile
 
-from traitlens.plans.model_jobs import submission_table, write_submission
+from traitlens.plans.model_jobs import write_submission
 
 
 def test_submission_file_layout(spark):
@@ -16,7 +16,7 @@ def test_submission_file_layout(spark):
         "vlog_id string, Extr double, Agr double, Cons double, Emot double, Open double",
     )
     out = os.path.join(tempfile.mkdtemp(prefix="traitlens-sub-"), "predictions_csv")
-    write_submission(submission_table(preds), out)
+    write_submission(preds, out)
     parts = glob.glob(os.path.join(out, "*.csv"))
     assert len(parts) == 1
     with open(parts[0]) as fh:

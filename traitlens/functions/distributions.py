@@ -1,54 +1,19 @@
-"""Student t and F distribution functions for model summaries.
+"""Student t and F distributions for model summaries.
 
-Only feature-sized numbers go through these (one call per coefficient or per
-model), so plain Python is the right tool. The regularized incomplete beta
-function is evaluated by its continued fraction (modified Lentz method).
+Only feature-sized numbers go through these, one call for each coefficient or
+model, on the driver. The functions are those of Apache Commons Math, which
+Spark ships with.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark.sql import SparkSession
 
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
 
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (
-        math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    )
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+def _commons_math():
+    return SparkSession.active().sparkContext._jvm.org.apache.commons.math3
 
 
 def t_two_sided_p(t: float, df: float) -> float:
@@ -57,33 +22,21 @@ def t_two_sided_p(t: float, df: float) -> float:
         return float("nan")
     if math.isinf(t):
         return 0.0
-    return betainc(df / 2.0, 0.5, df / (df + t * t))
+    student = _commons_math().distribution.TDistribution(float(df))
+    return 2.0 * student.cumulativeProbability(-abs(float(t)))
 
 
 def t_cdf(t: float, df: float) -> float:
     """Cumulative distribution function of Student's t."""
-    tail = 0.5 * t_two_sided_p(t, df)
-    return 1.0 - tail if t >= 0 else tail
+    return _commons_math().distribution.TDistribution(float(df)).cumulativeProbability(float(t))
 
 
 def t_quantile(p: float, df: float) -> float:
-    """Quantile of Student's t (inverse CDF) by bracketing and bisection."""
+    """Quantile of Student's t, for ``p`` between 0 and 1."""
     if not 0.0 < p < 1.0:
         raise ValueError("p must lie in (0, 1)")
-    lo, hi = -1.0, 1.0
-    while t_cdf(lo, df) > p:
-        lo *= 2.0
-    while t_cdf(hi, df) < p:
-        hi *= 2.0
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if t_cdf(mid, df) < p:
-            lo = mid
-        else:
-            hi = mid
-        if hi - lo <= 1e-13 * max(1.0, abs(mid)):
-            break
-    return 0.5 * (lo + hi)
+    student = _commons_math().distribution.TDistribution(float(df))
+    return student.inverseCumulativeProbability(float(p))
 
 
 def f_upper_tail(f: float, df1: float, df2: float) -> float:
@@ -92,4 +45,6 @@ def f_upper_tail(f: float, df1: float, df2: float) -> float:
         return float("nan")
     if f <= 0.0:
         return 1.0
-    return betainc(df2 / 2.0, df1 / 2.0, df2 / (df2 + df1 * f))
+    # The upper tail itself, since 1 - P(F <= f) has no digits left for large f.
+    beta = _commons_math().special.Beta
+    return beta.regularizedBeta(df2 / (df2 + df1 * float(f)), df2 / 2.0, df1 / 2.0)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traitlens.functions.columns import lexicon_broadcast, safe_ratio, share_or_zero
+from traitlens.functions.columns import safe_ratio, share_or_zero
 from traitlens.sources.lexicons import stop_word_set
 
 # Marker words whose use is counted: the first-person and second-person pronouns.
@@ -24,52 +24,14 @@ def _usage_aggregates(markers: tuple[str, ...]) -> list[F.Column]:
     return aggs
 
 
-def marker_word_usage(counts: DataFrame, markers: tuple[str, ...] = MARKERS) -> DataFrame:
-    """``vlog_id, sum_<m>, prop_<m>...``: count and share of each exact marker word.
-
-    Absent markers give 0, never null.
-    """
-    usage = counts.groupBy("vlog_id").agg(*_usage_aggregates(markers))
-    cols = ["vlog_id"]
-    for m in markers:
-        cols += [
-            F.col(f"sum_{m}").cast("long").alias(f"sum_{m}"),
-            safe_ratio(F.col(f"sum_{m}"), F.col("n_tokens")).alias(f"prop_{m}"),
-        ]
-    return usage.select(*cols)
-
-
-def marker_word_ratio(counts: DataFrame, first: str = "i", second: str = "you") -> DataFrame:
-    """``vlog_id, prop_you_i``: share of ``first`` among ``first`` and ``second`` tokens.
-
-    The column keeps its historical name although the numerator is ``first``
-    ('i'); it is 0 when neither word occurs.
-    """
-    usage = counts.groupBy("vlog_id").agg(*_usage_aggregates((first, second)))
-    return usage.select(
-        "vlog_id",
-        share_or_zero(F.col(f"sum_{first}"), F.col(f"sum_{second}")).alias("prop_you_i"),
-    )
-
-
 def with_stop_flag(counts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``counts`` plus ``stop_n``: the row's count when the word is a stop word, else null."""
     flags = stop_word_set(stop_words).withColumn("_stop", F.lit(True))
-    return counts.join(lexicon_broadcast(flags, "stop_flags"), "word", "left").withColumn(
+    return counts.join(flags, "word", "left").withColumn(
         "stop_n", F.when(F.col("_stop"), F.col("n"))
     )
 
 
-def stop_word_share(counts: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """``vlog_id, prop_sw``: stop-word tokens over all tokens, null when there are none."""
-    return (
-        with_stop_flag(counts, stop_words)
-        .groupBy("vlog_id")
-        .agg(F.sum("n").alias("n_tokens"), F.sum("stop_n").alias("n_stop"))
-        .select("vlog_id", safe_ratio(F.col("n_stop"), F.col("n_tokens")).alias("prop_sw"))
-    )
-
-
 def lexical_features(
     counts: DataFrame, stop_words: DataFrame, markers: tuple[str, str] = ("i", "you")
 ) -> DataFrame:

@@ -83,13 +83,13 @@ def prune_correlated(
 
 
 def screen_features(
-    mom: Moments, target: str, features: list[str], min_abs: float = 0.1, digits: int = 9
+    mom: Moments, target: str, features: list[str], min_abs: float = 0.1
 ) -> list[tuple[str, float]]:
     """``(feature, r)`` for features whose ``|r|`` with ``target`` is at least ``min_abs``."""
     kept = []
     for f in features:
         r = mom.correlation(f, target)
-        if r is not None and round(abs(r), digits) >= min_abs:
+        if r is not None and abs(r) >= min_abs:
             kept.append((f, r))
     return kept
 
@@ -99,26 +99,30 @@ def retained_terms(mom: Moments, candidates: list[str], tol: float = 1e-10) -> l
 
     Walking ``candidates`` in order, a feature is dropped when its residual sum of
     squares after regression on an intercept and the retained features is at most
-    ``tol`` times its total sum of squares.
+    ``tol`` times its total sum of squares. Features are compared on a common
+    scale, so that one with very large values does not hide a dependence.
     """
     kept: list[str] = []
     for f in candidates:
-        j = mom.index(f)
-        tss = mom.comoment[j, j]
-        if kept:
-            s = [mom.index(k) for k in kept]
-            css = mom.comoment[np.ix_(s, s)]
-            csj = mom.comoment[s, j]
-            coef = np.linalg.lstsq(css, csj, rcond=None)[0]
-            rss = tss - csj @ coef
-        else:
-            rss = tss
-        if not (tss > 0) or rss <= tol * tss:
+        if mom.is_constant(f):
             continue
+        if kept:
+            scaled, _ = _unit_scale(mom, [*kept, f])
+            with_kept = scaled[:-1, -1]
+            coef = np.linalg.lstsq(scaled[:-1, :-1], with_kept, rcond=None)[0]
+            if 1.0 - with_kept @ coef <= tol:
+                continue
         kept.append(f)
     return kept
 
 
+def _unit_scale(mom: Moments, columns: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Co-moments of ``columns`` divided to a diagonal of ones, and the divisors."""
+    at = [mom.index(c) for c in columns]
+    scale = np.sqrt(np.diag(mom.comoment)[at])
+    return mom.comoment[np.ix_(at, at)] / np.outer(scale, scale), scale
+
+
 @dataclass
 class OlsFit:
     """An ordinary least-squares fit with an intercept, summarised from moments."""
@@ -192,9 +196,9 @@ def fit_ols(mom: Moments, target: str, candidates: list[str], tol: float = 1e-10
         return OlsFit(target, 0, candidates, retained, float("nan"), {}, {}, float("nan"), sst)
     if retained:
         s = [mom.index(f) for f in retained]
-        css = mom.comoment[np.ix_(s, s)]
+        scaled, scale = _unit_scale(mom, retained)
         cst = mom.comoment[s, t]
-        inv = np.linalg.inv(css)
+        inv = np.linalg.inv(scaled) / np.outer(scale, scale)
         beta = inv @ cst
         intercept = float(mom.mean[t] - mom.mean[s] @ beta)
         sse = float(sst - cst @ beta)

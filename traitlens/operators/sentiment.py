@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traitlens.functions.columns import lexicon_broadcast, safe_ratio
+from traitlens.functions.columns import safe_ratio
+from traitlens.session import stored
 from traitlens.sources.lexicons import flag_stop_words, without_stop_words
 
 
@@ -29,7 +30,7 @@ def token_polarity_counts(
         F.max(F.col("sentiment") == "positive").alias("is_pos"),
         F.max(F.col("sentiment") == "negative").alias("is_neg"),
     )
-    hits = without_stop_words(counts, stop_words).join(lexicon_broadcast(flags, "polarity_flags"), "word")
+    hits = without_stop_words(counts, stop_words).join(stored(flags, "polarity-flags"), "word")
     agg = hits.groupBy("vlog_id").agg(
         F.sum(F.when(F.col("is_pos"), F.col("n")).otherwise(0)).cast("long").alias("num_pos"),
         F.sum(F.when(F.col("is_neg"), F.col("n")).otherwise(0)).cast("long").alias("num_neg"),
@@ -46,9 +47,7 @@ def vlog_valence(counts: DataFrame, stop_words: DataFrame, scores: DataFrame) ->
     Only non-stop tokens whose word is in the score lexicon are scored;
     ``valence_mean`` is null when none is.
     """
-    lex = lexicon_broadcast(
-        scores.select("word", F.col("value").cast("long").alias("value")), "score_lexicon"
-    )
+    lex = scores.select("word", F.col("value").cast("long").alias("value"))
     scored = without_stop_words(counts, stop_words).join(lex, "word", "left")
     agg = counts.select("vlog_id").distinct().join(
         scored.groupBy("vlog_id").agg(
@@ -86,7 +85,7 @@ def lexicon_coverage(
         .agg(F.max("in_emotion").alias("in_emotion"), F.max("in_polarity").alias("in_polarity"))
     )
     flagged = flag_stop_words(counts, stop_words).join(
-        lexicon_broadcast(known, "lexicon_membership"), "word", "left"
+        stored(known, "lexicon-membership"), "word", "left"
     )
     content = F.when(~F.col("is_stop"), F.col("n")).otherwise(0)
 
@@ -115,7 +114,7 @@ def lexicon_word_usage(
         .groupBy("word")
         .agg(F.sum("e").cast("long").alias("n_emotion_rows"), F.sum("p").cast("long").alias("n_polarity_rows"))
     )
-    lex = lexicon_broadcast(rows, "lexicon_rows")
+    lex = stored(rows, "lexicon-rows")
     usage = counts.join(lex.select("word"), "word", "left_semi").groupBy("word").agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_vlogs")
     )

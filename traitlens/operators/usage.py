@@ -9,7 +9,7 @@ gives ``max(1, e) * max(1, p)`` hits per token, of which ``count_c * max(1, p)``
 carry emotion ``c`` and ``count_pos * max(1, e)`` are positive. Stop words make
 no hits.
 
-Joining tokens to that table (broadcast after a size proof) and summing the
+Joining tokens to that table (stored once, so that Spark joins by its real size) and summing the
 weights per vlog gives all counts at once. The aggregate's map-side partial
 step collapses each task's tokens to one row per vlog before the shuffle, so a
 vlog holding a large share of all tokens costs one small row per task.
@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from traitlens.functions.columns import lexicon_broadcast
+from traitlens.session import stored
 from traitlens.sources.lexicons import EMOTIONS
 
 # Per-vlog totals produced by usage_totals, besides vlog_id.
@@ -91,7 +91,7 @@ def usage_totals(tokens: DataFrame, weights: DataFrame) -> DataFrame:
     content words.
     """
     n = "n" if "n" in tokens.columns else "1"
-    w = lexicon_broadcast(weights, "word_weights")
+    w = stored(weights, "word-weights")
     emo = ",\n  ".join(
         f"CAST(sum({n} * coalesce(w.w_{e}, 0)) AS BIGINT) AS hits_{e}" for e in EMOTIONS
     )

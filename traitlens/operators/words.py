@@ -20,6 +20,11 @@ def word_counts(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy("vlog_id", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def corpus_counts(tokens: DataFrame) -> DataFrame:
+    """``word, n``: occurrences of each word over all vlogs, stop words included."""
+    return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
+
 def term_proportions(counts: DataFrame) -> DataFrame:
     """``vlog_id, word, n, prop_word_vlog``: each word's share of the vlog's tokens."""
     totals = counts.groupBy("vlog_id").agg(F.sum("n").alias("vlog_tokens"))
@@ -58,8 +63,9 @@ def frequent_words(
     """``word, n, rank``: corpus-wide non-stop words used at least ``min_count`` times.
 
     ``keep`` lists stop words that are counted anyway (for example the pronoun
-    'i'). Ranks run from 1 by count descending, ties by word, without gaps.
-    The ranking window sees only the words above the threshold.
+    'i'). Ranks run from 1 by count descending, ties by word, without gaps:
+    words are ranked among those with the same count, behind all words with
+    larger counts, so no task ranks the whole vocabulary.
     """
     totals = (
         without_stop_words(counts, stop_words, keep)
@@ -67,8 +73,18 @@ def frequent_words(
         .agg(F.sum("n").alias("n"))
         .filter(F.col("n") >= min_count)
     )
-    w = Window.orderBy(F.col("n").desc(), F.col("word").asc())
-    return totals.select("word", "n", F.row_number().over(w).cast("int").alias("rank"))
+    more_frequent = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = (
+        totals.groupBy("n")
+        .agg(F.count(F.lit(1)).alias("words"))
+        .select("n", F.coalesce(F.sum("words").over(more_frequent), F.lit(0)).alias("ahead"))
+    )
+    among_equal = Window.partitionBy("n").orderBy("word")
+    return (
+        totals.withColumn("place", F.row_number().over(among_equal))
+        .join(ahead, "n")
+        .select("word", "n", (F.col("ahead") + F.col("place")).cast("int").alias("rank"))
+    )
 
 
 def corpus_vocabulary(counts: DataFrame, stop_words: DataFrame) -> DataFrame:

@@ -25,16 +25,16 @@ class TextSource:
     current: DataFrame
 
     @classmethod
-    def listed(cls, tables: Tables, current: tr.PinnedTable | None = None) -> "TextSource":
+    def listed(cls, tables: Tables, current: DataFrame | None = None) -> "TextSource":
         """Current deliveries restricted to vlogs of the entity list, pinned.
 
         ``current`` may pass an already pinned table of all current deliveries
         (as written with the corpus), which is then restricted without
-        recomputing or recounting it.
+        recomputing it.
         """
         listed = ent.listed_vlogs(tables.vlog_gender)
         if current is not None:
-            return cls(tables, current.restricted(listed).joinable())
+            return cls(tables, current.join(listed, "vlog_id", "left_semi"))
         chosen = tr.current_deliveries(tables.transcript_lines).join(listed, "vlog_id", "left_semi")
         return cls(tables, tr.pinned(chosen))
 

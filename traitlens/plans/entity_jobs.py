@@ -32,7 +32,7 @@ def split_by_label(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def build_feature_table(tables: Tables, current: tr.PinnedTable | None = None) -> DataFrame:
+def build_feature_table(tables: Tables, current: DataFrame | None = None) -> DataFrame:
     """The feature table as a lazy DataFrame (one token aggregate feeds every text feature).
 
     ``current`` optionally passes the pinned current-delivery table of all vlogs.
@@ -41,7 +41,7 @@ def build_feature_table(tables: Tables, current: tr.PinnedTable | None = None) -
     return feat.feature_table(entities(tables), usage.feature_columns(src.totals()))
 
 
-def write_feature_table(tables: Tables, path: str, current: tr.PinnedTable | None = None) -> DataFrame:
+def write_feature_table(tables: Tables, path: str, current: DataFrame | None = None) -> DataFrame:
     """Write the feature table (overwriting) sorted by ``vlog_id`` and return it read back."""
     table = build_feature_table(tables, current)
     table.sortWithinPartitions("vlog_id").write.mode("overwrite").parquet(path)

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traitlens.functions.columns import bounded_broadcast, linear_sql
+from traitlens.functions.columns import linear_sql
 from traitlens.functions.distributions import t_quantile
 from traitlens.operators import features as feat
 from traitlens.operators import models
@@ -196,18 +196,26 @@ class TraitModelling:
 
 
 def submission_table(predictions: DataFrame) -> DataFrame:
-    """``Id, Expected`` rows sorted by vlog id then trait (binary order)."""
-    long = predictions.unpivot("vlog_id", TRAITS, "trait", "Expected")
-    return long.orderBy("vlog_id", "trait").select(
+    """``Id, Expected``: one row per vlog and trait."""
+    return _submission_rows(predictions.unpivot("vlog_id", TRAITS, "trait", "Expected"))
+
+
+def _submission_rows(long: DataFrame) -> DataFrame:
+    return long.select(
         F.concat_ws("_", "vlog_id", "trait").alias("Id"), F.col("Expected").cast("double")
     )
 
 
-def write_submission(submission: DataFrame, path: str) -> str:
-    """Write the submission as one CSV file with header ``Id,Expected`` (nulls as NA)."""
+def write_submission(predictions: DataFrame, path: str) -> str:
+    """Write ``predictions`` as one CSV file with header ``Id,Expected`` (nulls as NA).
+
+    Rows are sorted by vlog id then trait (binary order), within the one
+    partition that becomes the file.
+    """
     from traitlens.sources.files import write_csv
 
-    return write_csv(submission, path, single_file=True)
+    long = predictions.unpivot("vlog_id", TRAITS, "trait", "Expected")
+    return write_csv(_submission_rows(long.repartition(1).sortWithinPartitions("vlog_id", "trait")), path)
 
 
 def modelling(spark: SparkSession, source_dir: str, name: str = "model") -> TraitModelling:
@@ -269,18 +277,17 @@ def score_unlabelled_vlogs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def prediction_submission(spark: SparkSession, source_dir: str) -> DataFrame:
     """Long-format predictions, also written as one CSV file."""
-    sub = submission_table(modelling(spark, source_dir).predictions())
-    write_submission(sub, work_dir(spark, "predictions"))
-    return sub
+    predictions = modelling(spark, source_dir).predictions()
+    write_submission(predictions, work_dir(spark, "predictions"))
+    return submission_table(predictions)
 
 
 # ---------------------------------------------------------------- descriptive models
 
 
 def _feature_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    from traitlens.plans.entity_jobs import build_feature_table
-
-    return build_feature_table(Tables(spark, source_dir))
+    """The feature table, written once since every trend pair reads it."""
+    return write_feature_table(Tables(spark, source_dir), work_dir(spark, "trend-features"))
 
 
 def _trend_stats(ft: DataFrame) -> DataFrame:
@@ -385,12 +392,13 @@ def word_trait_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
 
     t = Tables(spark, source_dir)
     src = TextSource.listed(t)
-    # The (vlog, word, n) counts feed both the frequent-word list (whose size is
-    # proven before it is broadcast) and the usage shares, so they are stored
-    # once instead of tokenising the transcripts twice.
+    # The (vlog, word, n) counts feed both the frequent-word list and the usage
+    # shares, so they are stored once instead of tokenising the transcripts twice.
     counts = stored(src.word_counts(), "word-counts")
-    frequent = words.frequent_words(counts, t.stop_words, 370).select("word")
-    props = words.term_proportions(counts).join(bounded_broadcast(frequent), "word", "left_semi")
+    frequent = stored(
+        words.frequent_words(counts, t.stop_words, 370).select("word"), "frequent-words"
+    )
+    props = words.term_proportions(counts).join(frequent, "word", "left_semi")
     vlogs = counts.select("vlog_id").distinct()
     traits = (
         entities(t)
@@ -400,7 +408,10 @@ def word_trait_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
         .filter(F.col("y").isNotNull())
     )
     per_target = traits.groupBy("target").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("y").alias("my"), F.var_samp("y").alias("vy")
+        F.count(F.lit(1)).alias("n"),
+        F.avg("y").alias("my"),
+        F.var_samp("y").alias("vy"),
+        (F.max("y") > F.min("y")).alias("y_varies"),
     )
     # per_target has one row per trait (five at most), so broadcasting it is bounded.
     centered = traits.join(F.broadcast(per_target), "target").select(
@@ -410,6 +421,8 @@ def word_trait_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum("prop_word_vlog").alias("sx"),
         F.sum(F.col("prop_word_vlog") * F.col("prop_word_vlog")).alias("sxx"),
         F.sum(F.col("prop_word_vlog") * F.col("yc")).alias("sxy"),
+        F.count(F.lit(1)).alias("users"),
+        (F.max("prop_word_vlog") > F.min("prop_word_vlog")).alias("users_vary"),
     )
     grid = frequent.select("word", F.explode(F.array(*[F.lit(x) for x in TRAITS])).alias("target"))
     pairs = grid.join(F.broadcast(per_target), "target")
@@ -418,7 +431,10 @@ def word_trait_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     vx = (F.col("sxx") - F.col("sx") * F.col("sx") / n) / (n - 1)
     cov = F.col("sxy") / (n - 1)
     r = F.try_divide(cov, F.sqrt(vx * F.col("vy")))
-    ok = (n >= 2) & (vx > 0) & (F.col("vy") > 0)
+    # Sums of squares leave a rounding rest for equal shares, so ranges decide:
+    # shares vary among the vlogs that use the word, or some vlog does not use it.
+    x_varies = F.col("users_vary") | (F.col("users") < n)
+    ok = (n >= 2) & F.coalesce(x_varies, F.lit(False)) & F.col("y_varies")
     return full.select(
         "word", "target", n.cast("long").alias("n"), F.when(ok, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))).alias("r")
     )
@@ -447,6 +463,6 @@ def personality_prediction_end_to_end(
     run.prune_table().write.mode("overwrite").parquet(f"{base}/pruned_features")
     run.coefficient_table().write.mode("overwrite").parquet(f"{base}/coefficients")
     run.summary_table().write.mode("overwrite").parquet(f"{base}/fit_summaries")
-    submission = submission_table(run.predictions())
-    write_submission(submission, f"{base}/predictions_csv")
-    return submission
+    predictions = run.predictions()
+    write_submission(predictions, f"{base}/predictions_csv")
+    return submission_table(predictions)

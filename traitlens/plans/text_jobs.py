@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from traitlens.operators import lexical, sentiment, usage, words
 from traitlens.plans.corpus import TextSource, lexical_features
-from traitlens.session import work_dir
+from traitlens.session import stored, work_dir
 from traitlens.sources import entities as ent
 from traitlens.sources import lexicons
 from traitlens.sources import transcripts as tr
@@ -25,7 +25,7 @@ from traitlens.sources.tables import Tables
 
 def write_corpus(
     tables: Tables, corpus_path: str, quarantine_path: str
-) -> tuple[DataFrame, tr.PinnedTable]:
+) -> tuple[DataFrame, DataFrame]:
     """Write the corpus table (one current text per vlog) and the quarantined rows.
 
     Both writes overwrite, so a rerun replaces the tables instead of appending
@@ -34,8 +34,8 @@ def write_corpus(
     current-delivery table, which later steps reuse.
     """
     lines = tables.transcript_lines
-    current = tr.pin(tr.current_deliveries(lines))
-    corpus = tr.corpus_table(lines, current.joinable())
+    current = tr.pinned(tr.current_deliveries(lines))
+    corpus = tr.corpus_table(lines, current)
     corpus.sortWithinPartitions("vlog_id").write.mode("overwrite").parquet(corpus_path)
     tr.non_transcript_rows(lines).write.mode("overwrite").parquet(quarantine_path)
     return lines.sparkSession.read.parquet(corpus_path), current
@@ -119,7 +119,7 @@ def orphan_transcripts(spark: SparkSession, source_dir: str) -> DataFrame:
 def vlogs_without_transcript(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listed vlogs with no transcript, and whether each has an extraversion score."""
     t = Tables(spark, source_dir)
-    have_text = tr.transcript_rows(t.transcript_lines.select("file_path")).select("vlog_id")
+    have_text = tr.transcript_rows(t.transcript_lines.select("file_path")).select("vlog_id").distinct()
     labelled = (
         t.impression_scores.filter(F.col("Extr").isNotNull())
         .select("vlog_id")
@@ -191,13 +191,15 @@ def term_proportions(spark: SparkSession, source_dir: str) -> DataFrame:
 def frequent_words(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ranked corpus counts of non-stop words used at least 370 times."""
     src = TextSource.listed(Tables(spark, source_dir))
-    return words.frequent_words(src.word_counts(), src.tables.stop_words, 370)
+    return words.frequent_words(words.corpus_counts(src.tokens()), src.tables.stop_words, 370)
 
 
 def frequent_words_keep_i(spark: SparkSession, source_dir: str) -> DataFrame:
     """As :func:`frequent_words`, counting the pronoun 'i' as a content word."""
     src = TextSource.listed(Tables(spark, source_dir))
-    return words.frequent_words(src.word_counts(), src.tables.stop_words, 370, keep=("i",))
+    return words.frequent_words(
+        words.corpus_counts(src.tokens()), src.tables.stop_words, 370, keep=("i",)
+    )
 
 
 def corpus_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -225,8 +227,9 @@ def marker_word_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lexical_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row of word-usage features per listed vlog with tokens."""
-    return lexical_features(TextSource.listed(Tables(spark, source_dir)))
+    """One row of word-usage features per listed vlog with tokens, written and read back."""
+    features = lexical_features(TextSource.listed(Tables(spark, source_dir)))
+    return stored(features.repartition("vlog_id").sortWithinPartitions("vlog_id"), "lexical-features")
 
 
 # ---------------------------------------------------------------- sentiment
@@ -251,7 +254,11 @@ def emotion_shares(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sentiment_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return usage.sentiment_features(TextSource.listed(Tables(spark, source_dir)).totals())
+    """Emotion and polarity features per listed vlog with any hit, written and read back."""
+    features = usage.sentiment_features(TextSource.listed(Tables(spark, source_dir)).totals())
+    return stored(
+        features.repartition("vlog_id").sortWithinPartitions("vlog_id"), "sentiment-features"
+    )
 
 
 def polarity_token_weighted(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -314,7 +321,7 @@ def approx_distinct_words(spark: SparkSession, source_dir: str, rsd: float = 0.0
 def approx_top_words(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 100 most frequent non-stop words with their counts, ranked."""
     src = TextSource.listed(Tables(spark, source_dir))
-    return words.top_corpus_words(src.word_counts(), src.tables.stop_words, 100)
+    return words.top_corpus_words(words.corpus_counts(src.tokens()), src.tables.stop_words, 100)
 
 
 # Quantile levels reported for transcript length.

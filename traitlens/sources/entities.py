@@ -11,11 +11,6 @@ from traitlens.sources.tables import MEASUREMENTS, TRAITS
 GENDER_ZERO_VALUE = "Male"
 
 
-def recode_gender(raw: F.Column, zero_value: str = GENDER_ZERO_VALUE) -> F.Column:
-    """0 when the raw value is exactly ``zero_value``, null when null, else 1."""
-    return F.when(raw.isNull(), F.lit(None)).when(raw == zero_value, 0).otherwise(1).cast("int")
-
-
 def listed_vlogs(vlog_gender: DataFrame) -> DataFrame:
     """Distinct vlog ids of the entity list (rows equal in ``vlog_id`` are copies)."""
     return vlog_gender.select("vlog_id").distinct()
@@ -28,22 +23,29 @@ def vlog_entities(
 
     Scores and measurements are attached by left joins on ``vlog_id``; rows of
     vlogs that are not listed drop out, missing rows give nulls, NaN
-    measurements become null. Rows equal in ``vlog_id`` are whole copies, so a
-    keys-only ``DISTINCT`` (hash aggregation) reduces each input to one row per
-    vlog; the joins then shuffle once on ``vlog_id``.
+    measurements become null. Rows equal in ``vlog_id`` are whole copies, so any
+    of them stands for its vlog. Grouping by ``vlog_id`` also tells Spark that a
+    join adds no rows: it leaves out tables of which no column is used.
     """
+
+    def any_of(columns: list[str]) -> str:
+        return ", ".join(f"any_value(`{c}`) AS `{c}`" for c in columns)
+
     traits = ", ".join(f"s.`{t}`" for t in TRAITS)
     measures = ", ".join(
         f"CASE WHEN isnan(a.`{m}`) THEN NULL ELSE a.`{m}` END AS `{m}`" for m in MEASUREMENTS
     )
+    # Numbers are aggregated by hashing; strings would have to be sorted.
+    recoded = (
+        f"CAST(CASE WHEN gender IS NULL THEN NULL WHEN gender = '{GENDER_ZERO_VALUE}' "
+        "THEN 0 ELSE 1 END AS INT)"
+    )
     sql = f"""
-SELECT g.vlog_id,
-  CAST(CASE WHEN g.gender IS NULL THEN NULL WHEN g.gender = '{GENDER_ZERO_VALUE}' THEN 0 ELSE 1 END AS INT) AS gender,
+SELECT g.vlog_id, g.gender,
   {traits}, {measures}
-FROM (SELECT DISTINCT vlog_id, gender FROM {{g}}) g
-LEFT JOIN (SELECT DISTINCT vlog_id, {", ".join(f"`{t}`" for t in TRAITS)} FROM {{s}}) s
-  ON g.vlog_id = s.vlog_id
-LEFT JOIN (SELECT DISTINCT vlog_id, {", ".join(f"`{m}`" for m in MEASUREMENTS)} FROM {{a}}) a
+FROM (SELECT vlog_id, any_value({recoded}) AS gender FROM {{g}} GROUP BY vlog_id) g
+LEFT JOIN (SELECT vlog_id, {any_of(TRAITS)} FROM {{s}} GROUP BY vlog_id) s ON g.vlog_id = s.vlog_id
+LEFT JOIN (SELECT vlog_id, {any_of(MEASUREMENTS)} FROM {{a}} GROUP BY vlog_id) a
   ON g.vlog_id = a.vlog_id"""
     spark = vlog_gender.sparkSession
     return spark.sql(sql, g=vlog_gender, s=impression_scores, a=av_features)

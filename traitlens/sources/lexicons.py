@@ -1,9 +1,8 @@
 """Word lexicons: stop words, emotion categories, polarity and valence scores.
 
-Lexicons are small, fixed-size word tables supplied by the caller. Every join
-against them goes through :func:`lexicon_broadcast`, which proves the size
-before hinting a broadcast, so a caller who passes a very large lexicon gets a
-shuffle join instead of an executor running out of memory.
+Lexicons are usually small word tables supplied by the caller. No join hints a
+broadcast: Spark takes one if the table's size allows it, and a shuffle join for
+a very large lexicon.
 """
 
 from __future__ import annotations
@@ -11,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traitlens.functions.columns import lexicon_broadcast
-
 # The ten emotion categories of the emotion lexicon, alphabetically.
 EMOTIONS = [
     "anger",
@@ -42,16 +39,14 @@ def stop_word_set(stop_words: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 def without_stop_words(
     df: DataFrame, stop_words: DataFrame, keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Rows of ``df`` whose ``word`` is not a stop word (broadcast anti join)."""
-    return df.join(
-        lexicon_broadcast(stop_word_set(stop_words, keep), f"stop_words-{sorted(keep)}"), "word", "left_anti"
-    )
+    """Rows of ``df`` whose ``word`` is not a stop word."""
+    return df.join(stop_word_set(stop_words, keep), "word", "left_anti")
 
 
 def flag_stop_words(df: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Add boolean ``is_stop`` to a table with a ``word`` column."""
     flags = stop_word_set(stop_words).withColumn("is_stop", F.lit(True))
-    return df.join(lexicon_broadcast(flags, "stop_flags"), "word", "left").withColumn(
+    return df.join(flags, "word", "left").withColumn(
         "is_stop", F.coalesce(F.col("is_stop"), F.lit(False))
     )
 

@@ -9,8 +9,8 @@ the one with the latest ``received_at``, the greatest ``file_path`` on ties.
 Design for scale: the expensive input is the line table. Choosing the current
 delivery needs only ``(file_path, received_at)``, so it is a column-pruned
 aggregate with map-side partial aggregation; its result has one row per vlog and
-is stored, size-checked and broadcast, which makes selecting the current
-lines a narrow filter. De-duplicating lines then shuffles on
+is stored, so that Spark can broadcast it while it is small and selecting the
+current lines is a narrow filter. De-duplicating lines then shuffles on
 ``(vlog_id, line_no)``, which spreads even a live-stream vlog holding a large
 share of all rows. Word features are computed from lines, never from assembled
 texts; only the corpus table itself joins a vlog's lines into one value.
@@ -18,21 +18,22 @@ texts; only the corpus table itself joins a vlog's lines into one value.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from traitlens.functions.columns import has_at_most
 from traitlens.functions.text import (
     is_transcript_path,
     strip_trailing_cr,
     vlog_id_from_path,
     word_tokens,
 )
+from traitlens.session import stored
 
 DELIVERY = ["file_path", "received_at"]
 
+# Consecutive line numbers that are joined to one piece of a text at first.
+ASSEMBLY_LINES = 4096
+
 
 def with_vlog_id(lines: DataFrame) -> DataFrame:
     """Add ``vlog_id`` (null for files that are not transcripts)."""
@@ -49,15 +50,6 @@ def non_transcript_rows(lines: DataFrame) -> DataFrame:
     return lines.filter(~is_transcript_path(F.col("file_path")))
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(file_path, received_at, line_no)``.
-
-    Rows equal in those columns are whole copies, so a keys-only ``distinct``
-    (hash aggregation, partial on the map side) removes them without sorting.
-    """
-    return lines.distinct()
-
-
 def current_deliveries(lines: DataFrame) -> DataFrame:
     """``(vlog_id, file_path, received_at)`` of each transcript vlog's current delivery.
 
@@ -74,41 +66,13 @@ def current_deliveries(lines: DataFrame) -> DataFrame:
     )
 
 
-MAX_BROADCAST_VLOGS = 1_000_000
-
-
-@dataclass
-class PinnedTable:
-    """A stored per-vlog table and whether its size was proven small enough to broadcast."""
-
-    df: DataFrame
-    small: bool
-
-    def joinable(self) -> DataFrame:
-        """The table, hinted for broadcast only when proven small."""
-        return F.broadcast(self.df) if self.small else self.df
+def pinned(df: DataFrame) -> DataFrame:
+    """Store a per-vlog table, so that later joins read its rows and know its size.
 
-    def restricted(self, vlogs: DataFrame) -> "PinnedTable":
-        """Rows for the given vlogs only; a subset of a small table is small, so no new count."""
-        return PinnedTable(self.df.join(vlogs, "vlog_id", "left_semi"), self.small)
-
-
-def pin(df: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_VLOGS) -> PinnedTable:
-    """Store a per-vlog table and prove whether it has at most ``max_broadcast_rows`` rows.
-
-    The table is computed once and written under the session's checkpoint
-    folder; the size check and every later join read the stored rows, and a
-    lost executor never recomputes the aggregate over the line table.
+    It is computed once and written under the session's checkpoint folder; a lost
+    executor never recomputes the aggregate over the line table.
     """
-    from traitlens.session import stored
-
-    kept = stored(df, "per-vlog")
-    return PinnedTable(kept, has_at_most(kept, max_broadcast_rows))
-
-
-def pinned(df: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_VLOGS) -> DataFrame:
-    """:func:`pin` and return the joinable table."""
-    return pin(df, max_broadcast_rows).joinable()
+    return stored(df, "per-vlog")
 
 
 def current_lines(
@@ -142,7 +106,7 @@ def chunked_current_lines(lines: DataFrame, current: DataFrame, chunk: int = 409
     picked = transcript_rows(lines).join(current, ["vlog_id", *DELIVERY], "left_semi")
     return (
         picked.select("vlog_id", "line_no", "line")
-        .withColumn("_chunk", F.floor(F.col("line_no") / chunk))
+        .withColumn("_chunk", F.coalesce(F.floor(F.col("line_no") / chunk), F.lit(0)))
         .repartition("vlog_id", "_chunk")
         .distinct()
         .withColumn("line", strip_trailing_cr(F.col("line")))
@@ -150,11 +114,21 @@ def chunked_current_lines(lines: DataFrame, current: DataFrame, chunk: int = 409
 
 
 def assemble_texts(lines: DataFrame, key: list[str]) -> DataFrame:
-    """Join each group's lines in ``line_no`` order with line feeds: ``key..., text, n_lines``."""
+    """Join each group's lines in ``line_no`` order with line feeds: ``key..., text, n_lines``.
+
+    Lines are joined per stretch of ``ASSEMBLY_LINES`` line numbers first, so that
+    a long text comes together from a few stretches instead of all its lines.
+    """
+    stretch = F.coalesce(F.floor(F.col("line_no") / ASSEMBLY_LINES), F.lit(0))
     parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    return lines.groupBy(*key).agg(
-        F.array_join(parts.getField("line"), "\n").alias("text"),
-        F.count("line_no").alias("n_lines"),
+    stretches = lines.groupBy(*key, stretch.alias("_stretch")).agg(
+        F.array_join(parts.getField("line"), "\n").alias("_text"),
+        F.count("line_no").alias("_lines"),
+    )
+    joined = F.sort_array(F.collect_list(F.struct("_stretch", "_text")))
+    return stretches.groupBy(*key).agg(
+        F.array_join(joined.getField("_text"), "\n").alias("text"),
+        F.sum("_lines").alias("n_lines"),
     )
 
 
