@@ -5,9 +5,9 @@ solved by a grouping genetic algorithm: a solution is a set of bins, and
 crossover carries whole well-filled bins from one parent into the other, drops
 the bins that now hold an item twice and places the displaced items by best
 fit. Blocks of items evolve apart from each other, each on several islands that
-pass their best solution to a neighbour between epochs. Bins that stay
-incomplete go on to a later level, where fewer blocks share them, so that no
-task ever holds more than a block and little is lost at block borders.
+pass their best solution to a neighbour between epochs. The emptiest bins of each
+block go on to a later level, where fewer blocks share them, so that no task ever
+holds more than a block and little is lost at block borders.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ ISLANDS = 3
 EPOCHS = 2
 POPULATION = 6
 GENERATIONS = 12
+# One in so many bins of a block may go on to the next level.
+LOOSE_SHARE = 8
 
 Bins = list[list[int]]
 
@@ -189,7 +191,10 @@ def _pack_level(
     population: int,
     generations: int,
 ) -> DataFrame:
-    """Pack (item, size) rows in ``blocks`` groups; adds block, bin, place and filled."""
+    """Pack (item, size) rows in ``blocks`` groups.
+
+    Adds bin, place and whether the bin is ``loose``, one of its block's emptiest.
+    """
 
     def evolved(row: dict, elites: list[bytes], epoch: int) -> dict:
         sizes = np.frombuffer(row["sizes"], np.int32).tolist()
@@ -249,20 +254,23 @@ def _pack_level(
                 item, size, label = item[order], size[order], label[order]
                 before = np.cumsum(size) - size
                 first = np.searchsorted(label, label)
-                filled = np.bincount(label, size).astype(np.int64)
+                filled = np.bincount(label, size)
+                emptiest = np.argsort(filled, kind="stable")[: max(1, len(filled) // LOOSE_SHARE)]
+                loose = np.zeros(len(filled), bool)
+                loose[emptiest] = filled[emptiest] < capacity
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(item),
                         pa.array(size),
                         pa.array((row["block"] << 32) + label),
                         pa.array(before - before[first]),
-                        pa.array(filled[label]),
+                        pa.array(loose[label]),
                     ],
-                    names=["item", "size", "bin", "place", "filled"],
+                    names=["item", "size", "bin", "place", "loose"],
                 )
 
     return stored(
-        winners.mapInArrow(placed, "item long, size long, bin long, place long, filled long"),
+        winners.mapInArrow(placed, "item long, size long, bin long, place long, loose boolean"),
         "packing-bins",
     )
 
@@ -295,20 +303,18 @@ def pack_pieces(
         bins = _pack_level(
             open_items, blocks, level, capacity, islands, epochs, population, generations
         )
-        last = blocks == 1
+        left = 0 if blocks == 1 else bins.filter("loose").count()
+        if 2 * left > count:  # too few bins in a block to gain from sharing them
+            left = 0
         packed.append(
-            (bins if last else bins.filter(F.col("filled") == capacity)).select(
+            (bins.filter("not loose") if left else bins).select(
                 F.col("item").alias("_item"),
                 (F.col("bin") * 64 + level).alias("sequence_id"),
                 F.col("place").alias("offset"),
             )
         )
-        if last:
-            break
-        open_items = bins.filter(F.col("filled") < capacity).select(
-            "item", F.col("size").cast("int").alias("size")
-        )
-        count, level = open_items.count(), level + 1
+        open_items = bins.filter("loose").select("item", F.col("size").cast("int").alias("size"))
+        count, level = left, level + 1
     whole = pieces.filter(F.col("length") == capacity).withColumns(
         {"sequence_id": -1 - F.col("_item"), "offset": F.lit(0).cast("long")}
     )

@@ -88,23 +88,23 @@ _STRETCH = 256
 def _candidates(kind: str) -> tuple[str, str, str]:
     """SQL for the steps that turn a text into candidate spans of one kind."""
     pattern = f"r'{PATTERNS[kind]}'"
-    need = f"contains(text, '{NEEDS[kind]}')" if kind in NEEDS else "true"
-    found = f"""if({need}, named_struct('values', regexp_extract_all(text, {pattern}, 0),
-        'gaps', split(text, {pattern}, -1)), null)"""
-    sizes = f"""transform({kind}.values, (v, i) ->
-        length({kind}.gaps[i]) + if(i = 0, 0, length({kind}.values[i - 1])))"""
-    stretches = f"""transform(sequence(0, size({kind}_sizes) div {_STRETCH}), j ->
-        aggregate(slice({kind}_sizes, j * {_STRETCH} + 1, {_STRETCH}), 0, (a, b) -> a + b))"""
+    need = f"contains(_text, '{NEEDS[kind]}')" if kind in NEEDS else "true"
+    found = f"""if({need}, named_struct('values', regexp_extract_all(_text, {pattern}, 0),
+        'gaps', split(_text, {pattern}, -1)), null)"""
+    sizes = f"""transform(_{kind}.values, (v, i) ->
+        length(_{kind}.gaps[i]) + if(i = 0, 0, length(_{kind}.values[i - 1])))"""
+    stretches = f"""transform(sequence(0, size(_{kind}_sizes) div {_STRETCH}), j ->
+        aggregate(slice(_{kind}_sizes, j * {_STRETCH} + 1, {_STRETCH}), 0, (a, b) -> a + b))"""
     return found, sizes, stretches
 
 
 def _spans(kind: str) -> str:
-    start = f"""aggregate(slice({kind}_stretches, 1, i div {_STRETCH}), 0, (a, b) -> a + b)
-        + aggregate(slice({kind}_sizes, (i div {_STRETCH}) * {_STRETCH} + 1, i % {_STRETCH} + 1),
+    start = f"""aggregate(slice(_{kind}_stretches, 1, i div {_STRETCH}), 0, (a, b) -> a + b)
+        + aggregate(slice(_{kind}_sizes, (i div {_STRETCH}) * {_STRETCH} + 1, i % {_STRETCH} + 1),
             0, (a, b) -> a + b)"""
-    return f"""coalesce(transform({kind}.values, (v, i) -> named_struct(
+    return f"""coalesce(transform(_{kind}.values, (v, i) -> named_struct(
         'kind', '{kind}', 'start', {start}, 'value', v,
-        'before', lower(right({kind}.gaps[i], {CONTEXT_CHARS})), 'valid', {_valid(kind, 'v')})),
+        'before', lower(right(_{kind}.gaps[i], {CONTEXT_CHARS})), 'valid', {_valid(kind, 'v')})),
         array())"""
 
 
@@ -114,17 +114,25 @@ def propose_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     Starts count code points. ``valid`` says whether the format rules of the kind
     hold. A null text has no spans.
     """
+    docs = docs.drop("proposed")
+    names = [f"`{name}`" for name in docs.columns]
     steps = {kind: _candidates(kind) for kind in KINDS}
-    names = docs.columns
     found = docs.withColumn("_text", F.coalesce(text, F.lit("")))
-    found = found.selectExpr(
-        *[f"`{name}`" for name in names],
-        *[f"{step[0].replace('(text', '(_text')} as {kind}" for kind, step in steps.items()],
-    )
-    found = found.selectExpr("*", *[f"{step[1]} as {kind}_sizes" for kind, step in steps.items()])
-    found = found.selectExpr("*", *[f"{step[2]} as {kind}_stretches" for kind, step in steps.items()])
-    proposed = f"concat({', '.join(map(_spans, KINDS))}) as proposed"
-    return found.selectExpr(*[f"`{name}`" for name in names], proposed)
+    found = _settled(found, {f"_{kind}": step[0] for kind, step in steps.items()}).drop("_text")
+    found = _settled(found, {f"_{kind}_sizes": step[1] for kind, step in steps.items()})
+    found = _settled(found, {f"_{kind}_stretches": step[2] for kind, step in steps.items()})
+    found = _settled(found, {"proposed": f"concat({', '.join(map(_spans, KINDS))})"})
+    return found.selectExpr(*names, "proposed")
+
+
+def _settled(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add columns that are computed once per row, however often later steps use them.
+
+    Plain projections may be merged, which would search the text again for every
+    span; a generated row is not.
+    """
+    fields = ", ".join(f"'{name}', {sql}" for name, sql in columns.items())
+    return df.selectExpr("*", f"inline(array(named_struct({fields})))")
 
 
 def _votes(span: str) -> dict[str, str]:

@@ -197,25 +197,25 @@ def encode_texts(
     ordinary = docs.filter(~unsplit).mapInArrow(
         append(lambda bpe, _, texts: [bpe.encode(x) for x in texts]), schema
     )
-    runs = stored(docs.filter(unsplit).withColumn("_row", F.monotonically_increasing_id()), "runs")
+    runs = stored(docs.filter(unsplit).withColumn("_unsplit", F.monotonically_increasing_id()), "runs")
     if runs.isEmpty():
         return ordinary
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _loaded(vocabulary.value)
         for batch, texts in text_slices(batches, text):
-            for row, value in zip(batch.column("_row").to_pylist(), texts):
+            for row, value in zip(batch.column("_unsplit").to_pylist(), texts):
                 found = list(bpe.fragments(value, leaf_chars))
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "_row": [row] * len(found),
+                        "_unsplit": [row] * len(found),
                         "run": [x[0] for x in found],
                         "leaf": [x[1] for x in found],
                         "part": [x[2] for x in found],
                     },
                     pa.schema(
                         {
-                            "_row": pa.int64(),
+                            "_unsplit": pa.int64(),
                             "run": pa.int64(),
                             "leaf": pa.int64(),
                             "part": pa.string(),
@@ -227,7 +227,7 @@ def encode_texts(
         bpe = _loaded(vocabulary.value)
         for batch, parts in text_slices(batches, "part"):
             ids = pa.array([_packed(bpe.encode(x)) for x in parts], pa.binary())
-            yield with_arrays(batch.select(["_row", "run", "leaf"]), ids=ids)
+            yield with_arrays(batch.select(["_unsplit", "run", "leaf"]), ids=ids)
 
     def join_leaves(group: pa.Table) -> pa.Table:
         bpe = _loaded(vocabulary.value)
@@ -237,21 +237,21 @@ def encode_texts(
         ).to_pylist():
             by_run.setdefault(part["run"], []).append(_unpacked(part["ids"]))
         whole = [token for leaves in by_run.values() for token in bpe.join_all(leaves)]
-        columns = {"_row": [group.column("_row")[0].as_py()], "token_ids": [_packed(whole)]}
-        types = {"_row": pa.int64(), "token_ids": pa.binary()}
+        columns = {"_unsplit": [group.column("_unsplit")[0].as_py()], "token_ids": [_packed(whole)]}
+        types = {"_unsplit": pa.int64(), "token_ids": pa.binary()}
         if decode:
             columns["decoded"], types["decoded"] = [bpe.decode(whole)], pa.string()
         return pa.Table.from_pydict(columns, pa.schema(types))
 
     joined = (
-        runs.select("_row", text)
-        .mapInArrow(cut, "_row long, run long, leaf long, part string")
-        .repartition("_row", "run", "leaf")
-        .mapInArrow(encode_leaves, "_row long, run long, leaf long, ids binary")
-        .groupBy("_row")
+        runs.select("_unsplit", text)
+        .mapInArrow(cut, "_unsplit long, run long, leaf long, part string")
+        .repartition("_unsplit", "run", "leaf")
+        .mapInArrow(encode_leaves, "_unsplit long, run long, leaf long, ids binary")
+        .groupBy("_unsplit")
         .applyInArrow(
             join_leaves,
-            "_row long, token_ids binary" + (", decoded string" if decode else ""),
+            "_unsplit long, token_ids binary" + (", decoded string" if decode else ""),
         )
     )
-    return ordinary.unionByName(runs.join(joined, "_row").drop("_row"))
+    return ordinary.unionByName(runs.join(joined, "_unsplit").drop("_unsplit"))
