@@ -9,9 +9,11 @@ import pytest
 from conftest import to_pandas
 
 from traitlens.operators import features as feat
-from traitlens.operators.models import fit_ols, screen_features
+from traitlens.operators.models import fit_ols, kept_features, screen_features, screened_fit
 from traitlens.operators.moments import Moments
 from traitlens.plans import holdout_jobs
+from traitlens.plans.influence_jobs import influence
+from traitlens.plans.model_jobs import TraitModelling
 from traitlens.sources.tables import TRAITS
 
 
@@ -60,6 +62,52 @@ def test_holdout_errors_match_numpy(spark):
             assert line.r2 == pytest.approx(1 - (error**2).sum() / spread)
 
 
+def test_tuning_errors_match_row_by_row_errors(spark):
+    table, _ = _table(spark)
+    tuned = {row[:3]: row[3:] for row in holdout_jobs.tuning_errors(table)}
+    assert len(tuned) == 80
+    plain = to_pandas(holdout_jobs.holdout_errors(table, {"all": feat.FEATURES}))
+    for line in plain[plain.fold.isna()].itertuples():
+        assert tuned[line.target, 0.75, 0.1] == (line.n, pytest.approx(line.rmse))
+
+
+def test_influence_matches_models_fitted_anew(spark):
+    """Each vlog is left out by hand; one has a giant value and one feature varies in one row."""
+    _, rows = _table(spark, 40)
+    rows[7]["sum_i"] = 1e9
+    rows[9]["anger"] = 5.0
+    rows[11]["Agr"] = None
+    names = ["vlog_id", *TRAITS, *feat.FEATURES]
+    schema = ", ".join(f"`{c}` {'string' if c == 'vlog_id' else 'double'}" for c in names)
+    table = spark.createDataFrame([[row[c] for c in names] for row in rows], schema)
+    found = influence(TraitModelling(table)).collect()
+    got = {(r.vlog_id, r.target): r for r in found}
+    rows = [r for r in rows if r["Extr"] is not None]
+
+    def fitted(rows, target):
+        seen = [r for r in rows if r[target] is not None]
+        every = _moments({c: np.array([r[c] for r in rows]) for c in feat.FEATURES})
+        own = _moments({c: np.array([r[c] for r in seen]) for c in [*feat.FEATURES, target]})
+        return screened_fit(own, target, kept_features(every, feat.FEATURES, 0.75), 0.1)
+
+    def predict(fit, row):
+        return fit.intercept + sum(b * row[f] for f, b in fit.coefficients.items())
+
+    assert len(got) == len(found) == len(rows) * len(TRAITS) - 1
+    for t in TRAITS:
+        full = fitted(rows, t)
+        for row in rows:
+            if row[t] is None:
+                continue
+            others = [r for r in rows if r is not row]
+            new, line = fitted(others, t), got[row["vlog_id"], t]
+            moved = [predict(new, r) - predict(full, r) for r in others if r[t] is not None]
+            assert line["shift"] == pytest.approx(np.sqrt(np.mean(np.square(moved))), rel=1e-5, abs=1e-6)
+            assert line.error == pytest.approx(row[t] - predict(new, row), rel=1e-5, abs=1e-6)
+            assert line.gained == len(set(new.retained) - set(full.retained))
+            assert line.lost == len(set(full.retained) - set(new.retained))
+
+
 def test_constant_and_dependent_features_are_dropped():
     random = np.random.default_rng(1)
     a, b = random.normal(size=60), random.normal(size=60)

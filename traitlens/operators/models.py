@@ -94,6 +94,12 @@ def screen_features(
     return kept
 
 
+def kept_features(mom: Moments, features: list[str], cutoff: float) -> list[str]:
+    """``features`` without those that :func:`prune_correlated` drops."""
+    dropped = {step.feature for step in prune_correlated(mom, features, cutoff)}
+    return [f for f in features if f not in dropped]
+
+
 def retained_terms(mom: Moments, candidates: list[str], tol: float = 1e-10) -> list[str]:
     """Candidates that are neither constant nor linearly dependent on earlier retained ones.
 
@@ -145,6 +151,14 @@ class OlsFit:
     def df_resid(self) -> int:
         return self.n - self.p - 1
 
+    def squared_error(self, mom: Moments) -> float:
+        """Sum of squared errors of the predictions for the rows that ``mom`` describes."""
+        at = [mom.index(c) for c in [self.target, *self.coefficients]]
+        weights = np.array([1.0, *(-b for b in self.coefficients.values())])
+        offset = float(weights @ mom.mean[at]) - self.intercept
+        spread = float(weights @ mom.comoment[np.ix_(at, at)] @ weights)
+        return mom.n * offset**2 + max(spread, 0.0)
+
     def coefficient_rows(self) -> list[tuple]:
         """``(target, term, estimate, std_error, t_value, p_value, dropped)`` rows."""
         rows = []
@@ -220,6 +234,11 @@ def fit_ols(mom: Moments, target: str, candidates: list[str], tol: float = 1e-10
     return OlsFit(target, mom.n, candidates, retained, intercept, coefs, errors, sse, sst)
 
 
+def screened_fit(mom: Moments, target: str, features: list[str], min_abs: float) -> OlsFit:
+    """Least squares of ``target`` on those ``features`` that pass the screening."""
+    return fit_ols(mom, target, [f for f, _ in screen_features(mom, target, features, min_abs)])
+
+
 def simple_regression(mom: Moments, x: str, y: str) -> tuple[float | None, float | None, float | None]:
     """``(slope, intercept, r2)`` of ``y`` on ``x``; all None if x is constant or n < 2."""
     if mom.n < 2 or mom.is_constant(x):

@@ -42,6 +42,19 @@ class Moments:
         i = self.index(name)
         return not (self.n > 0 and self.maximum[i] > self.minimum[i])
 
+    def without(self, row: np.ndarray) -> "Moments":
+        """The moments without one of their rows.
+
+        Ranges stay as they are. Where the row makes up nearly all of a column's
+        spread, the rest is lost in rounding: compute such moments from the rows.
+        """
+        away = row - self.mean
+        left = self.n - 1
+        comoment = self.comoment - np.outer(away, away) * (self.n / left)
+        return Moments(
+            self.names, left, self.mean - away / left, self.minimum, self.maximum, comoment
+        )
+
     def correlation(self, a: str, b: str) -> float | None:
         """Pearson correlation, None when either column is constant or n < 2."""
         if self.n < 2 or self.is_constant(a) or self.is_constant(b):

@@ -8,6 +8,9 @@ sets add small solves, not scans.
 
 from __future__ import annotations
 
+from itertools import product
+from math import sqrt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +19,22 @@ from traitlens.operators import features as feat
 from traitlens.operators import models
 from traitlens.operators.moments import masked_moments
 from traitlens.plans.entity_jobs import write_feature_table
-from traitlens.plans.model_jobs import PRUNE_CUTOFF, SCREEN_MIN_ABS
+from traitlens.plans.model_jobs import (
+    PRUNE_CUTOFF,
+    SCREEN_MIN_ABS,
+    TraitModelling,
+    write_submission,
+)
 from traitlens.session import work_dir
 from traitlens.sources.lexicons import EMOTIONS
 from traitlens.sources.tables import MEASUREMENTS, TRAITS, Tables
 
 FOLDS = 5
 
+# Settings that tuning compares: pruning cutoffs (1 drops nothing) and screening thresholds.
+CUTOFFS = [0.6, 0.75, 0.9, 1.0]
+THRESHOLDS = [0.0, 0.05, 0.1, 0.2]
+
 CUE_GROUPS = {
     "gender": ["gender"],
     "audiovisual": MEASUREMENTS,
@@ -31,6 +43,18 @@ CUE_GROUPS = {
 }
 
 
+def _training_folds(features: DataFrame, folds: int) -> tuple[DataFrame, dict[str, str]]:
+    """Training rows with their ``fold``, and masks for the rows outside of each fold."""
+    train = feat.training_rows(features).withColumn(
+        "fold", (F.crc32(F.col("vlog_id")) % folds).cast("int")
+    )
+    masks = {}
+    for fold in range(folds):
+        masks[f"{fold}"] = f"fold <> {fold}"
+        masks |= {f"{fold} {t}": f"fold <> {fold} AND `{t}` IS NOT NULL" for t in TRAITS}
+    return train, masks
+
+
 def holdout_errors(
     features: DataFrame, feature_sets: dict[str, list[str]], folds: int = FOLDS
 ) -> DataFrame:
@@ -39,13 +63,7 @@ def holdout_errors(
     A row with a null fold covers all folds of its target together. Each fold's
     models are pruned, screened and fitted on the other folds alone.
     """
-    train = feat.training_rows(features).withColumn(
-        "fold", (F.crc32(F.col("vlog_id")) % folds).cast("int")
-    )
-    masks = {}
-    for fold in range(folds):
-        masks[f"{fold}"] = f"fold <> {fold}"
-        masks |= {f"{fold} {t}": f"fold <> {fold} AND `{t}` IS NOT NULL" for t in TRAITS}
+    train, masks = _training_folds(features, folds)
     moments = masked_moments(train, [*feat.FEATURES, *TRAITS], masks)
 
     def predicted(target: str, chosen: list[str]) -> str:
@@ -55,11 +73,8 @@ def holdout_errors(
             seen = moments[f"{fold} {target}"]
             if not seen.n:
                 continue
-            pruned = models.prune_correlated(moments[f"{fold}"], chosen, PRUNE_CUTOFF)
-            dropped = {step.feature for step in pruned}
-            kept = [f for f in chosen if f not in dropped]
-            screened = models.screen_features(seen, target, kept, SCREEN_MIN_ABS)
-            fit = models.fit_ols(seen, target, [f for f, _ in screened])
+            kept = models.kept_features(moments[f"{fold}"], chosen, PRUNE_CUTOFF)
+            fit = models.screened_fit(seen, target, kept, SCREEN_MIN_ABS)
             cases.append(f"WHEN {fold} THEN {linear_sql(fit.intercept, fit.coefficients)}")
         return f"CAST(CASE fold {' '.join(cases)} END AS DOUBLE)" if cases else "CAST(NULL AS DOUBLE)"
 
@@ -108,6 +123,56 @@ def compare_cue_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def tuning_errors(features: DataFrame, folds: int = FOLDS) -> list[tuple[str, float, float, int, float]]:
+    """``(target, cutoff, min_abs, n, rmse)`` on held-out rows, for every pair of settings.
+
+    The errors follow from the moments of the held-out rows, so that more settings
+    need no further scans.
+    """
+    train, masks = _training_folds(features, folds)
+    for fold, t in product(range(folds), TRAITS):
+        masks[f"in {fold} {t}"] = f"fold = {fold} AND `{t}` IS NOT NULL"
+    moments = masked_moments(train, [*feat.FEATURES, *TRAITS], masks)
+    rows = []
+    for cutoff in CUTOFFS:
+        kept = [models.kept_features(moments[f"{k}"], feat.FEATURES, cutoff) for k in range(folds)]
+        for t, min_abs in product(TRAITS, THRESHOLDS):
+            n, squares = 0, 0.0
+            for fold in range(folds):
+                seen, held_out = moments[f"{fold} {t}"], moments[f"in {fold} {t}"]
+                if seen.n and held_out.n:
+                    fit = models.screened_fit(seen, t, kept[fold], min_abs)
+                    n, squares = n + held_out.n, squares + fit.squared_error(held_out)
+            if n:
+                rows.append((t, cutoff, min_abs, n, sqrt(squares / n)))
+    return rows
+
+
+def tune_feature_selection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out error of each trait under every pruning cutoff and screening threshold.
+
+    The best setting of a trait has the lowest error, rounded to 6 places; among
+    equals, the larger threshold and then the smaller cutoff. Models refitted with
+    it predict the unlabelled vlogs, written as a CSV file.
+    """
+    features = _features(spark, source_dir)
+    rows = tuning_errors(features)
+    best: dict[str, tuple] = {}
+    for t, cutoff, min_abs, _, rmse in rows:
+        rank = (round(rmse, 6), -min_abs, cutoff)
+        best[t] = min(best.get(t, rank), rank)
+    run = TraitModelling(features)
+    fits = dict(run.fits)
+    for t, (_, negative, cutoff) in best.items():
+        kept = models.kept_features(run.moments["train"], feat.FEATURES, cutoff)
+        fits[t] = models.screened_fit(run.moments[t], t, kept, -negative)
+    write_submission(run.predictions(fits), work_dir(spark, "tuned-predictions"))
+    return spark.createDataFrame(
+        [(*row, best[row[0]][1:] == (-row[2], row[1])) for row in rows],
+        "target string, cutoff double, min_abs double, n bigint, rmse double, best boolean",
+    )
+
+
 def scoring_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far each feature's values differ between training vlogs and vlogs to score.
 

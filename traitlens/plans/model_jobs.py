@@ -66,8 +66,7 @@ class TraitModelling:
 
     @cached_property
     def kept(self) -> list[str]:
-        dropped = {s.feature for s in self.pruned}
-        return [f for f in FEATURES if f not in dropped]
+        return models.kept_features(self.moments["train"], FEATURES, PRUNE_CUTOFF)
 
     @cached_property
     def screened(self) -> dict[str, list[tuple[str, float]]]:
@@ -184,12 +183,16 @@ class TraitModelling:
             "target string, feature string, n bigint, slope double, intercept double, r2 double",
         )
 
-    def predictions(self) -> DataFrame:
-        """``vlog_id`` and one predicted column per trait for vlogs without the label."""
+    def predictions(self, fits: dict[str, models.OlsFit] | None = None) -> DataFrame:
+        """``vlog_id`` and one predicted column per trait for vlogs without the label.
+
+        ``fits`` may give other models than those of this run.
+        """
+        fits = fits or self.fits
         rows = feat.filled_features(self.features.filter(F.col(self.label).isNull()))
         preds = []
         for t in TRAITS:
-            fit = self.fits[t]
+            fit = fits[t]
             expr = linear_sql(fit.intercept, {f: fit.coefficients[f] for f in fit.retained})
             preds.append(f"CAST({expr} AS DOUBLE) AS `{t}`")
         return self.spark.sql(f"SELECT vlog_id, {', '.join(preds)} FROM {{rows}}", rows=rows)
@@ -458,7 +461,11 @@ def personality_prediction_end_to_end(
     base = out_dir or work_dir(spark, "pipeline")
     tables = Tables(spark, source_dir)
     _, current = write_corpus(tables, f"{base}/corpus", f"{base}/quarantine")
-    features = write_feature_table(tables, f"{base}/features", current)
+    return write_models(write_feature_table(tables, f"{base}/features", current), base)
+
+
+def write_models(features: DataFrame, base: str) -> DataFrame:
+    """Fit the trait models and predict; every table goes under ``base``. Returns the submission."""
     run = TraitModelling(features)
     run.prune_table().write.mode("overwrite").parquet(f"{base}/pruned_features")
     run.coefficient_table().write.mode("overwrite").parquet(f"{base}/coefficients")

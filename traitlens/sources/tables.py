@@ -82,6 +82,12 @@ class Tables:
         self.source_dir = source_dir
         self._read: dict[str, DataFrame] = {}
 
+    def replaced(self, **tables: DataFrame) -> "Tables":
+        """The same tables, but with ``tables`` in place of the stored ones of their names."""
+        other = Tables(self.spark, self.source_dir)
+        other._read = self._read | tables
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             if name not in self._read:
