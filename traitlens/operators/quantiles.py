@@ -40,7 +40,7 @@ def exact_quantiles(
     value_col: str,
     probs: list[float],
     bins: int = 1024,
-    max_collect: int = 100_000,
+    max_collect: int = 1_000,
 ) -> dict[object, dict[float, float | None]]:
     """``{group: {q: quantile}}`` over the non-null values of each group."""
     data = df.select(group_col, F.col(value_col).cast("double").alias("v")).filter(
