@@ -4,9 +4,10 @@ The lexicon holds word beginnings that are much more frequent in documents
 labelled toxic than in others. A trie of them is intersected with Levenshtein
 automata: one walk over the characters of a word tracks every lexicon entry that
 is still within one edit, and the reached state sets are remembered, so that the
-automaton is built only as far as texts need it. Each hit is weighed by the words
-around it: in quotation marks or after a reporting verb it counts less than in
-direct address.
+automaton is built only as far as texts need it. A misspelt entry counts nearly as
+much as a well-spelt one, unless the word is an ordinary one that only looks like
+it. Each hit is weighed by the words around it: in quotation marks or after a
+reporting verb it counts less than in direct address.
 """
 
 from __future__ import annotations
@@ -36,6 +37,10 @@ MIN_COUNT = 4
 MAX_EDITS = 1
 # Shortest entry for which one edit still leaves a recognisable word.
 MIN_FUZZY = 5
+# What a misspelt entry counts, as a share of a well-spelt one.
+MISSPELT_SHARE = 0.8
+# Clean texts that use a word one edit away from an entry before it can be an ordinary word.
+MIN_ORDINARY = 2
 CONTEXT_WORDS = 4
 
 # Words that often introduce a quotation, and words of direct address (en, de, fr, es).
@@ -171,12 +176,31 @@ def learn_lexicon(toxic: dict[str, int], clean: dict[str, int]) -> dict[str, flo
     return lexicon
 
 
+def ordinary_words(
+    toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean: int
+) -> frozenset[str]:
+    """Words near a lexicon entry that clean texts use about as readily as toxic ones.
+
+    ``toxic`` and ``clean`` say how many of the ``n_toxic`` and ``n_clean`` texts use each word.
+    """
+    return frozenset(
+        word
+        for word, count in clean.items()
+        if count >= MIN_ORDINARY
+        and (toxic.get(word, 0) + 0.5) / (n_toxic + 1) < MIN_RATIO * (count + 0.5) / (n_clean + 1)
+    )
+
+
 @dataclass
 class ToxicityModel:
-    """Lexicon entries with their weights, and the coefficients of the document score."""
+    """Lexicon entries with their weights, and the coefficients of the document score.
+
+    Words in ``ordinary`` are no misspelt entries, though they are one edit away from one.
+    """
 
     entries: list[str]
     weights: list[float]
+    ordinary: frozenset[str] = frozenset()
     coefficients: np.ndarray = field(default_factory=lambda: np.zeros(FEATURES))
 
     def __getstate__(self) -> dict:
@@ -188,13 +212,22 @@ class ToxicityModel:
             self._automaton = LexiconAutomaton(self.entries)
         return self._automaton
 
+    def misspelt(self, text: str) -> set[str]:
+        """Words of the text that are one edit away from a lexicon entry."""
+        find = self.automaton.find
+        return {word for word in set(WORD.findall(text.lower())) if (hit := find(word)) and hit[1]}
+
     def features(self, text: str) -> list[float]:
-        """What the score is made of: exact and misspelt hits, by context and text length."""
+        """What the score is made of: hits, misspelt ones included, by context and text length."""
         lower = text.lower()
         find = self.automaton.find
         words = WORD.findall(lower)
-        hits = {word: hit for word in set(words) if (hit := find(word))}
-        exact = fuzzy = quoted = best = 0.0
+        hits = {
+            word: hit
+            for word in set(words)
+            if (hit := find(word)) and not (hit[1] and word in self.ordinary)
+        }
+        total = quoted = best = 0.0
         if hits:
             spans = [m.span() for m in WORD.finditer(lower)]
             for at, word in enumerate(words):
@@ -205,26 +238,23 @@ class ToxicityModel:
                 start, end = spans[at]
                 marked = lower[start - 1 : start] in QUOTES and lower[end : end + 1] in QUOTES
                 marked = marked and 0 < start and end < len(lower)
-                weight = self.weights[entry]
+                weight = self.weights[entry] * (MISSPELT_SHARE if edits else 1)
                 if marked or not REPORTING.isdisjoint(window):
                     quoted += weight
                     weight *= 0.3
                 elif not ADDRESS.isdisjoint(window):
                     weight *= 1.5
-                if edits:
-                    fuzzy += weight
-                else:
-                    exact += weight
-                    best = max(best, weight)
+                total += weight
+                best = max(best, weight)
         length = len(words) + 20
-        return [1.0, best, np.log1p(exact), 100 * exact / length, 100 * fuzzy / length, np.log1p(quoted)]
+        return [1.0, best, np.log1p(total), 100 * total / length, np.log1p(quoted)]
 
     def score(self, text: str) -> float:
         """Probability that the document is labelled toxic."""
         return float(_logistic(np.dot(self.features(text), self.coefficients)))
 
 
-FEATURES = 6
+FEATURES = 5
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
@@ -293,6 +323,34 @@ def fit_toxicity_model(
     lexicon = learn_lexicon(toxic, counted(0, frozenset(toxic), 1))
     model = ToxicityModel(list(lexicon), list(lexicon.values()))
 
+    def look_alikes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The empty word counts all texts.
+        counts: Counter[tuple[int, str]] = Counter()
+        for batch, texts in text_slices(batches, "_text"):
+            for label, text in zip(batch.column("_toxic").to_pylist(), texts):
+                counts.update((label, word) for word in {"", *model.misspelt(text)})
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array([label for label, _ in counts], pa.int32()),
+                pa.array([word for _, word in counts], pa.string()),
+                pa.array(counts.values(), pa.int64()),
+            ],
+            names=["label", "word", "n"],
+        )
+
+    used: dict[int, dict[str, int]] = {0: {}, 1: {}}
+    for row in (
+        sample.filter("not _weighs")
+        .select("_toxic", "_text")
+        .mapInArrow(look_alikes, "label int, word string, n long")
+        .groupBy("label", "word")
+        .agg(F.sum("n").alias("n"))
+        .collect()
+    ):
+        used[row.label][row.word] = row.n
+    n_toxic, n_clean = used[1].pop("", 0), used[0].pop("", 0)
+    model.ordinary = ordinary_words(used[1], used[0], n_toxic, n_clean)
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches, "_text"):
             features = pa.array([model.features(x) for x in texts], pa.list_(pa.float64()))
@@ -308,7 +366,7 @@ def fit_toxicity_model(
     if observed.any():
         model.coefficients = fit_coefficients(np.array([row.features for row in rows]), observed)
     else:
-        model.coefficients = np.array([-6.0, 1.0, 0.0, 0.0, 0.0, 0.0])
+        model.coefficients = np.array([-6.0, 1.0, 0.0, 0.0, 0.0])
     return model
 
 
