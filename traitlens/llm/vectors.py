@@ -110,9 +110,9 @@ def search_block(
     """Update ``found``, the k best (ids, scores) of each query, by one block of vectors."""
     for first in range(0, len(queries), QUERY_TILE):
         lower, upper = file.bounds(queries[first : first + QUERY_TILE])
-        # One vector more than k, since a query's own vector does not count.
-        enough = min(k + 1, len(file.ids))
-        least = np.partition(lower, -enough, axis=1)[:, -enough] if enough > k else None
+        # A query's own id is no candidate, however many rows have it.
+        lower[query_ids[first : first + QUERY_TILE, None] == file.ids] = -np.inf
+        least = np.partition(lower, -k, axis=1)[:, -k] if len(file.ids) >= k else None
         for at, query in enumerate(range(first, min(first + QUERY_TILE, len(queries)))):
             ids, scores = found[query]
             floor = scores[-1] if len(ids) == k else -np.inf
@@ -146,10 +146,17 @@ def top_inner_products(
     Ties go to the smaller id; a query's own id is no candidate. Only vectors as
     long as the query are compared. A query with fewer candidates has fewer rows.
     Repeated rows of a candidate are candidates each; scores must fit 64 bits.
+    Rows that repeat a query's id ask once, with the smallest of their usable vectors.
     """
+    queries = (
+        queries.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).alias("embedding"))
+        .filter("forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
+        .groupBy("vec_id")
+        .agg(F.min("embedding").alias("embedding"))
+    )
     files = stored(vector_blocks(vectors, vec_id, embedding, scale, BLOCK_VECTORS), "vector-blocks")
     asked = stored(
-        vector_blocks(queries, vec_id, embedding, scale, QUERY_BLOCK)
+        vector_blocks(queries, "vec_id", "embedding", scale, QUERY_BLOCK)
         .withColumn("query_block", F.monotonically_increasing_id()),
         "query-blocks",
     )
