@@ -138,6 +138,16 @@ def close_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
     )
 
 
+def _with_roots(classes: DataFrame, max_distance: int) -> DataFrame:
+    """Add ``root``, the same for all connected fingerprints, to one row per ``simhash``."""
+    links = stored(close_fingerprints(classes, max_distance), "simhash-links")
+    roots = connected_components(links)
+    # Most fingerprints have no link and are components of their own.
+    return classes.join(roots, classes.simhash == roots.node, "left").select(
+        *classes.columns, F.coalesce("root", "simhash").alias("root")
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     text: str = "text",
@@ -155,14 +165,36 @@ def near_duplicates(
         add_fingerprints(docs.select("doc_id", text), text, shingle_words).drop(text), "simhash"
     )
     classes = stored(prints.groupBy("simhash").agg(F.min("doc_id").alias("first")), "simhash-classes")
-    links = stored(close_fingerprints(classes, max_distance), "simhash-links")
-    roots = connected_components(links)
-    # Most fingerprints have no link and are components of their own.
-    rooted = classes.join(roots, classes.simhash == roots.node, "left").select(
-        "simhash", "first", F.coalesce("root", "simhash").alias("root")
-    )
+    rooted = _with_roots(classes, max_distance)
     smallest = stored(
         rooted.groupBy("root").agg(F.min("first").alias("component_id")), "simhash-components"
     )
     members = stored(rooted.join(smallest, "root").select("simhash", "component_id"), "simhash-members")
     return prints.join(members, "simhash").select("doc_id", "simhash", "component_id")
+
+
+def one_of_each_group(
+    docs: DataFrame,
+    text: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+) -> DataFrame:
+    """The row with the smallest ``doc_id`` of each group of near-duplicates.
+
+    Of rows that share this id, one stays. Rows without an id stay only if no row
+    of their group has one, and then one of them.
+    """
+    rows = stored(
+        add_fingerprints(docs.withColumn("_row", F.monotonically_increasing_id()), text, shingle_words),
+        "numbered-documents",
+    )
+    # False comes before true, so a row with an id comes first.
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    classes = stored(rows.groupBy("simhash").agg(first.alias("first")), "simhash-classes")
+    kept = (
+        _with_roots(classes, max_distance)
+        .groupBy("root")
+        .agg(F.min("first").alias("first"))
+        .select(F.col("first._row").alias("_row"))
+    )
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
