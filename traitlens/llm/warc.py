@@ -55,26 +55,29 @@ def write_warc(
     ``written_at`` is the date for all records, such as ``2024-05-01T00:00:00Z``.
     Of captures with the same payload of at least ``min_revisit_bytes``, the one
     with the largest ``page_id`` holds it. A null payload is an empty one, a null
-    ``url`` is left out. A capture is identified by ``page_id`` and payload:
-    rows that repeat both are one capture when read back.
+    ``url`` is left out. Every row is a capture of its own, also one that repeats
+    another.
     """
-    captures = pages.select(
+    numbered = pages.select(
+        F.monotonically_increasing_id().alias("row"),
         "page_id",
         F.regexp_replace("url", r"[\r\n]", "").alias("uri"),
         F.coalesce("html", F.lit("")).alias("payload"),
         F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("digest"),
         F.lit(written_at).alias("written_at"),
     )
+    # Written once, so that a row has the same number wherever it is read.
+    captures = stored(numbered, "numbered-pages")
     shared = stored(
         captures.filter(F.octet_length("payload") >= min_revisit_bytes)
         .groupBy(F.col("digest").alias("shared_digest"))
-        .agg(F.max("page_id").alias("holder"), F.min("page_id").alias("_least"))
-        .filter("holder <> _least")
-        .drop("_least"),
+        .agg(F.max(F.struct("page_id", "row")).alias("holder"), F.count("*").alias("_captures"))
+        .filter("_captures > 1")
+        .drop("_captures"),
         "shared-payloads",
     )
-    name = "concat('<urn:capture:', coalesce(cast({} as string), ''), ':', digest, ':{}>')"
-    own = name.format("page_id", "response")
+    name = "concat('<urn:capture:', coalesce(cast({0}page_id as string), ''), ':', digest, ':', {0}row, ':{1}>')"
+    own = name.format("", "response")
     http = (
         "concat('HTTP/1.1 200 OK\\r\\nContent-Type: text/html; charset=utf-8\\r\\nContent-Length: ', "
         "octet_length(payload), '\\r\\n\\r\\n', if(revisit, '', payload))"
@@ -90,14 +93,14 @@ def write_warc(
     concurrent = f"concat('WARC-Concurrent-To: ', {own})"
 
     def identified(kind: str) -> str:
-        return f"concat('WARC-Record-ID: ', {name.format('page_id', kind)})"
+        return f"concat('WARC-Record-ID: ', {name.format('', kind)})"
 
     response = _record(
         "if(revisit, 'revisit', 'response')",
         [
             identified("response"),
             "concat('WARC-Payload-Digest: sha1:', digest)",
-            f"if(revisit, concat('WARC-Refers-To: ', {name.format('holder', 'response')}), null)",
+            f"if(revisit, concat('WARC-Refers-To: ', {name.format('holder.', 'response')}), null)",
             f"if(revisit, 'WARC-Profile: {REVISIT_PROFILE}', null)",
         ],
         "application/http; msgtype=response",
@@ -110,7 +113,7 @@ def write_warc(
     ]
     (
         captures.join(shared, captures.digest == shared.shared_digest, "left")
-        .withColumn("revisit", F.expr("holder is not null and not (page_id <=> holder)"))
+        .withColumn("revisit", F.expr("holder is not null and row <> holder.row"))
         .select(F.expr(f"explode(array({', '.join(records)}))").alias("value"))
         # A record ends with two line ends, which is what stands between lines here.
         .write.option("lineSep", "\r\n\r\n")
