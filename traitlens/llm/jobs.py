@@ -10,19 +10,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traitlens.llm.alignment import align_tokenizers
 from traitlens.llm.chat_rotation import rotate_perspectives
 from traitlens.llm.licenses import fit_licence_index, scan_licences
 from traitlens.llm.packing import cut_into_pieces, pack_pieces
 from traitlens.llm.pii import BASE_KINDS, find_pii, fit_span_classifier
 from traitlens.llm.quality import apply_quality_rules, fit_quality_model
+from traitlens.llm.sharding import shard_records, winning_shard
 from traitlens.llm.simhash import near_duplicates
 from traitlens.llm.tokens import encode_texts
 from traitlens.llm.toxicity import fit_toxicity_model, score_toxicity
 from traitlens.llm.vectors import top_inner_products
 from traitlens.llm.warc import assemble_captures, read_warc, write_warc
+from traitlens.llm.whitening import fit_whitening, whiten
 from traitlens.session import work_dir
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 # Token that ends each document in a packed sequence.
 END_TOKEN = 2
 # Score from which a document counts as toxic.
@@ -30,6 +34,9 @@ TOXIC_FROM = 0.3
 # Rows with such an id ask for their neighbours.
 QUERY_EVERY = 20
 NEIGHBOURS = 20
+# Shards of a corpus, and the bytes that a record takes besides its text.
+SHARDS = 40
+RECORD_BYTES = 16
 
 
 def _table(spark: SparkSession, source_dir: str, name: str, *columns: str) -> DataFrame:
@@ -171,3 +178,46 @@ def score_document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
+
+
+def align_document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, with corpus-wide counts."""
+    piece_model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE)
+    docs = _table(spark, source_dir, "documents", "doc_id", "text")
+    return align_tokenizers(docs, _vocabulary(None), piece_model)
+
+
+def whiten_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding on the eight directions in which embeddings vary most."""
+    vectors = _table(spark, source_dir, "embeddings", "vec_id", "embedding")
+    model = fit_whitening(vectors)
+    shares = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return (
+        whiten(vectors, model)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(model.n).cast("long").alias("n"),
+            F.expr("try_cast(deviation as long)").alias("deviation"),
+            "whitened",
+            F.get(shares, "place").alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def shard_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shard and slot of every document, and its shard once there is one more."""
+    text = F.coalesce("text", F.lit(""))
+    shards = dict.fromkeys(range(SHARDS), 1.0)
+    records = _table(spark, source_dir, "documents", "doc_id", "text").select(
+        "doc_id",
+        (F.octet_length(text) + RECORD_BYTES).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        winning_shard(F.col("doc_id"), shards | {SHARDS: 1.0}).alias("grown_shard"),
+    )
+    return shard_records(records, "doc_id", shards).select(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"
+    )

@@ -79,6 +79,14 @@ class ByteBpe:
                 ids.extend(self._bpe.encode_ordinary(part))
         return ids
 
+    def encode_plain(self, text: str) -> list[int]:
+        """Token ids of ``text`` with added tokens in it taken as ordinary text."""
+        return self._bpe.encode_ordinary(text)
+
+    def plain_tokens(self) -> list[bytes]:
+        """The bytes of every id, added tokens included."""
+        return [self._bpe.decode_single_token_bytes(x) for x in range(self._bpe.n_vocab)]
+
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, added tokens included."""
         return self._bpe.decode_bytes(ids).decode("utf-8", errors="replace")
