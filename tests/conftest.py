@@ -14,6 +14,7 @@ from traitlens.session import build_session
 
 PROJECT_TABLES = [
     "transcript_lines",
+    "load_batches",
     "vlog_gender",
     "impression_scores",
     "av_features",

@@ -157,6 +157,26 @@ FROM cl GROUP BY vlog_id, file_path, received_at
 """
 )
 
+CORPUS_SNAPSHOTS_SQL = """
+WITH steps AS (SELECT DISTINCT batch FROM load_batches),
+arrived AS (
+  SELECT DISTINCT s.batch, l.file_path, l.received_at, l.line_no,
+         CASE WHEN suffix(l.line, chr(13)) THEN left(l.line, length(l.line) - 1) ELSE l.line END AS line,
+         regexp_extract(l.file_path, '([^/]*)[.]txt$', 1) AS vlog_id
+  FROM steps s JOIN load_batches r ON r.batch <= s.batch
+  JOIN transcript_lines l ON l.file_path = r.file_path AND l.received_at = r.received_at
+    AND l.line_no BETWEEN r.first_line AND r.last_line
+  WHERE suffix(l.file_path, '.txt')
+),
+newest AS (
+  SELECT * FROM arrived
+  QUALIFY rank() OVER (PARTITION BY batch, vlog_id ORDER BY received_at DESC, file_path DESC) = 1
+)
+SELECT batch, vlog_id, string_agg(line, chr(10) ORDER BY line_no) AS text,
+       file_path, received_at, count(*)::BIGINT AS n_lines
+FROM newest GROUP BY batch, vlog_id, file_path, received_at
+"""
+
 TOKENIZE_TRANSCRIPTS_SQL = (
     "WITH "
     + _CURRENT

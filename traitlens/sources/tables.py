@@ -33,6 +33,15 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("received_at", T.TimestampType()),
         ]
     ),
+    "load_batches": T.StructType(
+        [
+            T.StructField("file_path", T.StringType()),
+            T.StructField("received_at", T.TimestampType()),
+            T.StructField("first_line", T.IntegerType()),
+            T.StructField("last_line", T.IntegerType()),
+            T.StructField("batch", T.LongType()),
+        ]
+    ),
     "vlog_gender": T.StructType(
         [T.StructField("vlog_id", T.StringType()), T.StructField("gender", T.StringType())]
     ),
