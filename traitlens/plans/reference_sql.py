@@ -281,6 +281,49 @@ EMOTION_SHARES_SQL = "WITH " + _SENTIMENT + "SELECT vlog_id, " + ", ".join(_EMOT
 
 SENTIMENT_FEATURES_SQL = "WITH " + _SENTIMENT + "SELECT * FROM sent"
 
+SENTIMENT_IN_CONTEXT_SQL = (
+    "WITH "
+    + _TOKENS
+    + f""",
+items AS (
+  SELECT vlog_id, string_agg(lower(line), chr(10) ORDER BY line_no) AS text
+  FROM cl WHERE vlog_id IN (SELECT vlog_id FROM listed) GROUP BY vlog_id
+),
+found AS (
+  SELECT vlog_id, unnest(list) AS item, generate_subscripts(list, 1) AS i
+  FROM (SELECT vlog_id, regexp_extract_all(text, {_TOKEN_RE[:-1]}|[.?!]') AS list FROM items)
+),
+placed AS (
+  SELECT *, item IN ('.', '?', '!') AS is_end,
+         count(*) FILTER (WHERE item IN ('.', '?', '!')) OVER w AS sentence,
+         count(*) FILTER (WHERE item NOT IN ('.', '?', '!')) OVER w AS pos
+  FROM found WINDOW w AS (PARTITION BY vlog_id ORDER BY i)
+),
+negators AS (
+  SELECT vlog_id, sentence, pos FROM placed
+  WHERE item IN ('no', 'not', 'never', 'cannot') OR suffix(item, 'n''t') OR suffix(item, 'n’t')
+),
+polar AS (
+  SELECT p.vlog_id, p.pos, bool_or(l.sentiment = 'positive') AS is_pos, bool_or(l.sentiment = 'negative') AS is_neg
+  FROM placed p JOIN polarity_lexicon l ON l.word = p.item
+  WHERE p.item NOT IN (SELECT word FROM stop) GROUP BY p.vlog_id, p.pos
+),
+turned AS (
+  SELECT o.*, (SELECT count(*) % 2 = 1 FROM negators n JOIN placed s
+               ON s.vlog_id = n.vlog_id AND s.pos = o.pos AND NOT s.is_end AND s.sentence = n.sentence
+               WHERE n.vlog_id = o.vlog_id AND n.pos BETWEEN o.pos - 3 AND o.pos - 1) AS negated
+  FROM polar o
+),
+agg AS (
+  SELECT vlog_id, sum((CASE WHEN negated THEN is_neg ELSE is_pos END)::INT)::BIGINT AS num_pos,
+         sum((CASE WHEN negated THEN is_pos ELSE is_neg END)::INT)::BIGINT AS num_neg,
+         sum(negated::INT)::BIGINT AS n_negated
+  FROM turned GROUP BY vlog_id
+)
+SELECT *, num_pos / (num_pos + num_neg) AS nPos_to_nPsNg FROM agg WHERE num_pos + num_neg > 0
+"""
+)
+
 POLARITY_TOKEN_WEIGHTED_SQL = (
     "WITH "
     + _TOKENS

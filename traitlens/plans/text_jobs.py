@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traitlens.operators import lexical, sentiment, usage, words
+from traitlens.operators import lexical, negation, sentiment, usage, words
 from traitlens.plans.corpus import TextSource, lexical_features
 from traitlens.session import stored, work_dir
 from traitlens.sources import entities as ent
@@ -267,6 +267,13 @@ def polarity_token_weighted(spark: SparkSession, source_dir: str) -> DataFrame:
     return sentiment.token_polarity_counts(src.word_counts(), t.stop_words, t.polarity_lexicon)
 
 
+def sentiment_in_context(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Positive and negative words per vlog, with the opposite polarity after a negator."""
+    src = TextSource.listed(Tables(spark, source_dir))
+    t = src.tables
+    return negation.polarity_in_context(src.chunked_lines(), t.stop_words, t.polarity_lexicon)
+
+
 def vlog_valence(spark: SparkSession, source_dir: str) -> DataFrame:
     src = TextSource.listed(Tables(spark, source_dir))
     t = src.tables
