@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from traitlens.functions.columns import linear_sql
 from traitlens.functions.distributions import t_quantile
 from traitlens.operators import features as feat
-from traitlens.operators import models
+from traitlens.operators import models, words
 from traitlens.operators.moments import Moments, masked_moments
+from traitlens.operators.phrases import frequent_phrases
 from traitlens.operators.quantiles import exact_quantiles
+from traitlens.plans.corpus import TextSource, entities
 from traitlens.plans.entity_jobs import write_feature_table
 from traitlens.session import stored, work_dir
 from traitlens.sources.tables import TRAITS, Tables
@@ -27,6 +29,8 @@ from traitlens.sources.tables import TRAITS, Tables
 FEATURES = feat.FEATURES
 PRUNE_CUTOFF = 0.75
 SCREEN_MIN_ABS = 0.1
+# Uses in the whole corpus from which a word or phrase counts as frequent.
+FREQUENT_USES = 370
 QUANTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 
 # The four trend plots of the project: (x, y) pairs.
@@ -382,57 +386,44 @@ def trait_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.sql(sql, e=e)
 
 
-def word_trait_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Correlation of each frequent word's usage share with each trait across vlogs.
+def share_trait_correlation(shares: DataFrame, terms: DataFrame, traits: DataFrame) -> DataFrame:
+    """``word, target, n, r``: correlation of each term's share with each trait across vlogs.
 
-    A vlog that never uses a word has share 0, so only (vlog, word) pairs that
-    occur are joined; the zeros enter through the per-trait totals. Trait
-    values are centered per trait before the cross products, which keeps the
-    sums stable.
+    ``shares`` has ``vlog_id, word, share`` for the terms that a vlog uses, ``terms`` every
+    ``word`` and ``traits`` the traits of all vlogs that count. A vlog that never uses
+    a word has share 0, so only (vlog, word) pairs that occur are joined; the zeros
+    enter through the per-trait totals. Trait values are centered per trait before the
+    cross products, which keeps the sums stable.
     """
-    from traitlens.operators import words
-    from traitlens.plans.corpus import TextSource, entities
-
-    t = Tables(spark, source_dir)
-    src = TextSource.listed(t)
-    # The (vlog, word, n) counts feed both the frequent-word list and the usage
-    # shares, so they are stored once instead of tokenising the transcripts twice.
-    counts = stored(src.word_counts(), "word-counts")
-    frequent = stored(
-        words.frequent_words(counts, t.stop_words, 370).select("word"), "frequent-words"
-    )
-    props = words.term_proportions(counts).join(frequent, "word", "left_semi")
-    vlogs = counts.select("vlog_id").distinct()
-    traits = (
-        entities(t)
-        .join(vlogs, "vlog_id", "left_semi")
-        .select("vlog_id", F.explode(F.array(*[F.struct(F.lit(x).alias("target"), F.col(x).alias("y")) for x in TRAITS])).alias("s"))
+    named = F.array(*[F.struct(F.lit(x).alias("target"), F.col(x).alias("y")) for x in TRAITS])
+    known = (
+        traits.select("vlog_id", F.explode(named).alias("s"))
         .select("vlog_id", "s.target", "s.y")
         .filter(F.col("y").isNotNull())
     )
-    per_target = traits.groupBy("target").agg(
+    per_target = known.groupBy("target").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("y").alias("my"),
         F.var_samp("y").alias("vy"),
         (F.max("y") > F.min("y")).alias("y_varies"),
     )
     # per_target has one row per trait (five at most), so broadcasting it is bounded.
-    centered = traits.join(F.broadcast(per_target), "target").select(
+    centered = known.join(F.broadcast(per_target), "target").select(
         "vlog_id", "target", (F.col("y") - F.col("my")).alias("yc")
     )
-    sums = props.join(centered, "vlog_id").groupBy("word", "target").agg(
-        F.sum("prop_word_vlog").alias("sx"),
-        F.sum(F.col("prop_word_vlog") * F.col("prop_word_vlog")).alias("sxx"),
-        F.sum(F.col("prop_word_vlog") * F.col("yc")).alias("sxy"),
+    sums = shares.join(centered, "vlog_id").groupBy("word", "target").agg(
+        F.sum("share").alias("sx"),
+        F.sum(F.col("share") * F.col("share")).alias("sxx"),
+        F.sum(F.col("share") * F.col("yc")).alias("sxy"),
         F.count(F.lit(1)).alias("users"),
-        (F.max("prop_word_vlog") > F.min("prop_word_vlog")).alias("users_vary"),
+        (F.max("share") > F.min("share")).alias("users_vary"),
     )
-    grid = frequent.select("word", F.explode(F.array(*[F.lit(x) for x in TRAITS])).alias("target"))
-    pairs = grid.join(F.broadcast(per_target), "target")
+    grid = terms.select("word", F.explode(F.array(*[F.lit(x) for x in TRAITS])).alias("target"))
+    pairs = grid.join(F.broadcast(per_target), "target", "left").fillna(0, ["n"])
     full = pairs.join(sums, ["word", "target"], "left").fillna(0.0, ["sx", "sxx", "sxy"])
     n = F.col("n")
-    vx = (F.col("sxx") - F.col("sx") * F.col("sx") / n) / (n - 1)
-    cov = F.col("sxy") / (n - 1)
+    vx = F.try_divide(F.col("sxx") - F.try_divide(F.col("sx") * F.col("sx"), n), n - 1)
+    cov = F.try_divide(F.col("sxy"), n - 1)
     r = F.try_divide(cov, F.sqrt(vx * F.col("vy")))
     # Sums of squares leave a rounding rest for equal shares, so ranges decide:
     # shares vary among the vlogs that use the word, or some vlog does not use it.
@@ -443,6 +434,37 @@ def word_trait_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def word_trait_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation of each frequent word's usage share with each trait across vlogs."""
+    t = Tables(spark, source_dir)
+    # The (vlog, word, n) counts feed both the frequent-word list and the usage
+    # shares, so they are stored once instead of tokenising the transcripts twice.
+    counts = stored(TextSource.listed(t).word_counts(), "word-counts")
+    frequent = stored(
+        words.frequent_words(counts, t.stop_words, FREQUENT_USES).select("word"), "frequent-words"
+    )
+    shares = words.term_proportions(counts).join(frequent, "word", "left_semi")
+    shares = shares.withColumnRenamed("prop_word_vlog", "share")
+    traits = entities(t).join(counts.select("vlog_id").distinct(), "vlog_id", "left_semi")
+    return share_trait_correlation(shares, frequent, traits)
+
+
+def telling_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation of each frequent phrase's usage share with each trait across vlogs."""
+    t = Tables(spark, source_dir)
+    tokens = stored(TextSource.listed(t).positioned_tokens(), "tokens")
+    phrases, uses = frequent_phrases(tokens, t.stop_words, FREQUENT_USES)
+    totals = stored(tokens.groupBy("vlog_id").agg(F.count("pos").alias("tokens")), "token-totals")
+    shares = uses.join(totals, "vlog_id").select(
+        "vlog_id", F.col("phrase").alias("word"), (F.col("n") / F.col("tokens")).alias("share")
+    )
+    traits = entities(t).join(totals, "vlog_id", "left_semi")
+    found = share_trait_correlation(shares, phrases.select(F.col("phrase").alias("word")), traits)
+    return found.withColumnRenamed("word", "phrase").join(phrases, "phrase").select(
+        "phrase", "target", "uses", "n", "r"
+    )
+
+
 # ---------------------------------------------------------------- whole flow
 
 
