@@ -44,3 +44,10 @@ def with_arrays(batch: pa.RecordBatch, **arrays: pa.Array) -> pa.RecordBatch:
 def with_fields(df: DataFrame, *fields: str) -> StructType:
     """The schema of ``df`` with more fields, each given as ``name type``, at its end."""
     return StructType([*df.schema.fields, *StructType.fromDDL(", ".join(fields)).fields])
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores at its end if ``df`` has such a column."""
+    while name in df.columns:
+        name += "_"
+    return name

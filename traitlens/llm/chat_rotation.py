@@ -7,10 +7,10 @@ and only what the assistant says is marked for the loss.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Turn numbers that share one rendered text; longer dialogues come in several.
+# Turn numbers that are rendered together before a dialogue is joined.
 TURNS_PER_PART = 64
 # Roles that give instructions and take no side.
 INSTRUCTION_ROLES = ("system",)
@@ -21,45 +21,46 @@ def rotate_perspectives(
     turns_per_part: int = TURNS_PER_PART,
     instruction_roles: tuple[str, ...] = INSTRUCTION_ROLES,
 ) -> DataFrame:
-    """One row per conversation, speaker and part of the dialogue.
+    """One row per conversation and speaker, with the whole dialogue.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` (who speaks) and ``text``.
-    Returns ``conv_id``; ``assistant``, the speaker whose side is taken; ``part``,
-    which counts stretches of ``turns_per_part`` turn numbers; ``text``, the
-    rendered stretch; ``mask``, the (start, end) character ranges that the
+    Returns ``conv_id``; ``assistant``, the speaker whose side is taken; ``text``,
+    the rendered dialogue; ``mask``, the (start, end) character ranges that the
     assistant says, end marks included; and ``n_turns``.
 
     A null role is the speaker ``unknown``, a null text is empty. Turns without a
-    number form a part of their own with a null number. Exact copies of a row are
-    one turn; different rows with one number follow each other by speaker and
-    text. A conversation without any speaker has no rows.
+    number come first. Exact copies of a row are one turn; different rows with one
+    number follow each other by speaker and text. A conversation without any
+    speaker has no rows. Where a text or role holds ``<|``, it is written ``<||`` (and
+    ``|>`` in a role ``||>``), so that nobody can say a mark of the format.
+
+    ``turns_per_part`` turn numbers are rendered at a time; it changes nothing in the result.
     """
     roles = ", ".join("'" + role.replace("'", "\\'") + "'" for role in instruction_roles) or "''"
     clean = turns.select(
         "conv_id",
         "turn",
         F.coalesce("role", F.lit("unknown")).alias("speaker"),
-        F.coalesce("text", F.lit("")).alias("said"),
+        F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("<||")).alias("said"),
         F.floor(F.col("turn") / turns_per_part).alias("part"),
     )
     speakers = (
         clean.filter(f"speaker not in ({roles})")
-        .select(F.col("conv_id").alias("_conversation"), F.col("speaker").alias("assistant"))
+        .select(F.col("conv_id").alias("conversation"), F.col("speaker").alias("assistant"))
         .distinct()
     )
-    parts = (
-        clean.distinct()
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "said"))).alias("turns"))
+    parts = clean.groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_set(F.struct("turn", "speaker", "said"))).alias("turns")
     )
+    name = "replace(replace(t.speaker, '<|', '<||'), '|>', '||>')"
     head = f"""case when t.speaker = assistant then '<|assistant|>\\n'
-        when t.speaker in ({roles}) then concat('<|', t.speaker, '|>\\n')
-        else concat('<|user name=', t.speaker, '|>\\n') end"""
+        when t.speaker in ({roles}) then concat('<|', {name}, '|>\\n')
+        else concat('<|user name=', {name}, '|>\\n') end"""
     segments = f"""transform(turns, t -> named_struct(
         'head', {head}, 'body', concat(t.said, '<|end|>\\n'), 'own', t.speaker = assistant))"""
     # Each segment begins where the texts before it end.
     mask = """aggregate(segments,
-        named_struct('at', 0, 'ranges', cast(array() as array<struct<start: int, end: int>>)),
+        named_struct('at', 0L, 'ranges', cast(array() as array<struct<start: bigint, end: bigint>>)),
         (done, s) -> named_struct(
             'at', done.at + length(s.head) + length(s.body),
             'ranges', if(s.own,
@@ -68,8 +69,8 @@ def rotate_perspectives(
                     'end', done.at + length(s.head) + length(s.body))),
                 done.ranges)),
         done -> done.ranges)"""
-    return (
-        parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("_conversation")))
+    rendered = (
+        parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("conversation")))
         .withColumn("segments", F.expr(segments))
         .select(
             "conv_id",
@@ -80,3 +81,21 @@ def rotate_perspectives(
             F.size("turns").alias("n_turns"),
         )
     )
+    # And each part begins where the parts before it end.
+    earlier = Window.partitionBy("conv_id", "assistant").orderBy("part")
+    before = F.sum(F.length("text")).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    moved = "transform(mask, m -> named_struct('start', m.start + before, 'end', m.end + before))"
+    joined = F.sort_array(F.collect_list(F.struct("part", "text", "mask")))
+    return (
+        rendered.withColumn("before", F.coalesce(before, F.lit(0)))
+        .withColumn("mask", F.expr(moved))
+        .groupBy("conv_id", "assistant")
+        .agg(joined.alias("parts"), F.sum("n_turns").alias("n_turns"))
+        .select(
+            "conv_id",
+            "assistant",
+            F.array_join("parts.text", "").alias("text"),
+            F.flatten("parts.mask").alias("mask"),
+            "n_turns",
+        )
+    )

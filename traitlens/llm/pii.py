@@ -51,7 +51,7 @@ KNOWN_PARTS = {
 }
 CONTEXT_CHARS = 24
 LABELERS = ("by_format", "by_part", "by_context")
-FEATURES = ("kind", "size_class", "digit_class", "led_by")
+FEATURES = ("kind_format", "size_class", "digit_class", "led_by", "known_part", "cue")
 # Values that each vote can have: against, silent, for.
 VOTES = (-1, 0, 1)
 
@@ -114,15 +114,15 @@ def propose_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     Starts count code points. ``valid`` says whether the format rules of the kind
     hold. A null text has no spans.
     """
-    docs = docs.drop("proposed")
-    names = [f"`{name}`" for name in docs.columns]
     steps = {kind: _candidates(kind) for kind in KINDS}
-    found = docs.withColumn("_text", F.coalesce(text, F.lit("")))
+    # The caller's columns stay apart from those of the steps, whatever their names.
+    row = F.struct(*(f"`{name}`" for name in docs.columns if name != "proposed")).alias("_row")
+    found = docs.select(row, F.coalesce(text, F.lit("")).alias("_text"))
     found = _settled(found, {f"_{kind}": step[0] for kind, step in steps.items()}).drop("_text")
     found = _settled(found, {f"_{kind}_sizes": step[1] for kind, step in steps.items()})
     found = _settled(found, {f"_{kind}_stretches": step[2] for kind, step in steps.items()})
     found = _settled(found, {"proposed": f"concat({', '.join(map(_spans, KINDS))})"})
-    return found.selectExpr(*names, "proposed")
+    return found.select("_row.*", "proposed")
 
 
 def _settled(df: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -154,11 +154,13 @@ def _features(span: str) -> dict[str, str]:
     """SQL for the features by which the classifier judges a span; each has few values."""
     digits = f"length({_digits(span + '.value')}) / length({span}.value)"
     return {
-        "kind": f"{span}.kind",
+        "kind_format": f"concat({span}.kind, if({span}.valid, ' valid', ' broken'))",
         "size_class": f"cast(least(length({span}.value) div 4, 12) as string)",
         "digit_class": f"cast(cast(floor({digits} * 4) as int) as string)",
         "led_by": f"case when {span}.before = '' then 'start' when {span}.before rlike r'\\s$' then 'space' "
         f"when {span}.before rlike r'[\\p{{L}}\\p{{N}}]$' then 'word' else 'mark' end",
+        "known_part": f"cast({_votes(span)['by_part']} as string)",
+        "cue": f"cast({_votes(span)['by_context']} as string)",
     }
 
 
@@ -250,13 +252,14 @@ def find_pii(docs: DataFrame, classifier: SpanClassifier, text: str = "text") ->
     """Add ``pii``: spans (kind, start, end, base) of personal data in each whole text.
 
     Spans are ordered by kind, then start; ends are exclusive and both count code
-    points. ``base`` marks valid spans of the base kinds, which always count;
-    others are the classifier's. A null text has no spans.
+    points. ``base`` marks valid spans of the base kinds, which always count; the
+    classifier decides on others. No span counts that breaks the format rules of its
+    kind, such as a card number with a wrong check sum. A null text has no spans.
     """
     base = ", ".join(f"'{kind}'" for kind in BASE_KINDS)
-    kept = f"filter(proposed, s -> (s.kind in ({base}) and s.valid) or {classifier.accepts('s')})"
+    kept = f"filter(proposed, s -> s.valid and (s.kind in ({base}) or {classifier.accepts('s')}))"
     span = f"""named_struct('kind', s.kind, 'start', s.start, 'end', s.start + length(s.value),
-        'base', s.kind in ({base}) and s.valid)"""
+        'base', s.kind in ({base}))"""
     return (
         propose_spans(docs.drop("pii"), text)
         .withColumn("pii", F.expr(f"transform({kept}, s -> {span})"))

@@ -184,17 +184,19 @@ def one_of_each_group(
     Of rows that share this id, one stays. Rows without an id stay only if no row
     of their group has one, and then one of them.
     """
-    rows = stored(
-        add_fingerprints(docs.withColumn("_row", F.monotonically_increasing_id()), text, shingle_words),
-        "numbered-documents",
+    # Numbers as names, so that the caller's columns may have any name.
+    numbered = docs.toDF(*map(str, range(len(docs.columns)))).withColumn(
+        "row", F.monotonically_increasing_id()
     )
+    doc_id, text = (str(docs.columns.index(name)) for name in ("doc_id", text))
+    rows = stored(add_fingerprints(numbered, text, shingle_words), "numbered-documents")
     # False comes before true, so a row with an id comes first.
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    first = F.min(F.struct(F.col(doc_id).isNull(), doc_id, "row"))
     classes = stored(rows.groupBy("simhash").agg(first.alias("first")), "simhash-classes")
     kept = (
         _with_roots(classes, max_distance)
         .groupBy("root")
         .agg(F.min("first").alias("first"))
-        .select(F.col("first._row").alias("_row"))
+        .select(F.col("first.row").alias("row"))
     )
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    return rows.join(kept, "row", "left_semi").drop("row", "simhash").toDF(*docs.columns)
