@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 
 import numpy as np
@@ -11,9 +12,11 @@ from conftest import to_pandas
 from traitlens.operators import features as feat
 from traitlens.operators.models import fit_ols, kept_features, screen_features, screened_fit
 from traitlens.operators.moments import Moments
+from traitlens.operators.resampling import ALL_ROWS, resampled_moments
 from traitlens.plans import holdout_jobs
 from traitlens.plans.influence_jobs import influence
 from traitlens.plans.model_jobs import TraitModelling
+from traitlens.plans.stability_jobs import selection_stability
 from traitlens.sources.tables import TRAITS
 
 
@@ -143,3 +146,43 @@ def test_scoring_drift_matches_pandas(spark, sf001):
         assert (line.null_train, line.null_score) == (values[train].isna().sum(), values[~train].isna().sum())
         assert line.ks == pytest.approx(ks)
         assert line.outside_share == pytest.approx(((b < a[0]) | (b > a[-1])).mean())
+
+
+def test_selection_stability_matches_single_resamples(spark):
+    table, rows = _table(spark)
+    rows = [r for r in rows if r["Extr"] is not None]
+    found = {(r[0], r[1]): r[2:] for r in selection_stability(table, 12)}
+    estimates = {t: [] for t in TRAITS}
+    for b in range(12):
+        half = [r for r in rows if hashlib.md5(f"{b}:{r['vlog_id']}".encode()).hexdigest()[0] < "8"]
+        mom = _moments({c: np.array([r[c] for r in half]) for c in [*feat.FEATURES, *TRAITS]})
+        kept = kept_features(mom, feat.FEATURES, 0.75)
+        for t in TRAITS:
+            estimates[t].append(screened_fit(mom, t, kept, 0.1).coefficients)
+    for t in TRAITS:
+        for f in feat.FEATURES:
+            values = [e[f] for e in estimates[t] if f in e]
+            n_models, share, positive, *spread = found[t, f]
+            assert (n_models, share) == (12, pytest.approx(len(values) / 12))
+            if values:
+                assert positive == pytest.approx(np.mean(np.array(values) > 0))
+                assert spread == pytest.approx(np.percentile(values, [5, 50, 95]).tolist())
+            else:
+                assert [positive, *spread] == [None] * 4
+
+
+def test_resampled_moments_with_null_targets(spark):
+    # Made-up rows: a target that is often null, a constant column, and a resample without rows.
+    random = np.random.default_rng(11)
+    x = random.normal(size=(300, 3)) * [1, 1e-3, 1] + [0, 5e3, 0]
+    rows = [(k, *map(float, row[:2]), 1.5, float(row[2]) if k % 3 else None) for k, row in enumerate(x)]
+    table = spark.createDataFrame(rows, "k int, a double, b double, c double, t double").repartition(6)
+    found = resampled_moments(table, ["a", "b", "c", "t"], ["t"], "array(k % 2 = 0, k < 0, true)", 3)
+    assert found[1][ALL_ROWS].n == 0 and found[1]["t"].n == 0
+    for resample, chosen in ((0, lambda k: k % 2 == 0), (2, lambda k: True)):
+        for name, used in ((ALL_ROWS, chosen), ("t", lambda k: chosen(k) and k % 3)):
+            own = np.array([r[1:4] for r in rows if used(r[0])])
+            mom = found[resample][name]
+            assert mom.n == len(own) and mom.is_constant("c") and not mom.is_constant("b")
+            np.testing.assert_allclose(mom.comoment[:3, :3], np.cov(own.T, bias=True) * len(own), atol=1e-9)
+            np.testing.assert_allclose(mom.maximum[:3], own.max(axis=0))
