@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 from array import array
 
 import pytest
 from odd_rows import documents, no_documents, sentence
 from tokenizers import Tokenizer
 
+from traitlens.llm.jobs import packed_pieces
 from traitlens.llm.packing import cut_into_pieces, pack_pieces
 from traitlens.llm.tokens import ByteBpe, encode_texts
 
@@ -31,13 +33,13 @@ def test_texts_encode_as_the_library_does(spark, library):
         "before<|endoftext|>after",
         "漢字🙂 don't  stop",
     ]
-    docs = documents(spark, texts, token_ids="1", decoded="'old'", _row="7")
+    docs = documents(spark, texts, token_ids="1", decoded="'old'", _unsplit="7")
     rows = encode_texts(docs, VOCABULARY, decode=True).collect()
     assert len(rows) == len(texts) + 3
     for row in rows:
         text = row.text or ""
         assert array("I", bytes(row.token_ids)).tolist() == library.encode(text, add_special_tokens=False).ids
-        assert row.decoded == text
+        assert row.decoded == text and row._unsplit == 7
     assert encode_texts(no_documents(spark), VOCABULARY).count() == 0
 
 
@@ -47,11 +49,13 @@ def test_joined_leaves_equal_one_pass(library):
     for letters in ("theinrs", "ACGT", "éß漢🙂", "-=#*", " \n\t", "a1!' "):
         for _ in range(60):
             text = "".join(choose.choice(letters) for _ in range(choose.randint(0, 400)))
+            whole = library.encode(text, add_special_tokens=False).ids
+            assert bpe.encode_packed(text) == array("I", whole).tobytes()
             runs: dict[int, list[list[int]]] = {}
             for run, _, part in bpe.fragments(text, 16):
                 runs.setdefault(run, []).append(bpe.encode(part))
             joined = [token for leaves in runs.values() for token in bpe.join_all(leaves)]
-            assert joined == library.encode(text, add_special_tokens=False).ids
+            assert joined == whole
 
 
 def test_packing_is_gapless_and_tight(spark):
@@ -77,3 +81,16 @@ def test_packing_is_gapless_and_tight(spark):
 def test_packing_nothing(spark):
     nothing = spark.createDataFrame([], "doc_id long, length long")
     assert pack_pieces(nothing).count() == 0
+
+
+def test_packed_documents_have_the_library_ids(spark, library):
+    texts = [sentence(seed, seed * 9) for seed in range(60)] + ["<|endoftext|> x", "a" * 9000, " " * 5000, "same"] * 2
+    found = packed_pieces(documents(spark, texts), VOCABULARY).toPandas()
+    for doc_id, text in enumerate([*texts, "", "", " \n\t "]):
+        ids = array("I", [*library.encode(text, add_special_tokens=False).ids, 2])
+        cuts = [0, *range((len(ids) - 1) % 1024 + 1, len(ids) + 1, 1024)]
+        own = found[found.doc_id == doc_id].sort_values("piece")
+        assert own.start.tolist() == cuts[:-1]
+        assert own.ids_crc32.tolist() == [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])]
+    places = found.sort_values(["sequence_id", "offset"])
+    assert (places.offset == places.groupby("sequence_id").length.cumsum() - places.length).all()

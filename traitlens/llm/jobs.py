@@ -18,12 +18,12 @@ from traitlens.llm.pii import BASE_KINDS, find_pii, fit_span_classifier
 from traitlens.llm.quality import apply_quality_rules, fit_quality_model
 from traitlens.llm.sharding import shard_records, winning_shard
 from traitlens.llm.simhash import near_duplicates
-from traitlens.llm.tokens import encode_texts
+from traitlens.llm.tokens import encode_split_texts, encode_texts
 from traitlens.llm.toxicity import fit_toxicity_model, score_toxicity
 from traitlens.llm.vectors import top_inner_products
 from traitlens.llm.warc import assemble_captures, read_warc, write_warc
 from traitlens.llm.whitening import fit_whitening, whiten
-from traitlens.session import work_dir
+from traitlens.session import stored, work_dir
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -50,11 +50,22 @@ def _vocabulary(path: str | None) -> str:
 
 def packed_pieces(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     """Tokenise ``docs`` and give each piece its place in a training sequence."""
-    encoded = encode_texts(docs.select("doc_id", "text"), _vocabulary(vocabulary_path)).drop("text")
-    pieces = cut_into_pieces(encoded, END_TOKEN).select(
-        "doc_id", "piece", "start", "length", F.crc32("piece_ids").alias("ids_crc32")
-    )
-    return pack_pieces(pieces)
+    vocabulary = _vocabulary(vocabulary_path)
+
+    def pieces(encoded: DataFrame) -> DataFrame:
+        return cut_into_pieces(encoded, END_TOKEN).select(
+            "doc_id", "text", "piece", "start", "length", F.crc32("piece_ids").alias("ids_crc32")
+        )
+
+    encoded = encode_split_texts(docs.select("doc_id", "text"), vocabulary)
+    # Texts are only kept where they have yet to be encoded.
+    waiting = F.when(F.col("token_ids").isNull(), F.coalesce("text", F.lit("")))
+    found = stored(pieces(encoded.withColumn("text", waiting)), "encoded-pieces")
+    unsplit = found.filter("piece is null").select("doc_id", "text")
+    found = found.filter("piece is not null")
+    if not unsplit.isEmpty():
+        found = found.unionByName(pieces(encode_texts(unsplit, vocabulary)))
+    return pack_pieces(found.drop("text"))
 
 
 def rotate_conversations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from traitlens.llm.arrow_batches import free_name
 from traitlens.session import stored
 
 CAPACITY = 1024
@@ -38,13 +39,14 @@ def cut_into_pieces(docs: DataFrame, end_token: int, capacity: int = CAPACITY) -
 
     Adds ``piece`` (from 0), ``start`` and ``length`` in tokens and ``piece_ids``.
     Only documents over ``capacity`` are cut: all pieces but the first are full.
+    Null ids give one row with a null ``piece``.
     """
     end = end_token.to_bytes(4, "little").hex()
     total = "(octet_length(token_ids) div 4)"
     first = f"(({total} - 1) % {capacity} + 1)"
     return (
         docs.withColumn("token_ids", F.expr(f"concat(token_ids, X'{end}')"))
-        .withColumn("piece", F.expr(f"explode(sequence(0, cast(({total} - 1) div {capacity} as int)))"))
+        .withColumn("piece", F.expr(f"explode_outer(sequence(0, cast(({total} - 1) div {capacity} as int)))"))
         .withColumn(
             "start",
             F.expr(f"if(piece = 0, 0L, cast({first} + (piece - 1) * {capacity} as long))"),
@@ -289,12 +291,11 @@ def pack_pieces(
     The pieces of a sequence lie from offset 0 without gaps. Repeated rows are
     pieces of their own. An empty table gives an empty table.
     """
-    pieces = stored(
-        pieces.drop("sequence_id", "offset").withColumn("_item", F.monotonically_increasing_id()),
-        "pieces",
-    )
+    pieces = pieces.drop("sequence_id", "offset")
+    own = free_name(pieces, "_item")
+    pieces = stored(pieces.withColumn(own, F.monotonically_increasing_id()), "pieces")
     open_items = pieces.filter(F.col("length") < capacity).select(
-        F.col("_item").alias("item"), F.col("length").cast("int").alias("size")
+        F.col(own).alias("item"), F.col("length").cast("int").alias("size")
     )
     packed, level = [], 0
     count = open_items.count()
@@ -308,7 +309,7 @@ def pack_pieces(
             left = 0
         packed.append(
             (bins.filter("not loose") if left else bins).select(
-                F.col("item").alias("_item"),
+                F.col("item").alias(own),
                 (F.col("bin") * 64 + level).alias("sequence_id"),
                 F.col("place").alias("offset"),
             )
@@ -316,8 +317,8 @@ def pack_pieces(
         open_items = bins.filter("loose").select("item", F.col("size").cast("int").alias("size"))
         count, level = left, level + 1
     whole = pieces.filter(F.col("length") == capacity).withColumns(
-        {"sequence_id": -1 - F.col("_item"), "offset": F.lit(0).cast("long")}
+        {"sequence_id": -1 - F.col(own), "offset": F.lit(0).cast("long")}
     )
     for placed in packed:
-        whole = whole.unionByName(pieces.join(placed, "_item"))
-    return whole.drop("_item")
+        whole = whole.unionByName(pieces.join(placed, own))
+    return whole.drop(own)

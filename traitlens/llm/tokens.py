@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traitlens.llm.arrow_batches import text_slices, with_arrays, with_fields
+from traitlens.llm.arrow_batches import free_name, text_slices, with_arrays, with_fields
 from traitlens.session import stored
 
 # How this family of vocabularies splits text before merging bytes.
@@ -79,6 +79,10 @@ class ByteBpe:
                 ids.extend(self._bpe.encode_ordinary(part))
         return ids
 
+    def encode_packed(self, text: str) -> bytes:
+        """What :meth:`encode` gives, as little-endian unsigned 32-bit integers."""
+        return self._bpe.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+
     def encode_plain(self, text: str) -> list[int]:
         """Token ids of ``text`` with added tokens in it taken as ordinary text."""
         return self._bpe.encode_ordinary(text)
@@ -163,6 +167,37 @@ def _unpacked(ids: bytes) -> list[int]:
     return array("I", ids).tolist()
 
 
+def _may_be_unsplit(text: str, leaf_chars: int) -> bool:
+    """True for every text with ``leaf_chars`` characters in a row that are all or never white space.
+
+    Such a run covers one of the stretches looked at, each half as long.
+    """
+    half = leaf_chars // 2
+    stretches = (text[at : at + half] for at in range(0, len(text) - half + 1, half))
+    return any(x.isspace() or len(x.split(None, 1)) == 1 for x in stretches)
+
+
+def encode_split_texts(
+    docs: DataFrame, vocabulary_path: str, text: str = "text", leaf_chars: int = LEAF_CHARS
+) -> DataFrame:
+    """Add ``token_ids`` as :func:`encode_texts` does, in one pass, but null for some texts.
+
+    Null marks texts that may have a long unsplit run. Store the result, and give those
+    texts to :func:`encode_texts`.
+    """
+    docs = docs.drop("token_ids")
+    with open(vocabulary_path, encoding="utf-8") as file:
+        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = _loaded(vocabulary.value)
+        for batch, texts in text_slices(batches, text):
+            ids = [None if _may_be_unsplit(x, leaf_chars) else bpe.encode_packed(x) for x in texts]
+            yield with_arrays(batch, token_ids=pa.array(ids, pa.binary()))
+
+    return docs.mapInArrow(encode, with_fields(docs, "token_ids binary"))
+
+
 def encode_texts(
     docs: DataFrame,
     vocabulary_path: str,
@@ -205,7 +240,8 @@ def encode_texts(
     ordinary = docs.filter(~unsplit).mapInArrow(
         append(lambda bpe, _, texts: [bpe.encode(x) for x in texts]), schema
     )
-    runs = stored(docs.filter(unsplit).withColumn("_unsplit", F.monotonically_increasing_id()), "runs")
+    own = free_name(docs, "_unsplit")
+    runs = stored(docs.filter(unsplit).withColumn(own, F.monotonically_increasing_id()), "runs")
     if runs.isEmpty():
         return ordinary
 
@@ -252,7 +288,7 @@ def encode_texts(
         return pa.Table.from_pydict(columns, pa.schema(types))
 
     joined = (
-        runs.select("_unsplit", text)
+        runs.select(F.col(own).alias("_unsplit"), text)
         .mapInArrow(cut, "_unsplit long, run long, leaf long, part string")
         .repartition("_unsplit", "run", "leaf")
         .mapInArrow(encode_leaves, "_unsplit long, run long, leaf long, ids binary")
@@ -262,4 +298,4 @@ def encode_texts(
             "_unsplit long, token_ids binary" + (", decoded string" if decode else ""),
         )
     )
-    return ordinary.unionByName(runs.join(joined, "_unsplit").drop("_unsplit"))
+    return ordinary.unionByName(runs.join(joined.withColumnRenamed("_unsplit", own), own).drop(own))
