@@ -13,6 +13,8 @@ holds more than a block and little is lost at block borders.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from heapq import nsmallest
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,8 @@ GENERATIONS = 12
 # One in so many bins of a block may go on to the next level.
 LOOSE_SHARE = 8
 
-Bins = list[list[int]]
+# A bin is the sum of its items' sizes and the list of its items.
+Bins = list[tuple[int, list[int]]]
 
 
 def cut_into_pieces(docs: DataFrame, end_token: int, capacity: int = CAPACITY) -> DataFrame:
@@ -65,6 +68,7 @@ class _Packer:
 
     def __init__(self, sizes: list[int], capacity: int, seed: int):
         self.sizes = sizes
+        self.total = sum(sizes)
         self.capacity = capacity
         self.random = np.random.default_rng(seed)
 
@@ -72,8 +76,8 @@ class _Packer:
         """Put ``items``, largest first, each into the fullest bin that still takes it."""
         by_room: list[list[int]] = [[] for _ in range(self.capacity + 1)]
         rooms = 0  # bit r is set while some bin has room r left
-        for at, members in enumerate(bins):
-            room = self.capacity - sum(self.sizes[i] for i in members)
+        for at, (filled, _) in enumerate(bins):
+            room = self.capacity - filled
             if room:
                 by_room[room].append(at)
                 rooms |= 1 << room
@@ -85,46 +89,45 @@ class _Packer:
                 at = by_room[room].pop()
                 if not by_room[room]:
                     rooms &= ~(1 << room)
-                bins[at].append(item)
+                filled, members = bins[at]
+                members.append(item)
+                bins[at] = filled + size, members
             else:
                 room, at = self.capacity, len(bins)
-                bins.append([item])
+                bins.append((size, [item]))
             if room > size:
                 by_room[room - size].append(at)
                 rooms |= 1 << (room - size)
         return bins
 
-    def fill(self, members: list[int]) -> int:
-        return sum(self.sizes[i] for i in members)
-
     def fitness(self, bins: Bins) -> tuple[int, int]:
         """Fewer bins first; among equals, room gathered in few bins."""
-        return -len(bins), sum(self.fill(members) ** 2 for members in bins)
+        return -len(bins), sum(filled * filled for filled, _ in bins)
 
     def cross(self, receiver: Bins, donor: Bins) -> Bins:
         """A child of ``receiver`` with about half of the donor's best-filled bins."""
-        ranked = sorted(donor, key=self.fill, reverse=True)[: max(1, len(donor) * 2 // 3)]
+        ranked = sorted(donor, key=itemgetter(0), reverse=True)[: max(1, len(donor) * 2 // 3)]
         chosen = self.random.random(len(ranked)) < 0.5
-        injected = [list(members) for members, take in zip(ranked, chosen) if take]
-        present = {i for members in injected for i in members}
+        injected = [(filled, members.copy()) for (filled, members), take in zip(ranked, chosen) if take]
+        present = {i for _, members in injected for i in members}
         child, displaced = injected, []
-        for members in receiver:
+        for filled, members in receiver:
             if present.isdisjoint(members):
-                child.append(list(members))
+                child.append((filled, members.copy()))
             else:
                 displaced += [i for i in members if i not in present]
         return self.open_emptiest(child, displaced)
 
     def open_emptiest(self, bins: Bins, displaced: list[int]) -> Bins:
         """Empty the bins with most room, and a few others, and place their items anew."""
-        order = sorted(range(len(bins)), key=lambda at: self.fill(bins[at]))
-        emptied = {*order[:4], *self.random.choice(len(bins), min(8, len(bins)), replace=False)}
-        displaced = displaced + [i for at in emptied for i in bins[at]]
-        return self.place(displaced, [m for at, m in enumerate(bins) if at not in emptied])
+        order = nsmallest(4, range(len(bins)), key=lambda at: bins[at][0])
+        emptied = {*order, *self.random.choice(len(bins), min(8, len(bins)), replace=False).tolist()}
+        displaced = displaced + [i for at in emptied for i in bins[at][1]]
+        return self.place(displaced, [x for at, x in enumerate(bins) if at not in emptied])
 
     def is_best(self, bins: Bins) -> bool:
         """True if no solution can have fewer bins."""
-        return (len(bins) - 1) * self.capacity < sum(self.sizes)
+        return (len(bins) - 1) * self.capacity < self.total
 
     def evolve(self, elites: list[Bins], population: int, generations: int) -> Bins:
         """The best solution after some generations, begun from ``elites``.
@@ -137,16 +140,16 @@ class _Packer:
         best = max(elites, key=self.fitness) if elites else self.place(range(len(self.sizes)), [])
         if self.is_best(best):
             return best
-        full = [members for members in best if self.fill(members) == self.capacity]
-        core = [members for members in best if self.fill(members) < self.capacity]
-        self.random.shuffle(full)
+        full = [one for one in best if one[0] == self.capacity]
+        core = [one for one in best if one[0] < self.capacity]
+        full = [full[at] for at in self.random.permutation(len(full))]
         core, full = core + full[: len(core)], full[len(core) :]
-        items = [i for members in core for i in members]
+        items = [i for _, members in core for i in members]
         people = [core]
         while len(people) < population:
             first = set(self.random.permutation(items)[: len(items) // 4].tolist())
             rest = [i for i in items if i not in first]
-            people.append(self.place(rest, self.place(list(first), [])))
+            people.append(self.place(rest, self.place(first, [])))
         for _ in range(generations):
             people.sort(key=self.fitness, reverse=True)
             if self.is_best(full + people[0]):
@@ -158,16 +161,17 @@ class _Packer:
 
 def _labels(bins: Bins, count: int) -> bytes:
     label = np.zeros(count, np.int32)
-    for at, members in enumerate(bins):
+    for at, (_, members) in enumerate(bins):
         label[members] = at
     return label.tobytes()
 
 
-def _bins(labels: bytes) -> Bins:
+def _bins(labels: bytes, sizes: list[int]) -> Bins:
     label = np.frombuffer(labels, np.int32)
     order = np.argsort(label, kind="stable")
     ends = np.flatnonzero(np.diff(label[order])) + 1
-    return [members.tolist() for members in np.split(order, ends)]
+    members = [part.tolist() for part in np.split(order, ends)]
+    return [(sum(map(sizes.__getitem__, part)), part) for part in members]
 
 
 _STATE = "block long, island int, items binary, sizes binary, solution binary, bins int"
@@ -202,7 +206,7 @@ def _pack_level(
         sizes = np.frombuffer(row["sizes"], np.int32).tolist()
         seed = [level, row["block"], row["island"], epoch]
         packer = _Packer(sizes, capacity, seed)
-        bins = packer.evolve([_bins(x) for x in elites], population, generations)
+        bins = packer.evolve([_bins(x, sizes) for x in elites], population, generations)
         return row | {"solution": _labels(bins, len(sizes)), "bins": len(bins)}
 
     def first_epoch(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
