@@ -115,14 +115,15 @@ def propose_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     hold. A null text has no spans.
     """
     steps = {kind: _candidates(kind) for kind in KINDS}
-    # The caller's columns stay apart from those of the steps, whatever their names.
-    row = F.struct(*(f"`{name}`" for name in docs.columns if name != "proposed")).alias("_row")
-    found = docs.select(row, F.coalesce(text, F.lit("")).alias("_text"))
+    # Numbers as names, so that the caller's columns may have any name.
+    docs = docs.drop("proposed")
+    numbered = docs.toDF(*map(str, range(len(docs.columns))))
+    found = numbered.withColumn("_text", F.coalesce(str(docs.columns.index(text)), F.lit("")))
     found = _settled(found, {f"_{kind}": step[0] for kind, step in steps.items()}).drop("_text")
     found = _settled(found, {f"_{kind}_sizes": step[1] for kind, step in steps.items()})
     found = _settled(found, {f"_{kind}_stretches": step[2] for kind, step in steps.items()})
     found = _settled(found, {"proposed": f"concat({', '.join(map(_spans, KINDS))})"})
-    return found.select("_row.*", "proposed")
+    return found.select(*numbered.columns, "proposed").toDF(*docs.columns, "proposed")
 
 
 def _settled(df: DataFrame, columns: dict[str, str]) -> DataFrame:
