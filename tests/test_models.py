@@ -155,3 +155,13 @@ def test_average_order_filter_leaves_no_pair_above_cutoff(spark):
             assert abs(mom.correlation(a, b)) <= 0.75
     assert len(steps) == 2 and "g5" in kept
     assert all(isinstance(s.r, float) and isinstance(s.mean_abs, float) for s in steps)
+
+
+def test_average_order_filter_compares_a_feature_with_the_whole_matrix():
+    r = np.array([[1, 0.5, 0.9, 0.2], [0.5, 1, 0.8, 0.6], [0.9, 0.8, 1, 0], [0.2, 0.6, 0, 1]])
+    mom = models.Moments(list("abcd"), 10, np.zeros(4), -np.ones(4), np.ones(4), r)
+    steps = models.prune_in_average_order(mom, list("abcd"), 0.75)
+    # Order b, c, a, d. First b (mean 0.63) against 0.48 for the matrix without c: b goes.
+    # Then c (mean 0.45) against 0.28 for the rest without a: c goes, though a's own mean is 0.55.
+    assert [(s.feature, s.partner) for s in steps] == [("b", "c"), ("c", "a")]
+    assert np.allclose([s.mean_abs for s in steps], [1.9 / 3, 0.45])

@@ -259,9 +259,10 @@ def prune_in_average_order(
     This is the exact-search variant of the filter in common modelling
     toolkits (Kuhn 2008): features are ordered by their mean ``|r|`` with all
     others, highest first (stable for ties); pairs ``(i, j)`` with ``i`` before
-    ``j`` are visited in that order, and when neither member is dropped yet and
-    ``|r| > cutoff``, the member whose mean ``|r|`` over the features still kept
-    is larger is dropped (``j`` on ties). Null correlations count as 0.
+    ``j`` are visited in that order. When neither member is dropped yet and
+    ``|r| > cutoff``, ``i`` is dropped if its own mean ``|r|`` is larger than the mean
+    of the whole matrix without the row of ``j``, otherwise ``j``. Both means
+    leave out dropped features. Null correlations count as 0.
     """
     p = len(features)
     absr = np.zeros((p, p))
@@ -277,9 +278,9 @@ def prune_in_average_order(
     dropped: list[int] = []
     steps: list[PruneStep] = []
 
-    def mean_kept(k: int) -> float:
-        others = [absr[k, m] for m in range(p) if m != k and m not in dropped]
-        return float(np.mean(others)) if others else 0.0
+    def mean_kept(rows: list[int]) -> float:
+        kept = [m for m in range(p) if m not in dropped]
+        return float(np.mean([absr[k, m] for k in rows for m in kept if m != k]))
 
     for a_pos in range(p - 1):
         i = order[a_pos]
@@ -287,10 +288,11 @@ def prune_in_average_order(
             j = order[b_pos]
             if i in dropped or j in dropped or not absr[i, j] > cutoff:
                 continue
-            mi, mj = mean_kept(i), mean_kept(j)
-            drop, keep, m = (i, j, mi) if mi > mj else (j, i, mj)
+            others = [k for k in range(p) if k != j and k not in dropped]
+            drop, keep = (i, j) if mean_kept([i]) > mean_kept(others) else (j, i)
+            m = mean_kept([drop])
             dropped.append(drop)
             steps.append(
-                PruneStep(len(steps) + 1, features[drop], features[keep], float(signed[i, j]), float(m))
+                PruneStep(len(steps) + 1, features[drop], features[keep], float(signed[i, j]), m)
             )
     return steps
