@@ -5,15 +5,18 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
+
+import pytest
 
 from traitlens.plans import entity_jobs, text_jobs
 from traitlens.sources.tables import Tables
 
 
-def _plan(df) -> str:
+def _plan(df, mode: str = "formatted") -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return buf.getvalue()
 
 
@@ -40,3 +43,14 @@ def test_word_count_plan_has_partial_aggregation(spark, sf001):
     plan = _plan(text_jobs.word_counts(spark, sf001))
     assert "HashAggregate" in plan and "partial_count" in plan
     assert os.path.basename(sf001) in plan
+
+
+@pytest.mark.parametrize("job", [text_jobs.duplicate_transcripts, text_jobs.redelivered_transcripts])
+def test_text_comparison_reads_the_texts_once(spark, sf001, job):
+    found = job(spark, sf001)
+    found.collect()
+    # The executed plan, where a shuffle that is used again stands without its scan.
+    plan = _plan(found, "simple").split("== Initial Plan ==")[0]
+    assert "== Final Plan ==" in plan
+    scans = re.findall(r"FileScan parquet \[[^]]*\bline#", plan)
+    assert len(scans) == 1

@@ -80,12 +80,8 @@ def redelivered_transcripts(spark: SparkSession, source_dir: str) -> DataFrame:
     delivery's text is ever assembled in one task.
     """
     rows = tr.transcript_rows(Tables(spark, source_dir).transcript_lines)
-    lines = (
-        rows.select("vlog_id", *tr.DELIVERY, "line_no", "line")
-        .distinct()
-        .withColumn("line", tr.strip_trailing_cr(F.col("line")))
-    )
-    prints = tr.text_fingerprints(lines, ["vlog_id", *tr.DELIVERY])
+    key = ["vlog_id", *tr.DELIVERY]
+    prints = tr.text_fingerprints(tr.chunked_lines(rows, key), key)
     text_id = F.struct("n_lines", "n_chars", "fp1", "fp2")
     per_vlog = prints.groupBy("vlog_id").agg(
         F.count(F.lit(1)).alias("n_deliveries"),
@@ -142,7 +138,7 @@ def duplicate_transcripts(spark: SparkSession, source_dir: str) -> DataFrame:
     gathered per group of identical texts.
     """
     lines = Tables(spark, source_dir).transcript_lines
-    current = tr.current_lines(lines, tr.pinned(tr.current_deliveries(lines)))
+    current = tr.chunked_current_lines(lines, tr.pinned(tr.current_deliveries(lines)))
     prints = tr.text_fingerprints(current, ["vlog_id"])
     groups = prints.groupBy("n_lines", "n_chars", "fp1", "fp2").agg(
         F.sort_array(F.collect_list("vlog_id")).alias("vlog_ids")

@@ -104,10 +104,15 @@ def chunked_current_lines(lines: DataFrame, current: DataFrame, chunk: int = 409
     over its chunks.
     """
     picked = transcript_rows(lines).join(current, ["vlog_id", *DELIVERY], "left_semi")
+    return chunked_lines(picked, ["vlog_id"], chunk)
+
+
+def chunked_lines(rows: DataFrame, key: list[str], chunk: int = 4096) -> DataFrame:
+    """Distinct ``key..., line_no, line``, partitioned by ``key`` and ``_chunk``."""
     return (
-        picked.select("vlog_id", "line_no", "line")
+        rows.select(*key, "line_no", "line")
         .withColumn("_chunk", F.coalesce(F.floor(F.col("line_no") / chunk), F.lit(0)))
-        .repartition("vlog_id", "_chunk")
+        .repartition(*key, "_chunk")
         .distinct()
         .withColumn("line", strip_trailing_cr(F.col("line")))
     )
@@ -217,7 +222,7 @@ def text_fingerprints(lines: DataFrame, key: list[str]) -> DataFrame:
     """Per group: ``n_lines``, ``n_chars`` and two order-sensitive fingerprints of its text.
 
     ``lines`` holds distinct ``line_no``/``line`` rows per group (already
-    stripped). The text a group would assemble (lines in ``line_no`` order,
+    stripped), best from :func:`chunked_lines`, so that their texts are read once. The text a group would assemble (lines in ``line_no`` order,
     joined by line feeds) is identified without assembling it: each line's
     rank comes from :func:`running_offset`, and the fingerprints are sums of
     two independent 64-bit hashes of ``(rank, line)``. Equal texts always get
