@@ -53,6 +53,16 @@ SCHEMAS: dict[str, T.StructType] = {
         [T.StructField("vlog_id", T.StringType())]
         + [T.StructField(m, T.DoubleType()) for m in MEASUREMENTS]
     ),
+    "personal_details": T.StructType(
+        [
+            T.StructField("vlog_id", T.StringType()),
+            T.StructField("kind", T.StringType()),
+            T.StructField("value", T.StringType()),
+        ]
+    ),
+    "redacted_texts": T.StructType(
+        [T.StructField("vlog_id", T.StringType()), T.StructField("text", T.StringType())]
+    ),
     "stop_words": T.StructType(
         [T.StructField("word", T.StringType()), T.StructField("lexicon", T.StringType())]
     ),
