@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from traitlens.functions.text import unicode_word_tokens
 from traitlens.sources import transcripts as tr
 
@@ -14,6 +16,9 @@ LINES = [
     ("V2", 8, ""),
     ("V2", 9, "    ... "),
     ("V3", 1, "ÉCOLE Straße"),
+    ("V4", 1, "__ _x_ a1.5b 3,a 1'000 a:b a..b"),
+    ("V4", 2, "cafe\u0301s \u0301e\u200d\u0301.\u0301e ˅ x˅y ½"),
+    ("V5", 1, "テレビ_1 漢字かな กข ש״ס ג' \u200ba\u200bb"),
 ]
 
 EXPECTED = {
@@ -21,6 +26,9 @@ EXPECTED = {
            "hello", "world", "vlog", "channel", "kind_of"],
     "V2": ["u.s.a", "test's", "quoted"],
     "V3": ["école", "straße"],
+    "V4": ["_x_", "a1.5b", "3", "a", "1'000", "a:b", "a", "b",
+           "cafe\u0301s", "e\u200d\u0301.\u0301e", "x˅y", "½"],
+    "V5": ["テレビ_1", "漢", "字", "か", "な", "ก", "ข", "ש״ס", "ג'", "a", "b"],
 }
 
 
@@ -32,3 +40,10 @@ def test_unicode_word_tokens_with_positions(spark):
         got.setdefault(r["vlog_id"], []).append((r["pos"], r["word"]))
     for vlog, words in EXPECTED.items():
         assert sorted(got[vlog]) == list(enumerate(words, start=1))
+
+
+def test_very_long_words(spark):
+    texts = [("a1" * 200_000,), ("a.b1_" * 100_000,), ("a," * 100_000,), (None,)]
+    table = spark.createDataFrame(texts, "text string")
+    sizes = [r.n for r in table.select(F.size(unicode_word_tokens(F.col("text"))).alias("n")).collect()]
+    assert sizes[:3] == [1, 1, 100_000] and sizes[3] in (None, -1)

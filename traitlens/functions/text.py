@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # A word token: one or more letters, digits or underscores, optionally followed
 # by groups of an apostrophe (ASCII ' or right single quotation mark U+2019) and
@@ -41,25 +39,51 @@ def word_tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def unicode_word_tokens(text: pd.Series) -> pd.Series:
+# Word-break classes of Unicode's text segmentation (UAX #29), as insides of character classes.
+# Marks and format characters belong to what stands before them; a zero-width space does not.
+_EXTEND = r"[\p{M}\p{Cf}\uFF9E\uFF9F&&[^\u200B]]"
+_KATAKANA = r"[\p{IsKatakana}\u3031-\u3035\u309B\u309C\u30A0\u30FC\uFF70&&[^\p{M}]]"
+# Signs that count as letters, though Unicode's general category calls them symbols or punctuation.
+_LETTER_SIGNS = (
+    r"\u00B8\u02C2-\u02C5\u02D2-\u02D7\u02DE\u02DF\u02E5-\u02EB\u02ED\u02EF-\u02FF"
+    r"\u055A-\u055C\u055E\u058A\u05F3\uA708-\uA716\uA720\uA721\uA789\uA78A\uAB5B"
+)
+# Letters of scripts that write words without spaces stand alone.
+_LETTER = (
+    rf"[\p{{IsAlphabetic}}{_LETTER_SIGNS}"
+    r"&&[^\p{M}\p{Nd}\p{IsIdeographic}\p{IsHiragana}\p{IsKatakana}\u30FC\uFF70\uFF9E\uFF9F"
+    r"\p{IsThai}\p{IsLao}\p{IsMyanmar}\p{IsKhmer}\p{IsTai_Le}\p{IsNew_Tai_Lue}\p{IsTai_Tham}\p{IsTai_Viet}]]"
+)
+_DIGIT = r"[\p{Nd}\u066B]"
+_JOINER = r"[\p{Pc}\u202F]"
+# What joins two letters, two digits, or both.
+_IN_BOTH = r".'‘’․﹒＇．"
+_IN_WORDS = rf"[{_IN_BOTH}:·\u0387\u055F\u05F4‧︓﹕：]"
+_IN_NUMBERS = rf"[{_IN_BOTH},;\u037E\u0589\u060C\u060D\u066C\u07F8⁄︐︔﹐﹔，；]"
+
+
+def _unicode_word_pattern() -> str:
+    def run(of: str) -> str:
+        return rf"{of}[{of}{_EXTEND}]*+"
+
+    # Hebrew writes abbreviations and numbers with quotation marks.
+    hebrew = r"(?<=\p{IsHebrew})(?:'|\"(?=\p{IsHebrew}))"
+    letters = rf"{run(_LETTER)}(?:{_IN_WORDS}{_EXTEND}*+(?={_LETTER})|{hebrew}{_EXTEND}*+)?+"
+    digits = rf"{run(_DIGIT)}(?:{_IN_NUMBERS}{_EXTEND}*+(?={_DIGIT}))?+"
+    part = rf"(?:(?:{letters}|{digits})++|{run(_KATAKANA)})"
+    joined = rf"(?:{run(_JOINER)})"
+    return rf"{joined}?+{part}(?:{joined}{part})*+{joined}?+|[\p{{L}}\p{{N}}]{_EXTEND}*+"
+
+
+UNICODE_WORD_PATTERN = _unicode_word_pattern()
+
+
+def unicode_word_tokens(text: Column) -> Column:
     """Lower-case words of each text by Unicode default word boundaries (UAX #29).
 
     Segments between word boundaries are kept when they contain a letter or a
     digit, so "3.5", "1,000" and "u.s.a" stay whole and punctuation, spaces and
-    emoji are dropped. Runs on Arrow batches; only the per-line split is Python.
+    emoji are dropped.
     """
-    import regex
-
-    boundary = regex.compile(r"(?w)\b")
-    wordlike = regex.compile(r"[\p{L}\p{N}]")
-
-    def split(value):
-        if value is None:
-            return []
-        low = value.lower()
-        cuts = sorted({0, len(low), *(m.start() for m in boundary.finditer(low))})
-        parts = (low[a:b] for a, b in zip(cuts, cuts[1:]))
-        return [p for p in parts if wordlike.search(p)]
-
-    return text.map(split)
+    words = F.regexp_extract_all(F.lower(text), F.lit(UNICODE_WORD_PATTERN), 0)
+    return F.filter(words, lambda word: word.rlike(r"[\p{L}\p{N}]"))
