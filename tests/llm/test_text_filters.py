@@ -6,8 +6,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from odd_rows import documents, no_documents, sentence
 
+from traitlens.llm import quality
 from traitlens.llm.licenses import LicenceIndex, fit_licence_index, scan_licences
 from traitlens.llm.pii import estimate_reliabilities, find_pii, fit_span_classifier, redact
 from traitlens.llm.quality import apply_quality_rules, fit_quality_model, text_counts
@@ -180,3 +182,13 @@ def test_classifier_leaves_broken_numbers_and_long_words_alone(spark):
     assert all([s.kind for s in rows[k]] == ["secret"] for k in range(30))
     assert not any(rows[k] for k in range(30, 62))
     assert find_pii(no_documents(spark), fit_span_classifier(no_documents(spark))).count() == 0
+
+
+def test_every_trusted_document_shapes_the_quality_model(spark):
+    texts = [sentence(seed, 20 + seed) for seed in range(40)]
+    model = fit_quality_model(documents(spark, texts), spark.range(30).toDF("doc_id"))
+    size = 1 << quality.BUCKET_BITS
+    single = [np.bincount(quality.hashed_trigrams(text), minlength=size) for text in [*texts, "", "", " \n\t "]]
+    # An empty text still has the line feeds around it.
+    expected = quality.log_ratios(sum(single[:30]), sum(single))
+    assert np.array_equal(model.weights, expected)

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traitlens.llm.arrow_batches import text_slices, with_arrays, with_fields
+from traitlens.operators.quantiles import exact_quantiles
+from traitlens.session import stored
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -26,8 +28,6 @@ WINDOW_WORDS = 8
 BUCKET_BITS = 15
 # Trigrams of the raw corpus that count as seen in the trusted texts beforehand.
 PRIOR_TRIGRAMS = 10_000
-# Largest number of trusted documents that a model is fitted on.
-MAX_TRUSTED = 20_000
 # Share of the trusted documents that may score below the threshold.
 TRUSTED_LOSS = 0.002
 MIN_WORDS = 20
@@ -84,32 +84,37 @@ def hashed_trigrams(text: str) -> np.ndarray:
     return trigram * np.uint32(2654435761) >> np.uint32(32 - BUCKET_BITS)
 
 
-def trigram_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Occurrences of each bucket over all texts; only one number per bucket is gathered."""
+def trigram_counts(docs: DataFrame, text: str, part: str, parts: int) -> np.ndarray:
+    """Occurrences of each bucket over all texts, one row for each ``part`` of the documents.
+
+    Only one number per part and bucket is gathered.
+    """
+    shape = (parts, 1 << BUCKET_BITS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << BUCKET_BITS, np.int64)
-        for _, texts in text_slices(batches, text):
-            for value in texts:
+        total = np.zeros(shape, np.int64)
+        for batch, texts in text_slices(batches, text):
+            for own, value in zip(batch.column(part).to_pylist(), texts):
                 found = hashed_trigrams(value)
-                total += np.bincount(found, minlength=len(total)) if len(found) > 4096 else 0
-                if len(found) <= 4096:
-                    np.add.at(total, found, 1)
+                if len(found) > 4096:
+                    total[own] += np.bincount(found, minlength=shape[1])
+                else:
+                    np.add.at(total[own], found, 1)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(seen, pa.int64()), pa.array(total[seen])], names=["bucket", "n"]
+            [pa.array(seen, pa.int64()), pa.array(total.ravel()[seen])], names=["bucket", "n"]
         )
 
     rows = (
-        docs.select(text)
+        docs.select(text, part)
         .mapInArrow(count, "bucket long, n long")
         .groupBy("bucket")
         .agg(F.sum("n").alias("n"))
         .collect()
     )
-    counts = np.zeros(1 << BUCKET_BITS, np.int64)
+    counts = np.zeros(shape, np.int64)
     for row in rows:
-        counts[row.bucket] = row.n
+        counts.flat[row.bucket] = row.n
     return counts
 
 
@@ -134,38 +139,35 @@ class QualityModel:
     threshold: float
 
 
-def fit_quality_model(
-    docs: DataFrame, trusted: DataFrame, text: str = "text", max_trusted: int = MAX_TRUSTED
-) -> QualityModel:
-    """Compare trusted documents with the whole corpus.
+def fit_quality_model(docs: DataFrame, trusted: DataFrame, text: str = "text") -> QualityModel:
+    """Compare all trusted documents with the whole corpus.
 
-    ``trusted`` holds the ``doc_id`` of documents known to be good. At most
-    ``max_trusted`` of them are used, chosen by a hash of the id: half for the
-    trigram counts, half for the threshold. The corpus is counted in full.
-    Without trusted documents every document passes.
+    ``trusted`` holds the ``doc_id`` of documents known to be good. All of them count
+    for the ratio and for the threshold. So that no document is judged by its own
+    trigrams, the threshold takes the scores that each half of them gets from the
+    ratio of the other half. Without trusted documents every document passes.
     """
-    sample = trusted.select("doc_id").filter("doc_id is not null").distinct()
-    sample = sample.orderBy(F.xxhash64("doc_id")).limit(max_trusted)
-    halves = [
-        docs.select("doc_id", text).join(
-            F.broadcast(sample.filter(f"pmod(xxhash64(doc_id, 7), 2) = {half}")), "doc_id"
-        )
-        for half in (0, 1)
-    ]
-    weights = log_ratios(trigram_counts(halves[0], text), trigram_counts(docs, text))
+    half = F.expr("cast(pmod(xxhash64(doc_id, 7), 2) as int)")
+    known = trusted.select("doc_id").filter("doc_id is not null").distinct().withColumn("_part", half)
+    texts = docs.select("doc_id", text)
+    # Part 2 holds the documents that nobody vouched for.
+    parts = texts.join(known, "doc_id", "left").fillna(2, "_part")
+    counts = trigram_counts(parts, text, "_part", 3)
+    corpus = counts.sum(axis=0)
+    by_other_half = [log_ratios(counts[1 - own], corpus) for own in (0, 1)]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_slices(batches, text):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([ratio_score(weights, x) for x in texts], pa.float64())], names=["score"]
-            )
-
-    threshold = (
-        halves[1].select(text).mapInArrow(score, "score double")
-        .agg(F.percentile("score", F.lit(TRUSTED_LOSS)))
-        .first()[0]
+        for batch, values in text_slices(batches, text):
+            owns = batch.column("_part").to_pylist()
+            scores = [ratio_score(by_other_half[own], x) for own, x in zip(owns, values)]
+            yield pa.RecordBatch.from_arrays([pa.array(scores, pa.float64())], names=["score"])
+
+    scores = texts.join(known, "doc_id").select(text, "_part").mapInArrow(score, "score double")
+    found = exact_quantiles(
+        stored(scores, "trusted-scores").withColumn("all", F.lit(0)), "all", "score", [TRUSTED_LOSS]
     )
-    return QualityModel(weights, float("-inf") if threshold is None else threshold)
+    threshold = found[0][TRUSTED_LOSS] if found else float("-inf")
+    return QualityModel(log_ratios(counts[:2].sum(axis=0), corpus), threshold)
 
 
 def apply_quality_rules(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
