@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+from traitlens.operators import known_values
 from traitlens.plans.redaction_jobs import write_redaction_audit
 from traitlens.session import work_dir
 from traitlens.sources.tables import SCHEMAS, Tables
@@ -99,3 +101,12 @@ def test_spellings_copies_and_empty_values(spark):
         personal_details=tables.personal_details.limit(0), redacted_texts=tables.redacted_texts.limit(0)
     )
     assert audit(spark, empty) == ({}, {"any_email": (0, 0, 0), "any_phone": (0, 0, 0)})
+
+
+def test_only_runs_that_may_be_values_are_compared(spark):
+    values = spark.createDataFrame([("annlee",), ("2125550142",), ("é𝒳",)], "found string")
+    table = known_values._hash_table(values, 16)
+    text = "Ann Lee met " + "other people " * 40_000 + "at 212-555-0142, ann lee. 𝒳"
+    runs = sum(known_values._word_runs(text, np.array([2, 6, 10]), table), Counter())
+    assert runs["annlee"] == 2 and runs["2125550142"] == 1
+    assert len(runs) == 2
