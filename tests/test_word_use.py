@@ -86,3 +86,18 @@ def test_groups_and_odd_rows_change_nothing(spark, monkeypatch):
             np.testing.assert_allclose(one.coefficients, weights, atol=1e-9)
             assert one.intercept == pytest.approx(intercept, abs=1e-9)
     assert ridge.choose_penalties(table, 10, 3, 4, [1.0, 10.0])[2] == (10.0, None)
+
+
+def test_penalties_share_their_products(spark, monkeypatch):
+    random = np.random.default_rng(7)
+    x, y = random.random((60, 8)), random.normal(size=60)
+    rows = [(at % 5, [float(y[at])], list(range(8)), x[at].tolist()) for at in range(60)]
+    table = spark.createDataFrame(rows, ridge.ROW_SCHEMA)
+    widths, total = [], ridge._total
+    monkeypatch.setattr(ridge, "_total", lambda *args: widths.append(args[2]) or total(*args))
+    penalties = [10.0, 0.1, 1.0]
+    for fit, penalty in zip(ridge.fit_ridge(table, 8, [(ridge.Sample(0), p) for p in penalties]), penalties):
+        intercept, weights = closed_form(x, y, penalty)
+        np.testing.assert_allclose(fit.coefficients, weights, atol=1e-9)
+        assert fit.intercept == pytest.approx(intercept, abs=1e-9)
+    assert set(widths[1:]) == {1}

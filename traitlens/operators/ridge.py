@@ -24,6 +24,8 @@ SLICE_ENTRIES = 1 << 16
 BLOCK = 4096
 # Residual, as a share of the right side, at which a model is solved.
 PRECISION = 1e-10
+# Share of its sample's residual at which a model with a larger penalty is solved.
+SOLVED_FACTOR = 1e-30
 # A predictor whose variance is below this share of its mean square is constant.
 CONSTANT = 1e-12
 
@@ -184,8 +186,16 @@ def _scales(table: DataFrame, size: int, samples: list[Sample]) -> _Scales:
 def _solve(
     table: DataFrame, size: int, models: list[tuple[Sample, float]]
 ) -> Iterator[RidgeFit]:
-    """Fit the models of one group together by conjugate gradients."""
-    samples, penalties = [m[0] for m in models], np.array([m[1] for m in models])
+    """Fit the models of one group together by conjugate gradients.
+
+    Models of one sample that differ only in their penalty share all products: the steps of
+    the least penalty also give those of the others (shifted conjugate gradients).
+    """
+    samples = list(dict.fromkeys(sample for sample, _ in models))
+    own = np.array([samples.index(sample) for sample, _ in models])
+    penalties = np.array([penalty for _, penalty in models])
+    least = np.array([penalties[own == at].min() for at in range(len(samples))])
+    extra = penalties - least[own]
     scales = _scales(table, size, samples)
     rows = np.maximum(scales.n, 1)
 
@@ -197,29 +207,42 @@ def _solve(
             return some.spread((some.times(weights) - shift) * some.used(samples), size)
 
         found = _total(table, products, len(samples)) / rows
-        return (found[:-1] - scales.means * found[-1]) * scales.inverse + penalties * directions
+        return (found[:-1] - scales.means * found[-1]) * scales.inverse + least * directions
 
-    solution = np.zeros_like(scales.right_side)
     residual = scales.right_side.copy()
     direction = residual.copy()
     squares = (residual**2).sum(axis=0)
     enough = squares * PRECISION**2
+    last_step, last_turn = np.ones(len(samples)), np.zeros(len(samples))
+    # A model's residual is that of its sample's least penalty times a factor.
+    solution, directions = np.zeros((size, len(models))), residual[:, own]
+    factor, last_factor = np.ones(len(models)), np.ones(len(models))
     for _ in range(2 * size + 10):
-        open_models = squares > enough
-        if not open_models.any():
+        unsolved = squares > enough
+        if not unsolved.any():
             break
         product = multiplied(direction)
-        step = np.where(open_models, squares / np.maximum((direction * product).sum(axis=0), 1e-300), 0)
-        solution += step * direction
+        step = np.where(unsolved, squares / np.maximum((direction * product).sum(axis=0), 1e-300), 0)
         residual -= step * product
-        following = np.where(open_models, (residual**2).sum(axis=0), squares)
-        direction = residual + np.where(open_models, following / np.maximum(squares, 1e-300), 0) * direction
+        following = np.where(unsolved, (residual**2).sum(axis=0), squares)
+        turn = np.where(unsolved, following / np.maximum(squares, 1e-300), 0)
+
+        live = unsolved[own] & (factor > SOLVED_FACTOR)
+        before = last_factor * last_step[own]
+        bend = step[own] * last_turn[own] * (last_factor - factor)
+        shrink = np.where(live, before / np.where(live, bend + before * (1 + extra * step[own]), 1), 0)
+        solution += step[own] * shrink * directions
+        last_factor, factor = np.where(live, factor, last_factor), np.where(live, factor * shrink, factor)
+        directions = factor * residual[:, own] + turn[own] * shrink**2 * directions
+
+        direction = residual + turn * direction
+        last_step, last_turn = np.where(unsolved, step, last_step), turn
         squares = following
-    coefficients = solution * scales.inverse
-    intercepts = scales.target_means - (scales.means * coefficients).sum(axis=0)
+    coefficients = solution * scales.inverse[:, own]
+    intercepts = scales.target_means[own] - (scales.means[:, own] * coefficients).sum(axis=0)
     for at, (sample, penalty) in enumerate(models):
         yield RidgeFit(
-            sample, penalty, int(scales.n[at]), float(intercepts[at]), coefficients[:, at].copy()
+            sample, penalty, int(scales.n[own[at]]), float(intercepts[at]), coefficients[:, at].copy()
         )
 
 
@@ -273,8 +296,8 @@ def choose_penalties(
     models = [
         (Sample(target, fold), penalty)
         for target in range(targets)
-        for penalty in penalties
         for fold in range(folds)
+        for penalty in penalties
     ]
     totals = {(t, penalty): np.zeros(2) for t in range(targets) for penalty in penalties}
     for group in _groups(models, size):
