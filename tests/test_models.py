@@ -165,3 +165,13 @@ def test_average_order_filter_compares_a_feature_with_the_whole_matrix():
     # Then c (mean 0.45) against 0.28 for the rest without a: c goes, though a's own mean is 0.55.
     assert [(s.feature, s.partner) for s in steps] == [("b", "c"), ("c", "a")]
     assert np.allclose([s.mean_abs for s in steps], [1.9 / 3, 0.45])
+
+
+def test_all_correlations_at_once_equal_single_ones():
+    random = np.random.default_rng(3)
+    x = random.normal(size=(50, 5))
+    x[:, 2] = 4.0
+    names, away = list("abcde"), x - x.mean(axis=0)
+    mom = Moments(names, 50, x.mean(axis=0), x.min(axis=0), x.max(axis=0), away.T @ away)
+    single = [[mom.correlation(a, b) or 0.0 for b in names] for a in names]
+    assert np.array_equal(mom.correlations(names), single)

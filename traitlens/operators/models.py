@@ -45,32 +45,21 @@ def prune_correlated(
     features and drops the member with the larger mean (the later name when
     equal). A null correlation (constant column) counts as 0.
     """
-    absr = {}
-    signed = {}
-    for a in features:
-        for b in features:
-            if a != b:
-                r = mom.correlation(a, b)
-                signed[(a, b)] = r if r is not None else 0.0
-                absr[(a, b)] = round(abs(r), digits) if r is not None else 0.0
+    signed = mom.correlations(features)
+    absr = np.array([[round(r, digits) for r in row] for row in np.abs(signed).tolist()])
+    place = {f: i for i, f in enumerate(features)}
+    high = np.argwhere(np.triu(absr > cutoff, 1)).tolist()
+    pairs = sorted((-absr[i, j], *sorted((features[i], features[j]))) for i, j in high)
     remaining = list(features)
     steps: list[PruneStep] = []
-    while True:
-        best = None
-        for i, a in enumerate(remaining):
-            for b in remaining[i + 1 :]:
-                x, y = (a, b) if a < b else (b, a)
-                v = absr[(x, y)]
-                if v > cutoff and (best is None or (-v, x, y) < (-best[0], best[1], best[2])):
-                    best = (v, x, y)
-        if best is None:
-            return steps
-
-        def mean_abs(f: str) -> float:
-            others = [absr[(f, g)] for g in remaining if g != f]
-            return round(float(np.mean(others)), digits) if others else 0.0
-
-        _, x, y = best
+
+    def mean_abs(f: str) -> float:
+        others = absr[place[f], [place[g] for g in remaining if g != f]]
+        return round(float(np.mean(others)), digits)
+
+    for _, x, y in pairs:
+        if x not in remaining or y not in remaining:
+            continue
         mx, my = mean_abs(x), mean_abs(y)
         if mx > my:
             drop, keep, m = x, y, mx
@@ -78,8 +67,9 @@ def prune_correlated(
             drop, keep, m = y, x, my
         else:
             drop, keep, m = (y, x, my) if y > x else (x, y, mx)
-        steps.append(PruneStep(len(steps) + 1, drop, keep, signed[(x, y)], m))
+        steps.append(PruneStep(len(steps) + 1, drop, keep, float(signed[place[x], place[y]]), m))
         remaining.remove(drop)
+    return steps
 
 
 def screen_features(
@@ -108,10 +98,11 @@ def retained_terms(mom: Moments, candidates: list[str], tol: float = 1e-10) -> l
     ``tol`` times its total sum of squares. Features are compared on a common
     scale, so that one with very large values does not hide a dependence.
     """
+    varying = [f for f in candidates if not mom.is_constant(f)]
+    if _clearly_independent(mom, varying):
+        return varying
     kept: list[str] = []
-    for f in candidates:
-        if mom.is_constant(f):
-            continue
+    for f in varying:
         if kept:
             scaled, _ = _unit_scale(mom, [*kept, f])
             with_kept = scaled[:-1, -1]
@@ -122,6 +113,21 @@ def retained_terms(mom: Moments, candidates: list[str], tol: float = 1e-10) -> l
     return kept
 
 
+def _clearly_independent(mom: Moments, columns: list[str], least: float = 1e-6) -> bool:
+    """Whether the columns before it leave each column at least this share of its spread.
+
+    One factorisation tells for all of them; closer cases need a look at each column.
+    """
+    at = [mom.index(c) for c in columns]
+    if len(set(at)) < len(at) or not (np.diag(mom.comoment)[at] > 0).all():
+        return False
+    try:
+        left = np.diag(np.linalg.cholesky(_unit_scale(mom, columns)[0])) ** 2
+    except np.linalg.LinAlgError:
+        return False
+    return bool((left > least).all())
+
+
 def _unit_scale(mom: Moments, columns: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Co-moments of ``columns`` divided to a diagonal of ones, and the divisors."""
     at = [mom.index(c) for c in columns]

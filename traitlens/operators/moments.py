@@ -55,6 +55,16 @@ class Moments:
             self.names, left, self.mean - away / left, self.minimum, self.maximum, comoment
         )
 
+    def correlations(self, names: list[str]) -> np.ndarray:
+        """:meth:`correlation` of all pairs of ``names``, with 0 where there is none."""
+        at = [self.index(name) for name in names]
+        spread = np.diag(self.comoment)[at]
+        varying = (self.maximum[at] > self.minimum[at]) & (self.n > 1)
+        den = np.sqrt(np.outer(spread, spread))
+        usable = np.outer(varying, varying) & (den > 0)
+        found = self.comoment[np.ix_(at, at)] / np.where(usable, den, 1)
+        return np.where(usable, np.clip(found, -1.0, 1.0), 0.0)
+
     def correlation(self, a: str, b: str) -> float | None:
         """Pearson correlation, None when either column is constant or n < 2."""
         if self.n < 2 or self.is_constant(a) or self.is_constant(b):
