@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
+from traitlens.functions import text
 from traitlens.functions.text import unicode_word_tokens
 from traitlens.sources import transcripts as tr
 
@@ -47,3 +50,21 @@ def test_very_long_words(spark):
     table = spark.createDataFrame(texts, "text string")
     sizes = [r.n for r in table.select(F.size(unicode_word_tokens(F.col("text"))).alias("n")).collect()]
     assert sizes[:3] == [1, 1, 100_000] and sizes[3] in (None, -1)
+
+
+def test_common_lines_take_the_fast_pattern_and_keep_their_words(spark):
+    # Made-up mixes of letters, digits and signs.
+    choose = random.Random(5)
+    signs = "aAéßÿöz1234__..''‘’::,,;;“ –…Ç"
+    texts = [("".join(choose.choice(signs) for _ in range(choose.randint(0, 25))),) for _ in range(3000)]
+    lines = spark.createDataFrame(texts, "line string")
+    every = F.regexp_extract_all(F.lower("line"), F.lit(text.UNICODE_WORD_PATTERN), 0)
+    assert lines.filter(F.lower("line").rlike(text.COMMON_TEXT)).count() == 3000
+    assert lines.filter(unicode_word_tokens(F.col("line")) != every).count() == 0
+
+
+def test_positions_need_no_extra_tokenising(spark):
+    lines = spark.createDataFrame(LINES, "vlog_id string, line_no int, line string")
+    plan = tr.positioned_tokens(lines)._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the words and once for the sums of the lines before.
+    assert plan.count("regexp_extract_all(") == 2

@@ -257,11 +257,8 @@ def positioned_tokens(lines: DataFrame, chunk_lines: int = 4096, tokenizer=word_
     prefix sum (:func:`running_offset`). ``tokenizer`` maps a line column to an
     array of tokens.
     """
-    toks = (
-        line_token_arrays(lines, tokenizer)
-        .withColumn("n_tok", F.size("tokens"))
-        .filter(F.col("n_tok") > 0)
-    )
+    # Lines without tokens stay: Spark would tokenise every line once more to filter them out.
+    toks = line_token_arrays(lines, tokenizer).withColumn("n_tok", F.array_size("tokens"))
     with_offsets = running_offset(toks, ["vlog_id"], "line_no", "n_tok", chunk_lines)
     return with_offsets.select(
         "vlog_id", "offset", F.posexplode("tokens").alias("idx", "word")
