@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
-from odd_rows import sentence
+import numpy as np
+from odd_rows import documents, sentence
 
 import corpus_pipeline
+from traitlens.llm import quality
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -38,3 +40,18 @@ def test_every_stage_takes_effect(spark, tmp_path):
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
     texts = corpus_pipeline.redact_personal_data(spark, docs, str(tmp_path)).filter("doc_id = 201")
     assert "<EMAIL>" in texts.first().text and "ann400" not in texts.first().text
+
+
+def test_the_first_stage_learns_from_every_trusted_document(spark, monkeypatch, tmp_path):
+    docs = documents(spark, [sentence(seed, 30) for seed in range(24)])
+    labels = [(at, int(at < 16)) for at in range(24)]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    models, apply = [], corpus_pipeline.apply_quality_rules
+    monkeypatch.setattr(
+        corpus_pipeline, "apply_quality_rules", lambda docs, model: models.append(model) or apply(docs, model)
+    )
+    corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path))
+    size = 1 << quality.BUCKET_BITS
+    texts = [row.text or "" for row in docs.orderBy("doc_id").collect()]
+    single = [np.bincount(quality.hashed_trigrams(text), minlength=size) for text in texts]
+    assert np.array_equal(models[0].weights, quality.log_ratios(sum(single[:16]), sum(single)))
