@@ -192,3 +192,16 @@ def test_every_trusted_document_shapes_the_quality_model(spark):
     # An empty text still has the line feeds around it.
     expected = quality.log_ratios(sum(single[:30]), sum(single))
     assert np.array_equal(model.weights, expected)
+
+
+def test_threshold_compares_each_trusted_document_with_all_others(spark):
+    texts = [sentence(seed, 20 + seed) for seed in range(40)]
+    docs, trusted = documents(spark, texts), spark.range(30).toDF("doc_id")
+    size = 1 << quality.BUCKET_BITS
+    single = [np.bincount(quality.hashed_trigrams(text), minlength=size) for text in [*texts, "", "", " \n\t "]]
+    scores = [
+        quality.ratio_score(quality.log_ratios(sum(single[:30]) - single[at], sum(single)), texts[at])
+        for at in range(30)
+    ]
+    expected = np.quantile(scores, quality.TRUSTED_LOSS)
+    assert abs(fit_quality_model(docs, trusted).threshold - expected) < 1e-6

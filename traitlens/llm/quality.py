@@ -84,43 +84,44 @@ def hashed_trigrams(text: str) -> np.ndarray:
     return trigram * np.uint32(2654435761) >> np.uint32(32 - BUCKET_BITS)
 
 
-def trigram_counts(docs: DataFrame, text: str, part: str, parts: int) -> np.ndarray:
-    """Occurrences of each bucket over all texts, one row for each ``part`` of the documents.
-
-    Only one number per part and bucket is gathered.
-    """
-    shape = (parts, 1 << BUCKET_BITS)
+def trigram_counts(docs: DataFrame, text: str) -> np.ndarray:
+    """Occurrences of each bucket over all texts; only one number per bucket is gathered."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape, np.int64)
-        for batch, texts in text_slices(batches, text):
-            for own, value in zip(batch.column(part).to_pylist(), texts):
+        total = np.zeros(1 << BUCKET_BITS, np.int64)
+        for _, texts in text_slices(batches, text):
+            for value in texts:
                 found = hashed_trigrams(value)
                 if len(found) > 4096:
-                    total[own] += np.bincount(found, minlength=shape[1])
+                    total += np.bincount(found, minlength=len(total))
                 else:
-                    np.add.at(total[own], found, 1)
+                    np.add.at(total, found, 1)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(seen, pa.int64()), pa.array(total.ravel()[seen])], names=["bucket", "n"]
+            [pa.array(seen, pa.int64()), pa.array(total[seen])], names=["bucket", "n"]
         )
 
     rows = (
-        docs.select(text, part)
+        docs.select(text)
         .mapInArrow(count, "bucket long, n long")
         .groupBy("bucket")
         .agg(F.sum("n").alias("n"))
         .collect()
     )
-    counts = np.zeros(shape, np.int64)
+    counts = np.zeros(1 << BUCKET_BITS, np.int64)
     for row in rows:
-        counts.flat[row.bucket] = row.n
+        counts[row.bucket] = row.n
     return counts
 
 
+def corpus_shares(corpus: np.ndarray) -> np.ndarray:
+    """Probability of each bucket in the corpus, never 0."""
+    return (corpus + 1) / (corpus.sum() + len(corpus))
+
+
 def log_ratios(trusted: np.ndarray, corpus: np.ndarray) -> np.ndarray:
     """Log of trusted over corpus probability for each bucket."""
-    raw = (corpus + 1) / (corpus.sum() + len(corpus))
+    raw = corpus_shares(corpus)
     target = (trusted + PRIOR_TRIGRAMS * raw) / (trusted.sum() + PRIOR_TRIGRAMS)
     return np.log(target / raw).astype(np.float32)
 
@@ -131,6 +132,21 @@ def ratio_score(weights: np.ndarray, text: str) -> float:
     return float(weights[found].mean()) if text and len(found) else 0.0
 
 
+def score_without_own(trusted: np.ndarray, raw: np.ndarray, text: str) -> float:
+    """Score of a trusted ``text`` by the ratio that all other trusted documents give.
+
+    ``trusted`` are the counts with those of ``text``; ``raw`` is the share of each
+    bucket in the corpus.
+    """
+    found = hashed_trigrams(text)
+    if not text or not len(found):
+        return 0.0
+    # A text that is not among the trusted ones may have more trigrams than they do.
+    others = np.maximum(trusted[found] - np.bincount(found)[found], 0)
+    total = max(trusted.sum() - len(found), 0) + PRIOR_TRIGRAMS
+    return float(np.log((others / raw[found] + PRIOR_TRIGRAMS) / total).mean())
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Log ratio of each trigram bucket, and the score from which documents are kept."""
@@ -144,30 +160,27 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame, text: str = "text") -
 
     ``trusted`` holds the ``doc_id`` of documents known to be good. All of them count
     for the ratio and for the threshold. So that no document is judged by its own
-    trigrams, the threshold takes the scores that each half of them gets from the
-    ratio of the other half. Without trusted documents every document passes.
+    trigrams, the threshold takes the score that each of them gets from the ratio of
+    all others. Without trusted documents every document passes.
     """
-    half = F.expr("cast(pmod(xxhash64(doc_id, 7), 2) as int)")
-    known = trusted.select("doc_id").filter("doc_id is not null").distinct().withColumn("_part", half)
+    known = stored(trusted.select("doc_id").filter("doc_id is not null").distinct(), "trusted-ids")
     texts = docs.select("doc_id", text)
-    # Part 2 holds the documents that nobody vouched for.
-    parts = texts.join(known, "doc_id", "left").fillna(2, "_part")
-    counts = trigram_counts(parts, text, "_part", 3)
-    corpus = counts.sum(axis=0)
-    by_other_half = [log_ratios(counts[1 - own], corpus) for own in (0, 1)]
+    raw = trigram_counts(texts, text)
+    # The list may be too long to be sent to every task, so the texts move, but only once.
+    good = trigram_counts(texts.join(known.hint("shuffle_hash"), "doc_id", "left_semi"), text)
+    shares = corpus_shares(raw)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, values in text_slices(batches, text):
-            owns = batch.column("_part").to_pylist()
-            scores = [ratio_score(by_other_half[own], x) for own, x in zip(owns, values)]
-            yield pa.RecordBatch.from_arrays([pa.array(scores, pa.float64())], names=["score"])
+            scores = [score_without_own(good, shares, x) for x in values]
+            yield with_arrays(batch.select(["doc_id"]), score=pa.array(scores, pa.float64()))
 
-    scores = texts.join(known, "doc_id").select(text, "_part").mapInArrow(score, "score double")
-    found = exact_quantiles(
-        stored(scores, "trusted-scores").withColumn("all", F.lit(0)), "all", "score", [TRUSTED_LOSS]
-    )
+    # All texts get a score, so that this join moves numbers instead of texts.
+    scores = texts.mapInArrow(score, with_fields(docs.select("doc_id"), "score double"))
+    scores = stored(scores.join(known, "doc_id", "left_semi").select("score"), "trusted-scores")
+    found = exact_quantiles(scores.withColumn("all", F.lit(0)), "all", "score", [TRUSTED_LOSS])
     threshold = found[0][TRUSTED_LOSS] if found else float("-inf")
-    return QualityModel(log_ratios(counts[:2].sum(axis=0), corpus), threshold)
+    return QualityModel(log_ratios(good, raw), threshold)
 
 
 def apply_quality_rules(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
