@@ -101,8 +101,11 @@ def trigram_counts(docs: DataFrame, text: str) -> np.ndarray:
             [pa.array(seen, pa.int64()), pa.array(total[seen])], names=["bucket", "n"]
         )
 
+    # Every task sends most buckets, so their number follows the cores, not the files.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
     rows = (
         docs.select(text)
+        .coalesce(cores)
         .mapInArrow(count, "bucket long, n long")
         .groupBy("bucket")
         .agg(F.sum("n").alias("n"))
