@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 from conftest import duck, to_pandas
 
+from traitlens.operators import phrases as phrase_search
 from traitlens.operators.phrases import frequent_phrases
 from traitlens.plans import model_jobs, reference_sql
+from traitlens.session import stored
 from traitlens.sources.tables import TRAITS
 
 
@@ -49,6 +51,28 @@ def test_phrases_equal_a_full_count(spark):
         assert totals == found
 
 
+def test_places_of_long_phrases_are_not_stored(spark, monkeypatch):
+    rows_stored = []
+
+    def counting(df, name):
+        table = stored(df, name)
+        rows_stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(phrase_search, "stored", counting)
+    # Small pieces, so that the passage runs over several of them.
+    monkeypatch.setattr(phrase_search, "PIECE", 32, raising=False)
+    passage = [f"w{k}" for k in range(40)]
+    texts = {f"V{k}": [f"own{k}"] * (k % 7) + passage + ["end", f"other{k}"] for k in range(300)}
+    rows = [(vlog, pos, word) for vlog, text in texts.items() for pos, word in enumerate(text, 1)]
+    tokens = spark.createDataFrame(rows, "vlog_id string, pos long, word string")
+    stop = spark.createDataFrame([("w1", "a")], "word string, lexicon string")
+    phrases, uses = frequent_phrases(tokens, stop, 300)
+    assert [tuple(row) for row in phrases.collect()] == [(" ".join([*passage, "end"]), 300)]
+    assert {(row.vlog_id, row.n) for row in uses.collect()} == {(vlog, 1) for vlog in texts}
+    assert sum(rows_stored) < len(rows)
+
+
 def test_telling_phrases_match_numpy(spark, sf001, monkeypatch):
     # Fewer uses than in production, so that this small corpus has phrases of several lengths.
     monkeypatch.setattr(model_jobs, "FREQUENT_USES", 60)

@@ -55,6 +55,9 @@ class TextSource:
     def positioned_tokens(self) -> DataFrame:
         return tr.positioned_tokens(self.chunked_lines())
 
+    def word_pieces(self) -> DataFrame:
+        return tr.word_pieces(self.chunked_lines())
+
     def word_counts(self) -> DataFrame:
         return words.word_counts(self.tokens())
 

@@ -19,7 +19,7 @@ from traitlens.functions.distributions import t_quantile
 from traitlens.operators import features as feat
 from traitlens.operators import models, words
 from traitlens.operators.moments import Moments, masked_moments
-from traitlens.operators.phrases import frequent_phrases
+from traitlens.operators.phrases import find_phrases
 from traitlens.operators.quantiles import exact_quantiles
 from traitlens.plans.corpus import TextSource, entities
 from traitlens.plans.entity_jobs import write_feature_table
@@ -395,6 +395,12 @@ def share_trait_correlation(shares: DataFrame, terms: DataFrame, traits: DataFra
     enter through the per-trait totals. Trait values are centered per trait before the
     cross products, which keeps the sums stable.
     """
+    per_target, centered = centered_traits(traits)
+    return centered_correlation(shares.join(centered, "vlog_id"), terms, per_target)
+
+
+def centered_traits(traits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Totals of each trait (``target``), and ``vlog_id, target, yc``: known values less their mean."""
     named = F.array(*[F.struct(F.lit(x).alias("target"), F.col(x).alias("y")) for x in TRAITS])
     known = (
         traits.select("vlog_id", F.explode(named).alias("s"))
@@ -411,7 +417,12 @@ def share_trait_correlation(shares: DataFrame, terms: DataFrame, traits: DataFra
     centered = known.join(F.broadcast(per_target), "target").select(
         "vlog_id", "target", (F.col("y") - F.col("my")).alias("yc")
     )
-    sums = shares.join(centered, "vlog_id").groupBy("word", "target").agg(
+    return per_target, centered
+
+
+def centered_correlation(shares: DataFrame, terms: DataFrame, per_target: DataFrame) -> DataFrame:
+    """:func:`share_trait_correlation` of ``word, share, target, yc`` rows."""
+    sums = shares.groupBy("word", "target").agg(
         F.sum("share").alias("sx"),
         F.sum(F.col("share") * F.col("share")).alias("sxx"),
         F.sum(F.col("share") * F.col("yc")).alias("sxy"),
@@ -452,15 +463,27 @@ def word_trait_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
 def telling_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Correlation of each frequent phrase's usage share with each trait across vlogs."""
     t = Tables(spark, source_dir)
-    tokens = stored(TextSource.listed(t).positioned_tokens(), "tokens")
-    phrases, uses = frequent_phrases(tokens, t.stop_words, FREQUENT_USES)
-    totals = stored(tokens.groupBy("vlog_id").agg(F.count("pos").alias("tokens")), "token-totals")
-    shares = uses.join(totals, "vlog_id").select(
-        "vlog_id", F.col("phrase").alias("word"), (F.col("n") / F.col("tokens")).alias("share")
+    found = find_phrases(TextSource.listed(t).word_pieces(), t.stop_words, FREQUENT_USES)
+    totals = found.texts.groupBy("vlog_id").agg(
+        F.sum("n_words").alias("tokens"), F.count("piece").alias("pieces")
+    )
+    vlogs = stored(entities(t).select("vlog_id", *TRAITS).join(totals, "vlog_id"), "vlog-totals")
+    per_target, centered = centered_traits(vlogs)
+    scores = F.collect_list(F.struct("target", "yc")).alias("scores")
+    scored = centered.groupBy("vlog_id").agg(scores).join(vlogs, "vlog_id")
+    scored = stored(scored.select("vlog_id", "tokens", "pieces", "scores"), "vlog-scores")
+    # Most vlogs are one piece, whose counts are final. Only those of longer ones are added up.
+    long = scored.filter("pieces > 1")
+    whole = found.texts.join(long, "vlog_id", "left_anti").join(scored, "vlog_id")
+    parts = found.uses(found.texts.join(long, "vlog_id", "left_semi"))
+    added = parts.groupBy("vlog_id", "id").agg(F.sum("n").alias("n")).join(long, "vlog_id")
+    columns = ["id", "n", "tokens", "scores"]
+    uses = found.uses(whole.select("text", "n_words", "tokens", "scores")).select(columns)
+    shares = uses.union(added.select(columns)).select(
+        F.col("id").alias("word"), (F.col("n") / F.col("tokens")).alias("share"), F.inline("scores")
     )
-    traits = entities(t).join(totals, "vlog_id", "left_semi")
-    found = share_trait_correlation(shares, phrases.select(F.col("phrase").alias("word")), traits)
-    return found.withColumnRenamed("word", "phrase").join(phrases, "phrase").select(
+    r = centered_correlation(shares, found.phrases.select(F.col("id").alias("word")), per_target)
+    return r.withColumnRenamed("word", "id").join(found.phrases, "id").select(
         "phrase", "target", "uses", "n", "r"
     )
 

@@ -267,3 +267,17 @@ def positioned_tokens(lines: DataFrame, chunk_lines: int = 4096, tokenizer=word_
         (F.col("offset") + F.col("idx") + 1).cast("long").alias("pos"),
         "word",
     )
+
+
+def word_pieces(lines: DataFrame) -> DataFrame:
+    """``vlog_id, piece, words``: the tokens of each chunk of lines in order, joined by spaces.
+
+    ``lines`` come from :func:`chunked_current_lines`, whose shuffle serves this grouping, too.
+    """
+    joined = F.array_join(word_tokens(F.col("line")), " ")
+    words = lines.select("vlog_id", "_chunk", "line_no", joined.alias("words"))
+    in_order = F.array_sort(F.collect_list(F.struct("line_no", "words"))).getField("words")
+    # Blank lines go here: a filter before the grouping would tokenise every line once more.
+    return words.groupBy("vlog_id", F.col("_chunk").alias("piece")).agg(
+        F.array_join(F.array_remove(in_order, ""), " ").alias("words")
+    )
