@@ -8,7 +8,7 @@ from math import log
 import numpy as np
 import pytest
 
-from traitlens.operators.cooccurrence import near_pairs, spread_scores
+from traitlens.operators.cooccurrence import near_pairs, pairs_within, spread_scores
 from traitlens.plans import lexicon_jobs, text_jobs
 from traitlens.session import work_dir
 from traitlens.sources.tables import Tables
@@ -87,6 +87,15 @@ def test_no_pair_is_lost_between_stretches(spark, stretch):
     assert found == count_pairs(tokens)
 
 
+def test_pairs_are_counted_in_whole_texts_without_moving_tokens(spark):
+    # The last two words follow the text's own ones: pairs may end there, but not begin.
+    texts = spark.createDataFrame([("a b the a c b c", 5), ("c x c", 3)], "text string, n_words int")
+    pairs = pairs_within(texts, 2, np.array(["a", "b", "c"], dtype=object))
+    assert {(r.a, r.b): r.n for r in pairs.collect()} == {(0, 1): 3, (0, 2): 1, (1, 2): 1}
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Generate" not in plan
+
+
 def test_scores_without_words_or_links(spark):
     none = spark.createDataFrame([], "a int, b int, weight double")
     assert spread_scores(none, np.zeros((0, 2))).shape == (0, 2)

@@ -12,14 +12,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from traitlens.llm.arrow_batches import text_slices
+
 # Farthest distance of two words in a pair.
 REACH = 5
 # Positions that one window covers; a long text spreads over many.
 STRETCH = 1 << 14
+# Bytes of text whose pairs a task counts at once.
+PAIR_BYTES = 16 << 20
 # Share of the mean score of its links that a word takes.
 DAMPING = 0.9
 # Largest error of a score.
@@ -31,23 +37,61 @@ BLOCK = 4096
 def near_pairs(tokens: DataFrame, reach: int = REACH, stretch: int = STRETCH) -> DataFrame:
     """``a, b, n`` with ``a < b``: how often two words stand at most ``reach`` positions apart.
 
-    ``tokens`` has ``vlog_id, pos, word``; positions may have gaps. The last positions of a
-    stretch are repeated at the start of the next, so that no pair across the border is lost.
+    ``tokens`` has ``vlog_id, pos, word``; positions may have gaps. The first positions of a
+    stretch are repeated at the end of the one before, so that no pair across the border is lost.
     """
     own = F.floor(F.col("pos") / stretch)
-    reached = F.floor((F.col("pos") + reach) / stretch)
+    reached = F.floor((F.col("pos") - reach) / stretch)
     placed = tokens.select(
-        "vlog_id", "pos", "word", own.alias("own"), F.explode(F.sequence(own, reached)).alias("stretch")
+        "vlog_id", "pos", "word", own.alias("own"), F.explode(F.sequence(reached, own)).alias("piece")
     )
-    earlier = Window.partitionBy("vlog_id", "stretch").orderBy("pos").rangeBetween(-reach, -1)
-    return (
-        placed.withColumn("others", F.collect_list("word").over(earlier))
-        .filter("own = stretch")
-        .select("word", F.explode("others").alias("other"))
-        .filter("word <> other")
-        .groupBy(F.least("word", "other").alias("a"), F.greatest("word", "other").alias("b"))
-        .agg(F.count(F.lit(1)).alias("n"))
+    gathered = placed.groupBy("vlog_id", "piece").agg(
+        F.array_sort(F.collect_list(F.struct("pos", "word"))).alias("words"),
+        F.max(F.when(F.col("own") == F.col("piece"), F.col("pos"))).alias("last"),
     )
+    # A gap becomes empty words.
+    gap = "int(x.pos - words[greatest(i - 1, 0)].pos - 1)"
+    text = f"array_join(transform(words, (x, i) -> repeat(' ', {gap}) || x.word), ' ')"
+    n_words = "coalesce(last - words[0].pos + 1, 0)"
+    return pairs_within(gathered.selectExpr(f"{text} AS text", f"{n_words} AS n_words"), reach)
+
+
+def pairs_within(texts: DataFrame, reach: int = REACH, vocabulary: np.ndarray | None = None) -> DataFrame:
+    """``a, b, n`` as from :func:`near_pairs`, for pairs that begin in the first ``n_words`` of ``text``.
+
+    With a ``vocabulary``, only its words count, and ``a`` and ``b`` are their places in it.
+    """
+    spark = texts.sparkSession
+    known = None if vocabulary is None else spark.sparkContext.broadcast(vocabulary)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = None if known is None else pd.Index(known.value)
+        for part, _ in text_slices(batches, "text", PAIR_BYTES):
+            lists = pc.split_pattern(part.column("text"), " ")
+            sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+            coded = lists.flatten().dictionary_encode()
+            names = coded.dictionary.to_numpy(zero_copy_only=False)
+            codes = np.where(names == "", -1, np.arange(len(names))) if place is None else place.get_indexer(names)
+            words = codes[coded.indices.to_numpy()].astype(np.int64)
+            ends = np.repeat(np.cumsum(sizes), sizes)
+            at = np.arange(len(words))
+            begins = (at < ends - np.repeat(sizes - part.column("n_words").to_numpy(), sizes)) & (words >= 0)
+            width, pairs = max(codes.max(initial=0) + 1, 1), []
+            for apart in range(1, reach + 1):
+                first = at[begins & (at + apart < ends)]
+                one, other = words[first], words[first + apart]
+                both = (other >= 0) & (one != other)
+                one, other = one[both], other[both]
+                pairs.append(np.minimum(one, other) * width + np.maximum(one, other))
+            pairs, n = np.unique(np.concatenate(pairs), return_counts=True)
+            a, b = (pa.array(x.astype(np.int32)) for x in np.divmod(pairs, width))
+            if place is None:
+                a, b = coded.dictionary.take(a), coded.dictionary.take(b)
+            yield pa.RecordBatch.from_arrays([a, b, pa.array(n)], ["a", "b", "n"])
+
+    kind = "string" if vocabulary is None else "int"
+    found = texts.select("text", F.col("n_words").cast("long")).mapInArrow(count, f"a {kind}, b {kind}, n long")
+    return found.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.sum("n").alias("n"))
 
 
 def links(pairs: DataFrame) -> DataFrame:

@@ -43,7 +43,13 @@ def pieces_of(tokens: DataFrame) -> DataFrame:
     )
 
 
-def _with_following(pieces: DataFrame, reach: int) -> DataFrame:
+def stored_pieces(pieces: DataFrame) -> DataFrame:
+    """Store the pieces that have words, with their number ``n_words``."""
+    n_words = F.char_length("words") - F.char_length(F.replace("words", F.lit(" "), F.lit(""))) + 1
+    return stored(pieces.filter("words <> ''").withColumn("n_words", n_words), "text-pieces")
+
+
+def with_following(pieces: DataFrame, reach: int) -> DataFrame:
     """Add ``text``: a piece's ``words`` and the ``reach`` words after them in the same vlog."""
     following = Window.partitionBy("vlog_id").orderBy("piece").rowsBetween(1, reach)
     starts = pieces.select("vlog_id", "piece", F.substring_index("words", " ", reach).alias("start"))
@@ -227,15 +233,14 @@ def find_phrases(pieces: DataFrame, stop_words: DataFrame, min_uses: int) -> Fre
     into the next pieces. Phrases made of stop words only are left out, and so are those that
     always stand within the same longer phrase.
     """
-    n_words = F.char_length("words") - F.char_length(F.replace("words", F.lit(" "), F.lit(""))) + 1
-    pieces = stored(pieces.filter("words <> ''").withColumn("n_words", n_words), "text-pieces")
+    pieces = stored_pieces(pieces)
     total = pieces.agg(F.sum("n_words")).first()[0] or 0
-    reach, texts = REACH, _with_following(pieces, REACH)
+    reach, texts = REACH, with_following(pieces, REACH)
     counted, shorter, first, last = None, None, 1, 1
     while True:
         if last > reach:
             reach = 2 * last
-            texts = _with_following(pieces, reach)
+            texts = with_following(pieces, reach)
         level = stored(_count(texts, first, last, shorter).filter(F.col("uses") >= min_uses), "phrase-counts")
         if first > 1:
             counted = level if counted is None else counted.unionByName(level)

@@ -7,7 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traitlens.operators.cooccurrence import links, near_pairs, spread_scores
+from traitlens.operators.cooccurrence import REACH, links, pairs_within, spread_scores
+from traitlens.operators.phrases import stored_pieces, with_following
 from traitlens.plans.corpus import TextSource
 from traitlens.plans.model_jobs import FREQUENT_USES
 from traitlens.session import stored, work_dir
@@ -49,31 +50,21 @@ def write_grown_lexicon(
     sign of their polarity. The driver holds the frequent words, but neither pairs nor links.
     """
     spark = tables.spark
-    tokens = stored(TextSource.listed(tables).positioned_tokens(), "tokens")
-    vocabulary = stored(scored_vocabulary(tokens, tables, min_count), "scored-vocabulary")
-    near = stored(near_pairs(tokens.join(vocabulary, "word", "left_semi")), "near-pairs")
-    linked = stored(links(near), "links")
-    ends = linked.select(F.explode(F.array("a", "b")).alias("word")).groupBy("word")
-    counted = vocabulary.join(ends.agg(F.count(F.lit(1)).alias("links")), "word", "left").select(
-        "word", "polarity", F.coalesce("links", F.lit(0)).alias("links")
-    )
+    pieces = stored_pieces(TextSource.listed(tables).word_pieces())
+    tokens = pieces.select(F.explode(F.split("words", " ")).alias("word"))
     part = F.when(F.col("polarity").isNotNull(), F.crc32("word") % PARTS)
-    nodes = counted.withColumn("part", part).orderBy("word").toPandas()
-    place = spark.createDataFrame(
-        pd.DataFrame({"word": nodes.word.astype(object), "place": np.arange(len(nodes), dtype=np.int32)}),
-        "word string, place int",
-    )
-    numbered = stored(
-        linked.join(place.toDF("a", "from"), "a")
-        .join(place.toDF("b", "to"), "b")
-        .select(F.col("from").alias("a"), F.col("to").alias("b"), "weight"),
-        "numbered-links",
-    )
+    vocabulary = scored_vocabulary(tokens, tables, min_count).withColumn("part", part)
+    nodes = vocabulary.orderBy("word").toPandas()
+    near = pairs_within(with_following(pieces, REACH), REACH, nodes.word.to_numpy(dtype=object))
+    linked = stored(links(stored(near, "near-pairs")), "links")
+    ends = linked.select(F.explode(F.array("a", "b")).alias("place")).groupBy("place")
+    counted = ends.agg(F.count(F.lit(1)).alias("links")).toPandas()
+    nodes["links"] = counted.set_index("place").links.reindex(range(len(nodes)), fill_value=0)
 
     polarity = nodes.polarity.to_numpy(dtype=float)
     hidden = nodes.part.to_numpy(dtype=float)[:, None] == np.arange(PARTS)
     fixed = np.column_stack([polarity, np.where(hidden, np.nan, polarity[:, None])])
-    scores = spread_scores(numbered, fixed)
+    scores = spread_scores(linked, fixed)
 
     new = np.isnan(polarity)
     found = pd.DataFrame(
