@@ -51,14 +51,19 @@ def stored_pieces(pieces: DataFrame) -> DataFrame:
 
 def with_following(pieces: DataFrame, reach: int) -> DataFrame:
     """Add ``text``: a piece's ``words`` and the ``reach`` words after them in the same vlog."""
-    following = Window.partitionBy("vlog_id").orderBy("piece").rowsBetween(1, reach)
-    starts = pieces.select("vlog_id", "piece", F.substring_index("words", " ", reach).alias("start"))
+    in_order = Window.partitionBy("vlog_id").orderBy("piece")
+    earlier = F.sum("n_words").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    # From a piece's first word on, all pieces that begin within ``reach`` words.
+    near = Window.partitionBy("vlog_id").orderBy("at").rangeBetween(0, reach - 1)
     several = pieces.groupBy("vlog_id").agg(F.count("piece").alias("n")).filter("n > 1")
     after = (
-        starts.join(several, "vlog_id", "left_semi")
-        .withColumn("after", F.array_join(F.collect_list("start").over(following), " "))
-        .filter("after <> ''")
-        .select("vlog_id", "piece", F.substring_index("after", " ", reach).alias("after"))
+        pieces.select("vlog_id", "piece", "n_words", F.substring_index("words", " ", reach).alias("start"))
+        .join(several, "vlog_id", "left_semi")
+        .withColumn("at", F.coalesce(earlier, F.lit(0)))
+        .withColumn("before", F.lag("piece").over(in_order))
+        .withColumn("after", F.array_join(F.collect_list("start").over(near), " "))
+        .filter("before IS NOT NULL")
+        .select("vlog_id", F.col("before").alias("piece"), F.substring_index("after", " ", reach).alias("after"))
     )
     after = stored(after, "following-words")
     return pieces.join(after, ["vlog_id", "piece"], "left").select(
@@ -260,6 +265,7 @@ def find_phrases(pieces: DataFrame, stop_words: DataFrame, min_uses: int) -> Fre
     wanted = _bitmap(closed)
     spelt = _described(texts, last, frequent, wanted, True).select("id", "phrase").distinct()
     named = stored(closed.join(spelt, "id"), "named-phrases")
+    wanted.destroy()
     telling = (
         named.select("id", F.explode(F.split("phrase", " ")).alias("word"))
         .join(stop_word_set(stop_words), "word", "left_anti")
